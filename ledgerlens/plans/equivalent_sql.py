@@ -115,3 +115,248 @@ where amount is null or isnan(amount) or amount <= 0
 NULL_SENDER_ROWS = f"select * from ({STAGED_PAYMENTS}) s where sender_id is null"
 
 FIRST_N_PAYMENTS = f"select * from ({DEDUPED_PAYMENTS}) p order by txn_id limit 100000"
+
+RAW_PROFILE_SHAPE = "select count(*)::bigint as n_rows, 13::bigint as n_columns from raw_payments"
+
+RAW_TYPE_VALUE_COUNTS = """
+select type as value, count(*)::bigint as n from raw_payments where type is not null group by type
+"""
+
+RAW_FRAUD_VALUE_COUNTS = """
+select isfraud as value, count(*)::bigint as n from raw_payments
+where isfraud is not null group by isfraud
+"""
+
+RAW_COLUMN_PROFILE = " union all ".join(
+    f"select '{c}' as column_name, '{t}' as data_type, "
+    f"count(*) filter (where {c} is null{' or isnan(' + c + ')' if t == 'double' else ''})::bigint"
+    f" as n_null from raw_payments"
+    for c, t in (("txn_id", "bigint"), ("step", "bigint"), ("type", "string"),
+                 ("amount", "double"), ("nameorig", "string"), ("oldbalanceorg", "double"),
+                 ("newbalanceorig", "double"), ("namedest", "string"),
+                 ("oldbalancedest", "double"), ("newbalancedest", "double"),
+                 ("isfraud", "bigint"), ("isflaggedfraud", "bigint"),
+                 ("received_at", "timestamp")))
+
+MART_CLASS_BALANCE = f"""
+select coalesce(sum(is_fraud), 0)::bigint as n_fraud,
+  count(*) filter (where is_fraud = 0)::bigint as n_legitimate,
+  count(*)::bigint as n_rows, count(*) filter (where is_fraud is null)::bigint as n_null_label
+from ({MART}) m
+"""
+
+UNACCEPTED_TYPE_VALUES = f"""
+select transaction_type as value, count(*)::bigint as n from ({STAGED_PAYMENTS}) s
+where transaction_type is not null
+  and transaction_type not in (select type_code from payment_types)
+group by transaction_type
+"""
+
+UNACCEPTED_FRAUD_VALUES = f"""
+select is_fraud as value, count(*)::bigint as n from ({STAGED_PAYMENTS}) s
+where is_fraud is not null and is_fraud not in (0, 1) group by is_fraud
+"""
+
+_DATA_TEST_FAILURES = f"""
+with s as ({STAGED_PAYMENTS}), f as ({FEATURES}), m as ({MART})
+select 'stg_transactions' as table_name, 'sender_id' as column_name, 'not_null' as rule,
+  (select count(*) from s where sender_id is null)::bigint as failures
+union all select 'stg_transactions', 'amount', 'not_null',
+  (select count(*) from s where amount is null)
+union all select 'stg_transactions', 'transaction_type', 'not_null',
+  (select count(*) from s where transaction_type is null)
+union all select 'stg_transactions', 'transaction_type', 'accepted_values',
+  (select count(distinct transaction_type) from s where transaction_type
+   not in ('TRANSFER', 'CASH_OUT', 'PAYMENT', 'CASH_IN', 'DEBIT'))
+union all select 'stg_transactions', 'is_fraud', 'not_null',
+  (select count(*) from s where is_fraud is null)
+union all select 'stg_transactions', 'is_fraud', 'accepted_values',
+  (select count(distinct is_fraud) from s where is_fraud not in (0, 1))
+union all select 'int_transaction_features', 'sender_id', 'not_null',
+  (select count(*) from f where sender_id is null)
+union all select 'int_transaction_features', 'amount', 'not_null',
+  (select count(*) from f where amount is null)
+union all select 'mart_transactions', 'sender_id', 'not_null',
+  (select count(*) from m where sender_id is null)
+union all select 'mart_transactions', 'amount', 'not_null',
+  (select count(*) from m where amount is null)
+"""
+
+DATA_TESTS = f"select *, failures = 0 as passed from ({_DATA_TEST_FAILURES}) t"
+
+RECONCILE_MART_TOTALS = f"""
+with p as ({DEDUPED_PAYMENTS}), s as ({STAGED_PAYMENTS}), c as ({PROFILES}), m as ({MART})
+select (select count(*) from raw_payments)::bigint as n_deliveries,
+  (select count(*) from p)::bigint as n_payments,
+  (select count(*) from p where amount is null or isnan(amount) or amount <= 0)::bigint
+    as n_rejected,
+  (select count(*) from s)::bigint as n_staged,
+  (select count(*) from m)::bigint as n_mart,
+  (select count(*) from c)::bigint as n_customers,
+  (select sum(total_transactions) from c)::bigint as sum_customer_transactions,
+  (select sum(amount) from s)::decimal(28,2) as staged_amount,
+  (select sum(total_spend) from c)::decimal(28,2) as customer_spend,
+  true as all_agree
+"""
+
+REPORT_TRANSACTION_OVERVIEW = f"""
+select transaction_type, time_of_day, n::bigint as n_txn, total::decimal(28,2) as total_amount,
+  {_mean_cents('total', 'n')} as avg_amount, nf::bigint as n_fraud
+from (select transaction_type, time_of_day, count(*) as n, sum(amount) as total,
+        count(*) filter (where is_fraud = 1) as nf
+      from ({MART}) m group by all)
+"""
+
+REPORT_FRAUD_ANALYSIS = f"""
+with m as ({MART}), d as (
+  select 'transaction_type' as dimension, transaction_type as value, is_fraud, amount from m
+  union all select 'sender_balance_zero', sender_balance_zero::varchar, is_fraud, amount from m
+  union all select 'amount_category', amount_category, is_fraud, amount from m)
+select dimension, value, n::bigint as n_txn, nf::bigint as n_fraud,
+  {_percent('nf', 'n', 'decimal(5,2)')} as fraud_rate_percent,
+  coalesce(fa, 0)::decimal(28,2) as fraud_amount
+from (select dimension, value, count(*) as n, count(*) filter (where is_fraud = 1) as nf,
+        sum(amount) filter (where is_fraud = 1) as fa from d group by all)
+"""
+
+REPORT_CUSTOMER_INTELLIGENCE = f"""
+select customer_segment, n::bigint as n_customers, nt::bigint as n_transactions,
+  spend::decimal(28,2) as total_spend, {_mean_cents('spend', 'n', 'decimal(28,2)')} as avg_spend,
+  nf::bigint as n_fraud, {_percent('nf', 'nt')} as fraud_rate_percent
+from (select customer_segment, count(*) as n, sum(total_transactions) as nt,
+        sum(total_spend) as spend, sum(coalesce(total_fraud_transactions, 0)) as nf
+      from ({PROFILES}) c group by all)
+"""
+
+HOURLY_VOLUME = f"""
+select transaction_hour, count(*)::bigint as n_txn, sum(amount)::decimal(28,2) as total_amount,
+  count(*) filter (where is_fraud = 1)::bigint as n_fraud,
+  count(*) filter (where is_flagged_fraud = 1)::bigint as n_flagged
+from ({STAGED_PAYMENTS}) s group by transaction_hour
+"""
+
+DAILY_FRAUD_TREND = f"""
+select day::int as day, n::bigint as n_txn, nf::bigint as n_fraud, nf / n as fraud_rate,
+  coalesce(fa, 0)::decimal(28,2) as fraud_amount
+from (select floor((transaction_hour - 1) / 24) + 1 as day, count(*) as n,
+        count(*) filter (where is_fraud = 1) as nf,
+        sum(amount) filter (where is_fraud = 1) as fa
+      from ({STAGED_PAYMENTS}) s where transaction_hour between 1 and 744 group by 1)
+"""
+
+SENDER_DAILY_ACTIVITY = f"""
+select sender_id, (floor((transaction_hour - 1) / 24) + 1)::int as day, count(*)::bigint as n_txn,
+  sum(amount)::decimal(28,2) as total_amount,
+  count(*) filter (where is_fraud = 1)::bigint as n_fraud,
+  min(transaction_hour) as first_hour, max(transaction_hour) as last_hour
+from ({STAGED_PAYMENTS}) s where transaction_hour between 1 and 744 group by 1, 2
+"""
+
+TOP_SENDERS_BY_SPEND = f"""
+select (row_number() over (order by total_spend desc, sender_id))::int as rank, sender_id,
+  total_spend, total_transactions, fraud_rate_percent, customer_segment
+from ({PROFILES}) c where sender_id is not null
+order by total_spend desc, sender_id limit 100
+"""
+
+TOP_FRAUD_RECEIVERS = f"""
+select (row_number() over (order by n_fraud desc, fraud_amount desc, receiver_id))::int as rank,
+  receiver_id, n_fraud, fraud_amount, n_senders
+from (select receiver_id, count(*)::bigint as n_fraud, sum(amount)::decimal(28,2) as fraud_amount,
+        count(distinct sender_id)::bigint as n_senders
+      from ({STAGED_PAYMENTS}) s where is_fraud = 1 and receiver_id is not null group by 1)
+order by n_fraud desc, fraud_amount desc, receiver_id limit 50
+"""
+
+FLAGGED_VS_FRAUD_CROSSTAB = f"""
+select is_flagged_fraud, is_fraud, count(*)::bigint as n from ({STAGED_PAYMENTS}) s group by 1, 2
+"""
+
+LATE_ARRIVAL_REPORT = """
+with d as (
+  select txn_id, case
+      when step is null or step not between 1 and 744 then 'unknown'
+      when epoch_us(received_at) - (1772323200 + step * 3600) * 1000000 <= 3600000000
+        then 'within_1h'
+      when epoch_us(received_at) - (1772323200 + step * 3600) * 1000000 <= 86400000000
+        then 'within_24h'
+      else 'later' end as band
+  from raw_payments),
+b as (select unnest(['within_1h', 'within_24h', 'later', 'unknown']) as band)
+select b.band, count(d.txn_id)::bigint as n_deliveries,
+  count(distinct d.txn_id)::bigint as n_txn
+from b left join d on b.band = d.band group by b.band
+"""
+
+REPEATED_DELIVERIES = """
+select txn_id, count(*)::bigint as n_deliveries,
+  count(distinct received_at)::bigint as n_distinct_arrivals,
+  min(received_at) as first_received_at, max(received_at) as last_received_at
+from raw_payments group by txn_id having count(*) > 1
+"""
+
+RULE_SCORED = f"""
+select *, case when fraud_probability > 0.5 then 1 else 0 end as predicted_fraud,
+  case when fraud_probability > 0 and fraud_probability <= 0.3 then 'Low Risk'
+       when fraud_probability > 0.3 and fraud_probability <= 0.6 then 'Medium Risk'
+       when fraud_probability > 0.6 and fraud_probability <= 0.8 then 'High Risk'
+       when fraud_probability > 0.8 and fraud_probability <= 1 then 'Critical Risk'
+  end as risk_category
+from (select *, ((case when sender_balance_zero = 1 then 40 else 0 end)
+      + (case when transaction_type in ('TRANSFER', 'CASH_OUT') then 30 else 0 end)
+      + (case when balance_mismatch = 1 then 20 else 0 end)
+      + (case when amount >= 10000 then 10 else 0 end))::double / 100 as fraud_probability
+      from ({MART}) m)
+"""
+
+CONFUSION_MATRIX_FIXED_SCORE = f"""
+with g as (select a::int as actual, p::int as predicted
+           from (values (0), (1)) x(a), (values (0), (1)) y(p)),
+c as (select is_fraud::int as actual, predicted_fraud::int as predicted, count(*) as n
+      from ({RULE_SCORED}) r where is_fraud in (0, 1) group by 1, 2)
+select g.actual, g.predicted,
+  case g.actual when 0 then 'Legitimate' else 'Fraud' end as actual_name,
+  case g.predicted when 0 then 'Legitimate' else 'Fraud' end as predicted_name,
+  coalesce(c.n, 0)::bigint as n
+from g left join c using (actual, predicted)
+"""
+
+ROC_AUC_FIXED_SCORE = f"""
+with r as (select is_fraud as y, fraud_probability as s from ({RULE_SCORED}) x
+           where is_fraud in (0, 1)),
+pairs as (select
+  (select count(*) from r where y = 1) as n_pos,
+  (select count(*) from r where y = 0) as n_neg,
+  (select sum(case when p.s > n.s then 1.0 when p.s = n.s then 0.5 else 0 end)
+   from r p, r n where p.y = 1 and n.y = 0) as wins)
+select n_pos::bigint as n_pos, n_neg::bigint as n_neg,
+  case when n_pos > 0 and n_neg > 0 then wins / (n_pos * n_neg) end::double as auc from pairs
+"""
+
+RISK_BANDS_FIXED_SCORE = f"""
+select txn_id, fraud_probability, predicted_fraud, risk_category from ({RULE_SCORED}) r
+"""
+
+RISK_DISTRIBUTION_FIXED_SCORE = f"""
+with b as (select unnest(['Low Risk', 'Medium Risk', 'High Risk', 'Critical Risk'])
+           as risk_category)
+select b.risk_category, count(r.txn_id)::bigint as n
+from b left join ({RULE_SCORED}) r on r.risk_category = b.risk_category group by b.risk_category
+"""
+
+REPORT_MODEL_PERFORMANCE_FIXED_SCORE = f"""
+with b as (select unnest(['Low Risk', 'Medium Risk', 'High Risk', 'Critical Risk'])
+           as risk_category),
+r as ({RULE_SCORED})
+select b.risk_category, count(r.txn_id)::bigint as n_txn,
+  count(*) filter (where r.is_fraud = 1)::bigint as n_actual_fraud,
+  count(*) filter (where r.predicted_fraud = 1)::bigint as n_predicted_fraud,
+  case when count(r.txn_id) > 0 then (count(*) filter (where r.is_fraud = 1))
+    / count(r.txn_id) end::double as actual_fraud_rate
+from b left join r on r.risk_category = b.risk_category group by b.risk_category
+union all
+select null, count(*), count(*) filter (where is_fraud = 1),
+  count(*) filter (where predicted_fraud = 1),
+  (count(*) filter (where is_fraud = 1)) / count(*)
+from r where risk_category is null having count(*) > 0
+"""

@@ -8,9 +8,13 @@ the session's shared store folder, kept apart per input folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens import config
+from ledgerlens.functions import risk
+from ledgerlens.operators import evaluation, profiling, quality, reports
 from ledgerlens.operators import payments as payment_ops
-from ledgerlens.operators import quality
+from ledgerlens.sources import tables
 from ledgerlens.plans.warehouse import STAGING_COLUMNS, PaymentWarehouse
 
 
@@ -64,3 +68,178 @@ def null_sender_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_n_payments(spark: SparkSession, data_dir: str, n: int = 100000) -> DataFrame:
     """The n payments with the smallest transaction id."""
     return payment_ops.first_n_payments(PaymentWarehouse(spark, data_dir).payments, n)
+
+
+# ---------------------------------------------------------------- profiles
+
+
+def raw_profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the raw table, every delivery counted."""
+    return profiling.profile_shape(tables.raw_payments(spark, data_dir))
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw column's type and missing values, NaN counted as missing."""
+    return profiling.profile_columns(tables.raw_payments(spark, data_dir))
+
+
+def raw_type_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each raw transaction type value, compared exactly."""
+    return profiling.value_counts(tables.raw_payments(spark, data_dir), "type")
+
+
+def raw_fraud_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each raw fraud label value."""
+    return profiling.value_counts(tables.raw_payments(spark, data_dir), "isfraud")
+
+
+def mart_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label sum, legitimate rows, all rows and unlabelled rows of the mart."""
+    return profiling.class_balance(PaymentWarehouse(spark, data_dir).mart)
+
+
+def unaccepted_type_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged type values outside the accepted type table, with row counts."""
+    staged = PaymentWarehouse(spark, data_dir).staged
+    accepted = tables.payment_types(spark, data_dir).select(
+        F.col("type_code").alias("transaction_type"))
+    bad = staged.where(F.col("transaction_type").isNotNull()).join(
+        F.broadcast(accepted), "transaction_type", "left_anti")
+    return profiling.value_counts(bad, "transaction_type")
+
+
+def unaccepted_fraud_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged fraud labels other than 0 and 1, with row counts."""
+    staged = PaymentWarehouse(spark, data_dir).staged
+    return quality.check_accepted_values(staged, "is_fraud", config.ACCEPTED_LABELS).select(
+        "value", F.col("n").cast("bigint"))
+
+
+def reconcile_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts and money totals from deliveries through staging, profiles and mart."""
+    wh = PaymentWarehouse(spark, data_dir)
+    deliveries = wh.raw.agg(F.count(F.lit(1)).alias("n_deliveries"))
+    payments = wh.payments.agg(
+        F.count(F.lit(1)).alias("n_payments"),
+        F.count_if(~payment_ops.valid_amount(F.col("amount"))).alias("n_rejected"))
+    staged = wh.staged.agg(F.count(F.lit(1)).alias("n_staged"),
+                           F.sum("amount").cast("decimal(28,2)").alias("staged_amount"))
+    mart_rows = wh.mart.agg(F.count(F.lit(1)).alias("n_mart"))
+    prof = wh.profiles.agg(F.count(F.lit(1)).alias("n_customers"),
+                           F.sum("total_transactions").alias("sum_customer_transactions"),
+                           F.sum("total_spend").cast("decimal(28,2)").alias("customer_spend"))
+    # Five single-row totals side by side.
+    one = deliveries
+    for part in (payments, staged, mart_rows, prof):
+        one = one.join(part, how="inner", on=F.lit(True))
+    agree = ((F.col("n_staged") == F.col("n_payments") - F.col("n_rejected"))
+             & (F.col("n_mart") == F.col("n_staged"))
+             & (F.coalesce(F.col("sum_customer_transactions"), F.lit(0)) == F.col("n_staged"))
+             & (F.coalesce(F.col("customer_spend"), F.lit(0))
+                == F.coalesce(F.col("staged_amount"), F.lit(0))))
+    return one.select(
+        *[F.col(c).cast("bigint").alias(c) for c in
+          ("n_deliveries", "n_payments", "n_rejected", "n_staged", "n_mart", "n_customers",
+           "sum_customer_transactions")],
+        "staged_amount", "customer_spend", agree.alias("all_agree"))
+
+
+# ---------------------------------------------------------------- reports
+
+
+def report_transaction_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, total and mean amount and frauds by type and time of day."""
+    return reports.transaction_overview(PaymentWarehouse(spark, data_dir).mart)
+
+
+def report_fraud_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud count, rate and amount by type, zero closing balance and amount category."""
+    return reports.fraud_analysis(PaymentWarehouse(spark, data_dir).mart)
+
+
+def report_customer_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, transactions, spend and fraud rate per value segment."""
+    return reports.customer_intelligence(PaymentWarehouse(spark, data_dir).profiles)
+
+
+def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction volume per hour value."""
+    return reports.hourly_volume(PaymentWarehouse(spark, data_dir).staged)
+
+
+def daily_fraud_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily transactions, frauds, fraud rate and fraud amount."""
+    return reports.daily_fraud_trend(PaymentWarehouse(spark, data_dir).staged)
+
+
+def sender_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and day: transactions, money, frauds and active hours."""
+    return reports.sender_daily_activity(PaymentWarehouse(spark, data_dir).staged)
+
+
+def top_senders_by_spend(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k senders with the largest total spend."""
+    return reports.top_senders_by_spend(PaymentWarehouse(spark, data_dir).profiles, k)
+
+
+def top_fraud_receivers(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The k receivers of the most fraudulent payments."""
+    return reports.top_fraud_receivers(PaymentWarehouse(spark, data_dir).staged, k)
+
+
+def flagged_vs_fraud_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of the legacy rule flag with the fraud label."""
+    return reports.flagged_vs_fraud(PaymentWarehouse(spark, data_dir).staged)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per lateness band after their event hour."""
+    return reports.late_arrivals(tables.raw_payments(spark, data_dir))
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions delivered more than once."""
+    return reports.repeated_deliveries(tables.raw_payments(spark, data_dir))
+
+
+# ---------------------------------------------------------------- fixed rule score
+
+
+def _rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = PaymentWarehouse(spark, data_dir).mart
+    score = risk.fixed_rule_score(F.col("sender_balance_zero"), F.col("transaction_type"),
+                                  F.col("balance_mismatch"), F.col("amount"))
+    return (m.withColumn("fraud_probability", score)
+             .withColumn("predicted_fraud", risk.predicted_class(F.col("fraud_probability")))
+             .withColumn("risk_category", risk.risk_category(F.col("fraud_probability"))))
+
+
+def confusion_matrix_fixed_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix of the stand-in rule score on the mart."""
+    return evaluation.confusion_matrix(_rule_scored(spark, data_dir), "is_fraud")
+
+
+def classification_report_fixed_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class report of the stand-in rule score."""
+    return evaluation.classification_report(_rule_scored(spark, data_dir), "is_fraud")
+
+
+def roc_auc_fixed_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC-AUC of the stand-in rule score."""
+    return evaluation.roc_auc(_rule_scored(spark, data_dir), "is_fraud")
+
+
+def risk_bands_fixed_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability, predicted class and risk band per mart row, from the rule score."""
+    return _rule_scored(spark, data_dir).select(
+        "txn_id", "fraud_probability", "predicted_fraud", "risk_category")
+
+
+def risk_distribution_fixed_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart rows per risk band of the rule score."""
+    return evaluation.risk_distribution(_rule_scored(spark, data_dir))
+
+
+def report_model_performance_fixed_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, actual and predicted frauds per risk band of the rule score."""
+    return evaluation.model_performance_by_band(_rule_scored(spark, data_dir))

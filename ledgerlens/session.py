@@ -21,11 +21,14 @@ ADAPTIVE_SETTINGS = {
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or return) a session with adaptive execution and UTC time."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.ui.enabled", "false")
     builder = builder.config("spark.sql.session.timeZone", "UTC")
     for key, value in ADAPTIVE_SETTINGS.items():

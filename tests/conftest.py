@@ -8,7 +8,8 @@ from ledgerlens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="ledgerlens-tests", shuffle_partitions=8)
+    session = build_session("local[*]", app_name="ledgerlens-tests", shuffle_partitions=8,
+                            driver_memory="12g")
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):
