@@ -360,3 +360,63 @@ select null, count(*), count(*) filter (where is_fraud = 1),
   (count(*) filter (where is_fraud = 1)) / count(*)
 from r where risk_category is null having count(*) > 0
 """
+
+_DECISIONS = """
+select * from (
+  select *, row_number() over (partition by update_id order by reported_at) as _copy
+  from fraud_label_updates where isfraud is not null) u
+where _copy = 1 and txn_id in (select txn_id from raw_payments)
+"""
+
+_CORRECTED = f"""
+with d as ({_DECISIONS}),
+w as (select txn_id, isfraud as new_isfraud, update_id, reported_at as decided_at, source,
+        count(*) over (partition by txn_id) as n_decisions,
+        row_number() over (partition by txn_id order by reported_at desc, update_id desc) as r
+      from d)
+select p.txn_id, coalesce(case when w.update_id is not null then w.new_isfraud end, p.isfraud)
+    as isfraud,
+  case when w.update_id is not null then 'update' else 'delivery' end as label_origin,
+  w.update_id, w.decided_at, coalesce(w.n_decisions, 0)::bigint as n_decisions,
+  p.isfraud as delivered_isfraud, w.source
+from ({DEDUPED_PAYMENTS}) p left join (select * from w where r = 1) w on p.txn_id = w.txn_id
+"""
+
+APPLY_FRAUD_LABEL_UPDATES = f"""
+select txn_id, isfraud, label_origin, update_id, decided_at, n_decisions from ({_CORRECTED}) c
+"""
+
+LABEL_CHANGE_LOG = f"""
+select txn_id, delivered_isfraud as old_isfraud, isfraud as new_isfraud, update_id, decided_at,
+  source
+from ({_CORRECTED}) c
+where label_origin = 'update' and (delivered_isfraud is null or delivered_isfraud <> isfraud)
+"""
+
+LABEL_UPDATE_AUDIT = """
+with u as (select distinct * from fraud_label_updates),
+ids as (select distinct txn_id from raw_payments),
+d as (select * from u where isfraud is not null and txn_id in (select txn_id from ids)),
+top as (select txn_id, max(reported_at) as m from d group by txn_id),
+ties as (select d.txn_id from d join top on d.txn_id = top.txn_id and d.reported_at = top.m
+         group by d.txn_id having count(distinct isfraud) filter (where isfraud in (0, 1)) = 2)
+select 'orphan_updates' as check_name,
+  (select count(distinct update_id) from u where txn_id not in (select txn_id from ids))::bigint
+    as n
+union all select 'no_decision',
+  (select count(distinct update_id) from u where isfraud is null)
+union all select 'repeated_update_rows',
+  (select count(*) from (select update_id from fraud_label_updates group by update_id
+                         having count(*) > 1))
+union all select 'conflicting_ties', (select count(*) from ties)
+union all select 'odd_source',
+  (select count(distinct update_id) from u where source is null
+   or source not in ('chargeback', 'analyst_review', 'customer_claim', 'partner_alert'))
+"""
+
+_RELABELLED_PAYMENTS = f"""
+select p.* replace (c.isfraud as isfraud)
+from ({DEDUPED_PAYMENTS}) p join ({_CORRECTED}) c using (txn_id)
+"""
+
+MART_WITH_UPDATED_LABELS = MART.replace(DEDUPED_PAYMENTS, _RELABELLED_PAYMENTS)

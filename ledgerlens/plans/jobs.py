@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config
 from ledgerlens.functions import risk
-from ledgerlens.operators import evaluation, profiling, quality, reports
+from ledgerlens.operators import evaluation, labels, profiling, quality, reports
 from ledgerlens.operators import payments as payment_ops
 from ledgerlens.sources import tables
 from ledgerlens.plans.warehouse import STAGING_COLUMNS, PaymentWarehouse
@@ -243,3 +243,50 @@ def risk_distribution_fixed_score(spark: SparkSession, data_dir: str) -> DataFra
 def report_model_performance_fixed_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, actual and predicted frauds per risk band of the rule score."""
     return evaluation.model_performance_by_band(_rule_scored(spark, data_dir))
+
+
+# ---------------------------------------------------------------- label decisions
+
+
+def _corrected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = PaymentWarehouse(spark, data_dir)
+    decided = labels.decisions(tables.label_updates(spark, data_dir),
+                               labels.known_payment_ids(wh.raw))
+    return labels.apply_label_updates(wh.payments, labels.winning_decisions(decided))
+
+
+def apply_fraud_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment with the label of its latest decision, else its delivered label.
+
+    The corrected labels are stored as a table keyed by ``txn_id``; a rerun
+    with the same decisions writes the same table.
+    """
+    wh = PaymentWarehouse(spark, data_dir)
+    corrected = _corrected_labels(spark, data_dir).select(
+        "txn_id", "isfraud", "label_origin", "update_id", "decided_at", "n_decisions")
+    return wh.store.publish(corrected, "payment_labels")
+
+
+def label_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of problems in the decision feed."""
+    raw = tables.raw_payments(spark, data_dir)
+    return labels.audit_updates(tables.label_updates(spark, data_dir),
+                                labels.known_payment_ids(raw))
+
+
+def label_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose fraud label a decision changed."""
+    return labels.label_change_log(_corrected_labels(spark, data_dir))
+
+
+def relabelled_warehouse(spark: SparkSession, data_dir: str) -> PaymentWarehouse:
+    """The payment tables rebuilt with corrected fraud labels."""
+    wh = PaymentWarehouse(spark, data_dir)
+    relabelled = labels.relabel_payments(wh.payments, _corrected_labels(spark, data_dir))
+    return PaymentWarehouse(spark, data_dir, payments=relabelled)
+
+
+def mart_with_updated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart rebuilt with corrected labels, stored as its own table."""
+    return relabelled_warehouse(spark, data_dir).publish_mart(
+        "mart_with_updated_labels", run_tests=False)

@@ -28,10 +28,12 @@ STAGING_COLUMNS = (
 class PaymentWarehouse:
     """Lazy tables for one input folder, with a store for published results."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, raw: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, raw: DataFrame | None = None,
+                 payments: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self._raw = raw
+        self._payments = payments
 
     @cached_property
     def store(self) -> TableStore:
@@ -43,6 +45,8 @@ class PaymentWarehouse:
 
     @cached_property
     def payments(self) -> DataFrame:
+        if self._payments is not None:
+            return self._payments
         return payments.dedupe_payments(self.raw)
 
     @cached_property
