@@ -420,3 +420,86 @@ from ({DEDUPED_PAYMENTS}) p join ({_CORRECTED}) c using (txn_id)
 """
 
 MART_WITH_UPDATED_LABELS = MART.replace(DEDUPED_PAYMENTS, _RELABELLED_PAYMENTS)
+
+_CSV_NUMERIC = ("step", "amount", "oldbalanceorg", "newbalanceorig", "oldbalancedest",
+                "newbalancedest", "isfraud", "isflaggedfraud")
+_CSV_FIELDS = ("step", "type", "amount", "nameorig", "oldbalanceorg", "newbalanceorig",
+               "namedest", "oldbalancedest", "newbalancedest", "isfraud", "isflaggedfraud")
+
+
+def _csv_value(name: str) -> str:
+    return (f"regexp_replace(case when list_position(hn, '{name}') > 0 "
+            f"then f[list_position(hn, '{name}')] end, '^\"(.*)\"$', '\\1')")
+
+
+def _csv_missing(v: str) -> str:
+    return f"({v} in ('', 'NA', 'NaN', 'nan', 'null'))"
+
+
+def _csv_bad(v: str) -> str:
+    return (f"coalesce(not {_csv_missing(v)} and not regexp_full_match({v}, "
+            f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'), false)")
+
+
+def _csv_typed(name: str) -> str:
+    v = f"v_{name}"
+    keep = f"case when not {_csv_missing(v)} then {v} end"
+    if name in ("step", "isfraud", "isflaggedfraud"):
+        return f"coalesce(try_cast({keep} as bigint), try_cast(try_cast({keep} as double) as bigint))"
+    if name in ("type", "nameorig", "namedest"):
+        return keep
+    return f"try_cast({keep} as double)"
+
+
+CSV_CLASSIFIED = f"""
+with l as (select file_name, line_no, line, regexp_replace(line, '\\r$', '') as t
+           from payment_csv_lines),
+h as (select file_name, list_transform(string_split(t, ','), lambda x: lower(trim(x))) as hn
+      from l where line_no = 1),
+c as (select l.*, h.hn, string_split(l.t, ',') as f from l left join h using (file_name)),
+v as (select *, {', '.join(f'{_csv_value(n)} as v_{n}' for n in _CSV_FIELDS)} from c)
+select file_name, line_no, line, hn,
+  case when line_no = 1 then 'header' when t = '' then 'blank'
+       when list_transform(f, lambda x: lower(trim(x))) = hn then 'repeated_header'
+       when len(f) <> 11 then 'field_count'
+       when {' or '.join(_csv_bad('v_' + n) for n in _CSV_NUMERIC)} then 'bad_value'
+       else 'loaded' end as kind,
+  {', '.join(f'{_csv_typed(n)} as {n}' for n in _CSV_FIELDS)}
+from v
+"""
+
+INGEST_PAYMENT_CSV = f"""
+select file_name, line_no, {', '.join(_CSV_FIELDS)} from ({CSV_CLASSIFIED}) x where kind = 'loaded'
+"""
+
+CSV_QUARANTINE_LINES = f"""
+select file_name, line_no, kind as reason, line from ({CSV_CLASSIFIED}) x
+where kind in ('field_count', 'bad_value')
+"""
+
+CSV_FILE_VALIDATION = f"""
+select file_name,
+  coalesce(bool_or(line_no = 1 and len(hn) = 11 and len(list_distinct(hn)) = 11
+    and len(list_intersect(hn, ['{"', '".join(_CSV_FIELDS)}'])) = 11), false) as header_ok,
+  count(*)::bigint as n_lines,
+  count(*) filter (where kind = 'blank')::bigint as n_blank,
+  count(*) filter (where kind = 'repeated_header')::bigint as n_repeated_header,
+  count(*) filter (where kind in ('field_count', 'bad_value'))::bigint as n_quarantined,
+  count(*) filter (where kind = 'loaded')::bigint as n_loaded
+from ({CSV_CLASSIFIED}) x group by file_name
+"""
+
+CSV_INGEST_PROFILE = " union all ".join(
+    f"select '{c}' as column_name, '{t}' as data_type, "
+    f"count(*) filter (where {c} is null{' or isnan(' + c + ')' if t == 'double' else ''})::bigint"
+    f" as n_null, count(*)::bigint as n_rows from ({INGEST_PAYMENT_CSV}) x"
+    for c, t in (("step", "bigint"), ("type", "string"), ("amount", "double"),
+                 ("nameorig", "string"), ("oldbalanceorg", "double"),
+                 ("newbalanceorig", "double"), ("namedest", "string"),
+                 ("oldbalancedest", "double"), ("newbalancedest", "double"),
+                 ("isfraud", "bigint"), ("isflaggedfraud", "bigint")))
+
+CSV_TO_MART_END_TO_END = (
+    MART.replace(f"from ({DEDUPED_PAYMENTS}) p", f"from ({INGEST_PAYMENT_CSV}) p")
+    .replace("select txn_id, step as transaction_hour", "select file_name, line_no, step as transaction_hour")
+    .replace("select f.txn_id,", "select f.file_name, f.line_no,"))

@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 from ledgerlens import config
 from ledgerlens.functions import risk
 from ledgerlens.operators import evaluation, labels, profiling, quality, reports
+from ledgerlens.operators import customers as customers_ops
+from ledgerlens.operators import features as features_ops
+from ledgerlens.operators import mart as mart_ops
 from ledgerlens.operators import payments as payment_ops
-from ledgerlens.sources import tables
+from ledgerlens.sources import csv_lines, tables
 from ledgerlens.plans.warehouse import STAGING_COLUMNS, PaymentWarehouse
 
 
@@ -290,3 +293,67 @@ def mart_with_updated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart rebuilt with corrected labels, stored as its own table."""
     return relabelled_warehouse(spark, data_dir).publish_mart(
         "mart_with_updated_labels", run_tests=False)
+
+
+# ---------------------------------------------------------------- CSV exports
+
+
+def _classified_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_lines.classify_lines(tables.csv_lines(spark, data_dir))
+
+
+def ingest_csv_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Load the export files: store the typed rows and the quarantined lines.
+
+    Both tables are written as new versions that become current only when
+    complete, so a stopped run leaves the previous load in place and a rerun
+    never doubles rows. Returns (loaded, quarantined) as stored.
+    """
+    wh = PaymentWarehouse(spark, data_dir)
+    classified = _classified_csv(spark, data_dir)
+    loaded = wh.store.publish(csv_lines.loaded_rows(classified), "raw_transactions")
+    quarantined = wh.store.publish(csv_lines.quarantined_lines(classified), "csv_quarantine")
+    return loaded, quarantined
+
+
+def ingest_payment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed raw payment rows from the export files, keyed by file and line."""
+    loaded, _ = ingest_csv_exports(spark, data_dir)
+    return loaded
+
+
+def csv_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines that cannot be loaded, with the reason."""
+    return csv_lines.quarantined_lines(_classified_csv(spark, data_dir))
+
+
+def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One validation row per export file."""
+    return csv_lines.file_validation(_classified_csv(spark, data_dir))
+
+
+def csv_ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and missing values per column of the loaded export rows."""
+    loaded = csv_lines.loaded_rows(_classified_csv(spark, data_dir)).drop("file_name", "line_no")
+    return profiling.profile_columns(loaded, with_row_count=True)
+
+
+def csv_to_mart_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files to mart: ingest, stage, features, profiles, mart; stored and tested.
+
+    Rows are keyed by file and line. There is no deduplication: a payment
+    exported twice counts twice, in the mart and in its sender's profile.
+    """
+    wh = PaymentWarehouse(spark, data_dir)
+    loaded, _ = ingest_csv_exports(spark, data_dir)
+    keys = ("file_name", "line_no")
+    feats = wh.store.publish(
+        features_ops.add_transaction_features(payment_ops.stage_payments(loaded, keys)),
+        "csv_mart_features")
+    profiles = customers_ops.customer_aggregates(feats)
+    stored = wh.store.publish(mart_ops.build_mart(feats, profiles, keys), "csv_mart_transactions")
+    results = quality.run_data_tests({
+        "stg_transactions": feats, "int_transaction_features": feats,
+        "mart_transactions": stored})
+    wh.store.publish(results, "csv_mart_data_tests")
+    return stored
