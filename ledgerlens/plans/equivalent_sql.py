@@ -503,3 +503,34 @@ CSV_TO_MART_END_TO_END = (
     MART.replace(f"from ({DEDUPED_PAYMENTS}) p", f"from ({INGEST_PAYMENT_CSV}) p")
     .replace("select txn_id, step as transaction_hour", "select file_name, line_no, step as transaction_hour")
     .replace("select f.txn_id,", "select f.file_name, f.line_no,"))
+
+CATEGORY_CODES = f"""
+with m as ({MART}),
+v as (select distinct 'transaction_type' as column_name, transaction_type as value from m
+        where transaction_type is not null
+      union select distinct 'amount_category', amount_category from m
+        where amount_category is not null
+      union select distinct 'time_of_day', time_of_day from m where time_of_day is not null)
+select column_name, value,
+  (row_number() over (partition by column_name order by value) - 1)::bigint as code from v
+"""
+
+ENCODED_FEATURE_MATRIX = f"""
+with m as ({MART}), c as ({CATEGORY_CODES})
+select m.txn_id, m.amount::double as amount,
+  m.sender_balance_before::double as sender_balance_before,
+  m.sender_balance_after::double as sender_balance_after,
+  m.sender_balance_diff::double as sender_balance_diff,
+  m.sender_balance_zero::double as sender_balance_zero,
+  m.receiver_balance_before::double as receiver_balance_before,
+  m.receiver_balance_after::double as receiver_balance_after,
+  m.receiver_balance_diff::double as receiver_balance_diff,
+  m.receiver_is_merchant::double as receiver_is_merchant,
+  m.balance_mismatch::double as balance_mismatch,
+  t.code::double as transaction_type_encoded, a.code::double as amount_category_encoded,
+  d.code::double as time_of_day_encoded, m.is_fraud
+from m
+left join c t on t.column_name = 'transaction_type' and t.value = m.transaction_type
+left join c a on a.column_name = 'amount_category' and a.value = m.amount_category
+left join c d on d.column_name = 'time_of_day' and d.value = m.time_of_day
+"""

@@ -17,6 +17,8 @@ from ledgerlens.operators import customers as customers_ops
 from ledgerlens.operators import features as features_ops
 from ledgerlens.operators import mart as mart_ops
 from ledgerlens.operators import payments as payment_ops
+from ledgerlens.ml import encoding, explain, split
+from ledgerlens.plans.model_run import FraudModelRun
 from ledgerlens.sources import csv_lines, tables
 from ledgerlens.plans.warehouse import STAGING_COLUMNS, PaymentWarehouse
 
@@ -357,3 +359,132 @@ def csv_to_mart_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         "mart_transactions": stored})
     wh.store.publish(results, "csv_mart_data_tests")
     return stored
+
+
+# ---------------------------------------------------------------- model
+
+
+def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer code of each category value the model uses, fitted on all mart rows."""
+    return encoding.category_codes(PaymentWarehouse(spark, data_dir).mart)
+
+
+def encoded_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 13 model features in order, plus the label, one row per mart row."""
+    m = PaymentWarehouse(spark, data_dir).mart
+    return encoding.encode_features(m, encoding.category_codes(m))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """80/20 split of the labelled mart rows with exact per-class quotas, seed 42."""
+    return split.stratified_split(PaymentWarehouse(spark, data_dir).mart)
+
+
+def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights over the training rows."""
+    return split.class_weights(split.stratified_split(PaymentWarehouse(spark, data_dir).mart))
+
+
+def train_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted logistic baseline: test-row probabilities and predictions."""
+    return FraudModelRun(spark, data_dir).logistic_test_scores()
+
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced 100-tree forest, saved for later scoring: test-row predictions."""
+    return FraudModelRun(spark, data_dir).forest_test_scores()
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models on the same test rows: precision, recall, F1, accuracy, ROC-AUC."""
+    return FraudModelRun(spark, data_dir).compare()
+
+
+def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual versus predicted counts of the forest on the test rows."""
+    return evaluation.confusion_matrix(FraudModelRun(spark, data_dir).forest_test_scores())
+
+
+def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test row and feature: path-dependent tree contribution to the fraud probability."""
+    return FraudModelRun(spark, data_dir).shap_values()
+
+
+def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by mean absolute contribution over the test rows."""
+    return explain.importance(FraudModelRun(spark, data_dir).shap_values())
+
+
+def report_flag_reasons(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For each test row the forest flags, the k features that pushed its score up most."""
+    run = FraudModelRun(spark, data_dir)
+    flagged = run.forest_test_scores().where(F.col("predicted_fraud") == 1).select(
+        "txn_id", "fraud_probability")
+    shap = run.shap_values().join(flagged, "txn_id", "left_semi")
+    return explain.top_reasons(shap, k).join(flagged, "txn_id").select(
+        "txn_id", "rank", "feature", "shap_value", "feature_value", "fraud_probability")
+
+
+def train_score_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model job end to end; writes and returns the predictions table.
+
+    Encodes, splits, fits both models (or loads them if this input was
+    already fitted), stores the evaluation, confusion matrix and
+    contributions, saves the forest, then scores every mart row.
+    """
+    run = FraudModelRun(spark, data_dir)
+    wh = run.warehouse
+    wh.store.publish(run.compare(), "model_comparison")
+    wh.store.publish(evaluation.confusion_matrix(run.forest_test_scores()),
+                     "forest_confusion_matrix")
+    wh.store.publish(explain.importance(run.shap_values()), "shap_importance")
+    return wh.store.publish(run.predictions(), "fraud_predictions")
+
+
+def _written_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = PaymentWarehouse(spark, data_dir).store.read_or_none("fraud_predictions")
+    return stored if stored is not None else train_score_fraud_model(spark, data_dir)
+
+
+def risk_distribution_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written predictions per risk band of the forest's probability."""
+    return evaluation.risk_distribution(_written_predictions(spark, data_dir))
+
+
+def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the current mart with the saved forest and upsert the scores by txn_id."""
+    run = FraudModelRun(spark, data_dir)
+    fresh = run.score_with_saved_codes(run.warehouse.mart)
+    wh = run.warehouse
+    previous = wh.store.read_or_none("payment_scores")
+    if previous is None:
+        merged = fresh
+    else:
+        merged = previous.join(fresh.select("txn_id"), "txn_id", "left_anti").unionByName(fresh)
+    wh.store.publish(merged, "payment_scores")
+    return fresh
+
+
+def evaluate_with_updated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's test predictions scored against the corrected fraud labels."""
+    run = FraudModelRun(spark, data_dir)
+    corrected = _corrected_labels(spark, data_dir).select(
+        "txn_id", F.col("isfraud").alias("corrected"))
+    rows = (run.forest_test_scores().join(corrected, "txn_id")
+            .where(F.col("corrected").isin(0, 1)))
+    changed = rows.agg(F.count(F.lit(1)).cast("double").alias("n_rows"),
+                       F.count_if(F.col("corrected") != F.col("actual_fraud")).cast("double")
+                       .alias("n_label_changed"))
+    relabelled = rows.withColumn("actual_fraud", F.col("corrected"))
+    report = evaluation.classification_report(relabelled).where(F.col("label") == "1")
+    auc = evaluation.roc_auc(relabelled)
+    counts = changed.select(F.inline(F.array(
+        F.struct(F.lit("n_rows").alias("metric"), F.col("n_rows").alias("value")),
+        F.struct(F.lit("n_label_changed").alias("metric"),
+                 F.col("n_label_changed").alias("value")))))
+    quality_rows = report.select(F.inline(F.array(
+        F.struct(F.lit("precision_fraud").alias("metric"), F.col("precision").alias("value")),
+        F.struct(F.lit("recall_fraud").alias("metric"), F.col("recall").alias("value")),
+        F.struct(F.lit("f1_fraud").alias("metric"), F.col("f1").alias("value")))))
+    auc_row = auc.select(F.lit("roc_auc").alias("metric"), F.col("auc").alias("value"))
+    return counts.unionByName(quality_rows).unionByName(auc_row)

@@ -10,6 +10,7 @@ to the operator's retention policy.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -112,3 +113,26 @@ class TableStore:
     def read_or_none(self, name: str) -> DataFrame | None:
         path = self.current_path(name)
         return None if path is None else self.spark.read.parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short hash of the size and modification time of input files or folders."""
+    parts = []
+    for path in paths:
+        fs, jpath = _fs_and_path(spark, path)
+        if not fs.exists(jpath):
+            parts.append(f"{path}:missing")
+            continue
+        summary = fs.getContentSummary(jpath)
+        status = fs.getFileStatus(jpath)
+        parts.append(f"{path}:{summary.getLength()}:{summary.getFileCount()}:"
+                     f"{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:12]
+
+
+def mark_committed(spark: SparkSession, folder: str, note: str = "") -> None:
+    write_text(spark, f"{folder}/_COMMITTED", note)
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    return path_exists(spark, f"{folder}/_COMMITTED")
