@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config
 from ledgerlens.functions import risk
-from ledgerlens.operators import evaluation, labels, profiling, quality, reports
+from ledgerlens.operators import evaluation, labels, profiling, quality, reports, sketches
 from ledgerlens.operators import customers as customers_ops
 from ledgerlens.operators import features as features_ops
 from ledgerlens.operators import mart as mart_ops
@@ -488,3 +488,21 @@ def evaluate_with_updated_labels(spark: SparkSession, data_dir: str) -> DataFram
         F.struct(F.lit("f1_fraud").alias("metric"), F.col("f1").alias("value")))))
     auc_row = auc.select(F.lit("roc_auc").alias("metric"), F.col("auc").alias("value"))
     return counts.unionByName(quality_rows).unionByName(auc_row)
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_amount_percentiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the amount per type."""
+    return sketches.amount_percentiles(PaymentWarehouse(spark, data_dir).staged)
+
+
+def approx_distinct_senders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active senders per day."""
+    return sketches.distinct_senders_by_day(PaymentWarehouse(spark, data_dir).staged)
+
+
+def approx_heavy_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receivers taking a large share of all payments, with approximate counts."""
+    return sketches.heavy_receivers(PaymentWarehouse(spark, data_dir).staged)
