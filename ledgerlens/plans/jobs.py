@@ -7,6 +7,8 @@ the session's shared store folder, kept apart per input folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ from ledgerlens.operators import features as features_ops
 from ledgerlens.operators import mart as mart_ops
 from ledgerlens.operators import payments as payment_ops
 from ledgerlens.ml import encoding, explain, split
+from ledgerlens.plans.incremental import IncrementalMart, merge_profiles_after_cut
 from ledgerlens.plans.model_run import FraudModelRun
 from ledgerlens.sources import csv_lines, tables
+from ledgerlens.sources.store import TableStore
 from ledgerlens.plans.warehouse import STAGING_COLUMNS, PaymentWarehouse
 
 
@@ -506,3 +510,34 @@ def approx_distinct_senders_by_day(spark: SparkSession, data_dir: str) -> DataFr
 def approx_heavy_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receivers taking a large share of all payments, with approximate counts."""
     return sketches.heavy_receivers(PaymentWarehouse(spark, data_dir).staged)
+
+
+# ---------------------------------------------------------------- incremental
+
+# Run boundaries used when replaying the table as a series of refreshes:
+# one run per week of arrivals, then one for everything after.
+WEEKLY_CUTS = tuple(datetime(2026, 3, d, tzinfo=timezone.utc) for d in (8, 15, 22, 29))
+PROFILE_MERGE_CUT = datetime(2026, 3, 16, tzinfo=timezone.utc)
+
+
+def refresh_mart_incremental(spark: SparkSession, data_dir: str,
+                             cuts=WEEKLY_CUTS) -> DataFrame:
+    """Keep the stored mart current run by run from newly received deliveries.
+
+    Each run picks up deliveries after the stored high-water mark. Replaying
+    the table as weekly runs (or resuming after a stop) ends with the same
+    mart as a full rebuild.
+    """
+    wh = PaymentWarehouse(spark, data_dir)
+    state = IncrementalMart(spark, wh.raw, f"{wh.store.root}/incremental_mart")
+    for cut in cuts:
+        state.refresh(until=cut)
+    return state.refresh()
+
+
+def merge_customer_aggregates(spark: SparkSession, data_dir: str,
+                              cut: datetime = PROFILE_MERGE_CUT) -> DataFrame:
+    """Profiles stored before the cut merged with the deliveries from the cut on."""
+    wh = PaymentWarehouse(spark, data_dir)
+    store = TableStore(spark, f"{wh.store.root}/profile_merge")
+    return merge_profiles_after_cut(wh.raw, cut, store)

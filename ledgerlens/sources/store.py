@@ -136,3 +136,46 @@ def mark_committed(spark: SparkSession, folder: str, note: str = "") -> None:
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_COMMITTED")
+
+
+class BatchLog:
+    """An append-only table made of numbered batches.
+
+    Batch ``i`` is written to its own attempt folder and counts once Spark
+    has committed it. A batch written again after a failure (same id, same
+    content) leaves two committed attempts; readers take one of them, so a
+    replay never doubles rows. Nothing is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _listing(self, path: str) -> list[str]:
+        fs, jpath = _fs_and_path(self.spark, path)
+        if not fs.exists(jpath):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+    def committed(self) -> dict[int, str]:
+        out = {}
+        for name in self._listing(self.root):
+            if not name.startswith("batch_id="):
+                continue
+            batch = int(name.split("=", 1)[1])
+            folder = f"{self.root}/{name}"
+            done = [a for a in self._listing(folder)
+                    if path_exists(self.spark, f"{folder}/{a}/_SUCCESS")]
+            if done:
+                out[batch] = f"{folder}/{done[-1]}"
+        return out
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        attempt = f"attempt={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/batch_id={batch_id:012d}/{attempt}")
+
+    def read(self, schema, below: int | None = None) -> DataFrame:
+        paths = [p for b, p in sorted(self.committed().items()) if below is None or b < below]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
