@@ -172,11 +172,16 @@ class FraudModelRun:
             "risk_category")
 
     def score_with_saved_codes(self, mart: DataFrame) -> DataFrame:
-        """Score mart rows with the saved forest and the codes stored with it.
+        """Score mart rows with the saved forest and the codes stored with it."""
+        return self.score_rows(self.forest(), self.codes(), mart)
+
+    @staticmethod
+    def score_rows(model: PipelineModel, codes: DataFrame, rows: DataFrame) -> DataFrame:
+        """Score rows carrying the mart's feature columns with a loaded model.
 
         A category value the codes have not seen gets the next code after
         the known ones, so no row is dropped.
         """
-        enc = encoding.encode_features(mart, self.codes(), unseen_code=True)
-        return models.score(self.forest(), enc).select(
+        enc = encoding.encode_features(rows, codes, unseen_code=True)
+        return models.score(model, enc).select(
             "txn_id", "fraud_probability", "predicted_fraud", "risk_category")

@@ -29,6 +29,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
     fs, jpath = _fs_and_path(spark, table_path)
