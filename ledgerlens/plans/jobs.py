@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config
 from ledgerlens.functions import risk
-from ledgerlens.operators import evaluation, labels, profiling, quality, reports, sketches
+from ledgerlens.operators import (dashboard, evaluation, labels, profiling, quality, reports,
+                                  sketches)
 from ledgerlens.operators import customers as customers_ops
 from ledgerlens.operators import features as features_ops
 from ledgerlens.operators import mart as mart_ops
@@ -541,3 +542,13 @@ def merge_customer_aggregates(spark: SparkSession, data_dir: str,
     wh = PaymentWarehouse(spark, data_dir)
     store = TableStore(spark, f"{wh.store.root}/profile_merge")
     return merge_profiles_after_cut(wh.raw, cut, store)
+
+
+# ---------------------------------------------------------------- dashboard
+
+
+def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive dashboard's measures over the mart, profiles and predictions."""
+    wh = PaymentWarehouse(spark, data_dir)
+    return dashboard.dashboard_measures(wh.mart, wh.profiles,
+                                        _written_predictions(spark, data_dir))
