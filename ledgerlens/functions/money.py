@@ -5,8 +5,6 @@ All of these stay inside Spark's generated code: no Python runs per row.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -18,8 +16,17 @@ WIDE = DecimalType(38, 18)
 # writes a float8 before converting it to numeric.
 SIGNIFICANT_DIGITS = 15
 
-# Largest magnitude a cents column can hold.
-_CENTS_LIMIT = 10 ** 16
+
+def _cents_exact(x: Column) -> Column:
+    """The 15-digit-then-2-place rounding in decimal arithmetic, for any finite x.
+
+    ``%.14e`` writes the double with 15 significant digits, rounding half up;
+    the text is read back as a decimal and rounded half away from zero to
+    cents. One compact expression keeps the generated code small enough for
+    the JIT.
+    """
+    text = F.format_string(f"%.{SIGNIFICANT_DIGITS - 1}e", x)
+    return F.round(text.cast(WIDE), 2).cast(CENTS)
 
 
 def to_cents(x: Column) -> Column:
@@ -29,20 +36,21 @@ def to_cents(x: Column) -> Column:
     each time half away from zero. So 1.005 gives 1.01 and
     1234.5649999999998 gives 1234.57. NaN, infinities and null give null.
 
-    The 15-digit step needs a scale that depends on the magnitude; a CASE
-    over powers of ten picks it, keeping the whole expression in codegen.
+    Fast path: below 1e10, the 15-digit step moves x by under 0.0005 cents
+    and x * 100 is exact to about 0.0001, so unless x * 100 lies within
+    0.002 of a half-cent tie both steps round to the nearest whole cent of
+    x * 100, which double arithmetic gives exactly. Only near-ties and huge
+    values take the decimal path.
     """
     finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(1e20))
-    d = F.when(finite, x).cast(WIDE)
-    a = F.abs(d)
-    # |x| < 0.001 rounds to 0.00 whatever its later digits.
-    expr = F.when(a < F.lit(Decimal("0.001")), F.round(d, 2))
-    for k in range(-3, 17):
-        upper = Decimal(10) ** (k + 1)
-        scale = SIGNIFICANT_DIGITS - 1 - k
-        expr = expr.when(a < F.lit(upper), F.round(d, scale).cast(WIDE))
-    expr = expr.otherwise(F.round(d, SIGNIFICANT_DIGITS - 1 - 17).cast(WIDE))
-    return F.round(expr, 2).cast(CENTS)
+    m = F.abs(x) * 100.0
+    frac = m - F.floor(m)
+    near_tie = F.abs(frac - 0.5) < 0.002
+    whole = F.floor(m + 0.5)
+    fast = (F.when(x < 0, -whole).otherwise(whole) / 100.0).cast(CENTS)
+    return (F.when(~finite, F.lit(None).cast(CENTS))
+             .when((F.abs(x) < F.lit(1e10)) & ~near_tie, fast)
+             .otherwise(_cents_exact(x)))
 
 
 def _as_integer(c: Column) -> Column:

@@ -22,16 +22,23 @@ def build_mart(features: DataFrame, profiles: DataFrame,
     """Left equi-join of payments to profiles on ``sender_id``.
 
     Many payments to one profile. A null sender matches nothing and keeps six
-    null profile columns. The join is left to the planner: adaptive execution
-    turns it into a broadcast when the profile side turns out small and
-    splits a skewed sender's partition otherwise, since the number of
-    senders grows with the data and is not bounded up front.
+    null profile columns; those rows skip the join altogether, since a
+    shuffle would send every null key to the same task. The join itself is
+    left to the planner: adaptive execution turns it into a broadcast when
+    the profile side turns out small and splits a skewed sender's partition
+    otherwise, since the number of senders grows with the data and is not
+    bounded up front.
     """
-    profile_side = profiles.select(
+    profile_cols = [dst for _, dst in config.MART_PROFILE_COLUMNS]
+    profile_side = profiles.where(F.col("sender_id").isNotNull()).select(
         F.col("sender_id").alias("_profile_sender"),
         *[F.col(src).alias(dst) for src, dst in config.MART_PROFILE_COLUMNS])
-    joined = features.join(
-        profile_side, features["sender_id"] == profile_side["_profile_sender"], "left")
-    return joined.select(
+    known = features.where(F.col("sender_id").isNotNull())
+    joined = known.join(
+        profile_side, known["sender_id"] == profile_side["_profile_sender"], "left")
+    matched = joined.select(*key_columns, *MART_FEATURE_COLUMNS, *profile_cols)
+    types = {f.name: f.dataType for f in profile_side.schema.fields}
+    unknown = features.where(F.col("sender_id").isNull()).select(
         *key_columns, *MART_FEATURE_COLUMNS,
-        *[dst for _, dst in config.MART_PROFILE_COLUMNS])
+        *[F.lit(None).cast(types[c]).alias(c) for c in profile_cols])
+    return matched.unionByName(unknown)
