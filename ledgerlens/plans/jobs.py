@@ -317,7 +317,8 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     never doubles rows. Returns (loaded, quarantined) as stored.
     """
     wh = PaymentWarehouse(spark, data_dir)
-    classified = _classified_csv(spark, data_dir)
+    # Classify every line once; both outputs read the stored classification.
+    classified = wh.store.publish(_classified_csv(spark, data_dir), "csv_classified_lines")
     loaded = wh.store.publish(csv_lines.loaded_rows(classified), "raw_transactions")
     quarantined = wh.store.publish(csv_lines.quarantined_lines(classified), "csv_quarantine")
     return loaded, quarantined
