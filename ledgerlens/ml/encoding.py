@@ -13,12 +13,15 @@ MISSING_FEATURE = -1.0
 
 
 def category_codes(mart: DataFrame, columns=config.CATEGORY_COLUMNS) -> DataFrame:
-    """Codes 0, 1, 2, ... per column for its distinct non-null values in code-point order."""
-    parts = [mart.where(F.col(c).isNotNull()).select(
-        F.lit(c).alias("column_name"), F.col(c).alias("value")).distinct() for c in columns]
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
+    """Codes 0, 1, 2, ... per column for its distinct non-null values in code-point order.
+
+    One scan: each row contributes its (column, value) pairs, which are
+    de-duplicated map-side before a small shuffle.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                      for c in columns])
+    values = (mart.select(F.inline(pairs)).where(F.col("value").isNotNull())
+              .groupBy("column_name", "value").count().drop("count"))
     w = Window.partitionBy("column_name").orderBy("value")
     return values.withColumn("code", (F.row_number().over(w) - 1).cast("bigint"))
 

@@ -89,7 +89,11 @@ def tree_contributions(leaves: list[tuple], x: np.ndarray) -> np.ndarray:
         xs = x[:, feats]
         ones = (xs > lower) & (xs <= upper)
         codes = ones.astype(np.int64) @ (1 << np.arange(d, dtype=np.int64))
-        patterns, inverse = np.unique(codes, return_inverse=True)
+        # Distinct patterns by counting (d <= 13, so at most 8192 slots): linear, no sort.
+        patterns = np.flatnonzero(np.bincount(codes, minlength=1 << d))
+        slot = np.empty(1 << d, dtype=np.int64)
+        slot[patterns] = np.arange(len(patterns))
+        inverse = slot[codes]
         o = ((patterns[:, None] >> np.arange(d)) & 1).astype(np.float64)   # U x d
         z = zero_frac[None, :]
         a = z[:, :, None] + GL_T[None, None, :] * (o - z)[:, :, None]          # U x d x Q

@@ -19,10 +19,13 @@ from ledgerlens.functions.risk import predicted_class, risk_category
 from ledgerlens.ml.encoding import model_inputs
 
 # Forest settings: 100 trees, 3 features tried per split, as deep as Spark
-# allows (30), balanced weights through the weight column, seed 42.
+# allows (30), balanced weights through the weight column, seed 42. Deep
+# trees grow many nodes per level: a larger per-pass node budget and cached
+# node ids cut the number of passes over the data.
 FOREST_PARAMS = dict(numTrees=100, maxDepth=30, featureSubsetStrategy="3", maxBins=128,
                      minInstancesPerNode=1, subsamplingRate=1.0, bootstrap=True,
-                     seed=config.SEED)
+                     seed=config.SEED, maxMemoryInMB=1024, cacheNodeIds=True,
+                     checkpointInterval=10)
 
 # Partitions the training rows are laid out in before fitting. Fixed, so the
 # seeded bootstrap draws the same rows whatever the input's partitioning.

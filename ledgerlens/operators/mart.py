@@ -22,23 +22,27 @@ def build_mart(features: DataFrame, profiles: DataFrame,
     """Left equi-join of payments to profiles on ``sender_id``.
 
     Many payments to one profile. A null sender matches nothing and keeps six
-    null profile columns; those rows skip the join altogether, since a
-    shuffle would send every null key to the same task. The join itself is
-    left to the planner: adaptive execution turns it into a broadcast when
-    the profile side turns out small and splits a skewed sender's partition
-    otherwise, since the number of senders grows with the data and is not
-    bounded up front.
+    null profile columns. Shuffling on the sender alone would send every
+    null key to one task, so the join key is (sender missing?, sender or a
+    per-row hash): null senders spread evenly and can never meet a profile,
+    whose flag is always false. Adaptive execution turns the join into a
+    broadcast when the profile side turns out small and splits a skewed
+    sender's partition otherwise; the number of senders grows with the data,
+    so no broadcast is forced.
     """
-    profile_cols = [dst for _, dst in config.MART_PROFILE_COLUMNS]
+    missing = F.col("sender_id").isNull()
+    keyed = features.withColumns({
+        "_no_sender": missing,
+        "_join_key": F.when(missing, F.xxhash64(*key_columns).cast("string"))
+                      .otherwise(F.col("sender_id")),
+    })
     profile_side = profiles.where(F.col("sender_id").isNotNull()).select(
-        F.col("sender_id").alias("_profile_sender"),
+        F.lit(False).alias("_p_no_sender"), F.col("sender_id").alias("_p_key"),
         *[F.col(src).alias(dst) for src, dst in config.MART_PROFILE_COLUMNS])
-    known = features.where(F.col("sender_id").isNotNull())
-    joined = known.join(
-        profile_side, known["sender_id"] == profile_side["_profile_sender"], "left")
-    matched = joined.select(*key_columns, *MART_FEATURE_COLUMNS, *profile_cols)
-    types = {f.name: f.dataType for f in profile_side.schema.fields}
-    unknown = features.where(F.col("sender_id").isNull()).select(
+    joined = keyed.join(
+        profile_side,
+        (keyed["_no_sender"] == profile_side["_p_no_sender"])
+        & (keyed["_join_key"] == profile_side["_p_key"]), "left")
+    return joined.select(
         *key_columns, *MART_FEATURE_COLUMNS,
-        *[F.lit(None).cast(types[c]).alias(c) for c in profile_cols])
-    return matched.unionByName(unknown)
+        *[dst for _, dst in config.MART_PROFILE_COLUMNS])

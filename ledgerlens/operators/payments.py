@@ -32,6 +32,21 @@ def dedupe_payments(raw: DataFrame) -> DataFrame:
     return earliest_per_key(raw, ["txn_id"], "received_at")
 
 
+def drop_seen(candidates: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows of ``candidates`` whose txn_id is not in ``seen``.
+
+    Only the part of ``seen`` inside the candidates' id range is read: ids
+    grow with time, so the range spans the lateness of the batch rather than
+    the whole history, and the filter prunes Parquet row groups (each batch
+    is stored sorted by id).
+    """
+    lo, hi = candidates.agg(F.min("txn_id"), F.max("txn_id")).first()
+    if lo is None:
+        return candidates
+    window = seen.where(F.col("txn_id").between(lo, hi)).select("txn_id")
+    return candidates.join(window, "txn_id", "left_anti")
+
+
 def valid_amount(amount: Column) -> Column:
     """The staging test on the raw double: present, not NaN and above 0."""
     return amount.isNotNull() & ~F.isnan(amount) & (amount > 0)

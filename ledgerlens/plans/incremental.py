@@ -58,9 +58,9 @@ class IncrementalMart:
         mark = new.agg(F.max("received_at")).first()[0]
         if mark is None:
             return self.current_mart()
-        seen = self.payments.read(self.raw.schema, below=run_id).select("txn_id")
-        firsts = payments.dedupe_payments(new).join(seen, "txn_id", "left_anti")
-        self.payments.write(firsts, run_id)
+        firsts = payments.drop_seen(payments.dedupe_payments(new),
+                           self.payments.read(self.raw.schema, below=run_id))
+        self.payments.write(firsts.sortWithinPartitions("txn_id"), run_id)
         batch = self.spark.read.schema(self.raw.schema).parquet(self.payments.committed()[run_id])
         feats = features.add_transaction_features(payments.stage_payments(batch))
         self.features.write(feats, run_id)

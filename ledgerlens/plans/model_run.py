@@ -40,14 +40,17 @@ class FraudModelRun:
 
     # ------------------------------------------------------------- inputs
 
+    def mart(self) -> DataFrame:
+        """The mart the run is fitted on, stored once so later steps read it back."""
+        return self._stored("mart", lambda: self.warehouse.mart)
+
     def codes(self) -> DataFrame:
-        return self._stored("category_codes",
-                            lambda: encoding.category_codes(self.warehouse.mart))
+        return self._stored("category_codes", lambda: encoding.category_codes(self.mart()))
 
     def matrix(self) -> DataFrame:
         """txn_id, 13 features, label and the mart columns the predictions carry."""
         def build():
-            m = self.warehouse.mart
+            m = self.mart()
             enc = encoding.encode_features(m, self.codes())
             extra = m.select("txn_id", "sender_id", F.col("amount").alias("mart_amount"),
                              "transaction_type")

@@ -52,11 +52,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_dir(spark: SparkSession) -> str:
-    """Root folder for stored tables, models and stream state."""
+    """Root folder for stored tables, models and stream state.
+
+    ``ledgerlens.store.dir`` if set, else a folder inside the shared
+    checkpoint folder, else inside the session's table warehouse.
+    """
     configured = spark.conf.get("ledgerlens.store.dir", None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark) + "/ledgerlens_store"
+    try:
+        return checkpoint_dir(spark) + "/ledgerlens_store"
+    except RuntimeError:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        return warehouse.rstrip("/") + "/ledgerlens_store"
 
 
 def dataset_tag(data_dir: str) -> str:
