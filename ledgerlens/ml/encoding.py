@@ -61,12 +61,11 @@ def encode_features(mart: DataFrame, codes: DataFrame, unseen_code: bool = False
                 F.col("value").alias(f"_{c}_value"), F.col("code").alias(f"{c}_encoded"))
             out = out.join(col_codes, out[c] == col_codes[f"_{c}_value"], "left")
             if unseen_code:
-                n_known = codes.where(F.col("column_name") == c).agg(
-                    F.count(F.lit(1)).alias(f"_{c}_known"))
-                out = out.join(n_known, how="inner", on=F.lit(True)).withColumn(
+                n_known = codes.where(F.col("column_name") == c).count()
+                out = out.withColumn(
                     f"{c}_encoded",
                     F.when(F.col(c).isNotNull() & F.col(f"{c}_encoded").isNull(),
-                           F.col(f"_{c}_known")).otherwise(F.col(f"{c}_encoded")))
+                           F.lit(n_known).cast("bigint")).otherwise(F.col(f"{c}_encoded")))
     return out.select(
         "txn_id", *[F.col(f).cast("double").alias(f) for f in config.FEATURE_COLUMNS],
         F.col("is_fraud"))

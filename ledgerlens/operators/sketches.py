@@ -74,10 +74,11 @@ def heavy_receivers(staged: DataFrame, share: float = 0.0075, counters: int = 20
     rows = staged.where(F.col("receiver_id").isNotNull()).select("receiver_id")
     summary = rows.mapInPandas(_misra_gries(counters),
                                "receiver_id string, count long, rows long")
+    # The merged summary is small (at most ``counters`` rows per partition);
+    # it is checkpointed once so the total and the filter read it, not the data.
     merged = summary.groupBy("receiver_id").agg(F.sum("count").alias("est"),
-                                               F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows").alias("n_total"))
-    return (merged.where(F.col("receiver_id").isNotNull())
-            .join(total, how="inner", on=F.lit(True))
-            .where(F.col("est") >= F.col("n_total") * share)
+                                               F.sum("rows").alias("rows")).checkpoint()
+    n_total = merged.agg(F.sum("rows")).first()[0] or 0
+    return (merged.where(F.col("receiver_id").isNotNull()
+                         & (F.col("est") >= F.lit(n_total * share)))
             .select("receiver_id", F.col("est").cast("double").alias("approx_count")))

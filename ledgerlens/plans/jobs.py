@@ -126,32 +126,44 @@ def unaccepted_fraud_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts and money totals from deliveries through staging, profiles and mart."""
+    """Row counts and money totals from deliveries through staging, profiles and mart.
+
+    Each table contributes its totals as (name, count, money) rows; one small
+    aggregate turns the rows into the single result row.
+    """
     wh = PaymentWarehouse(spark, data_dir)
-    deliveries = wh.raw.agg(F.count(F.lit(1)).alias("n_deliveries"))
-    payments = wh.payments.agg(
-        F.count(F.lit(1)).alias("n_payments"),
-        F.count_if(~payment_ops.valid_amount(F.col("amount"))).alias("n_rejected"))
-    staged = wh.staged.agg(F.count(F.lit(1)).alias("n_staged"),
-                           F.sum("amount").cast("decimal(28,2)").alias("staged_amount"))
-    mart_rows = wh.mart.agg(F.count(F.lit(1)).alias("n_mart"))
-    prof = wh.profiles.agg(F.count(F.lit(1)).alias("n_customers"),
-                           F.sum("total_transactions").alias("sum_customer_transactions"),
-                           F.sum("total_spend").cast("decimal(28,2)").alias("customer_spend"))
-    # Five single-row totals side by side.
-    one = deliveries
-    for part in (payments, staged, mart_rows, prof):
-        one = one.join(part, how="inner", on=F.lit(True))
+
+    def totals(df: DataFrame, measures: dict) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(name).alias("name"),
+                                   (c if kind == "n" else F.lit(None)).cast("bigint").alias("n"),
+                                   (c if kind == "money" else F.lit(None))
+                                   .cast("decimal(28,2)").alias("money"))
+                          for name, (kind, c) in measures.items()])
+        return df.agg(cells.alias("cells")).select(F.inline("cells"))
+
+    rows = (totals(wh.raw, {"n_deliveries": ("n", F.count(F.lit(1)))})
+            .unionByName(totals(wh.payments, {
+                "n_payments": ("n", F.count(F.lit(1))),
+                "n_rejected": ("n", F.count_if(~payment_ops.valid_amount(F.col("amount"))))}))
+            .unionByName(totals(wh.staged, {
+                "n_staged": ("n", F.count(F.lit(1))),
+                "staged_amount": ("money", F.coalesce(F.sum("amount"), F.lit(0)))}))
+            .unionByName(totals(wh.mart, {"n_mart": ("n", F.count(F.lit(1)))}))
+            .unionByName(totals(wh.profiles, {
+                "n_customers": ("n", F.count(F.lit(1))),
+                "sum_customer_transactions": ("n", F.coalesce(F.sum("total_transactions"),
+                                                              F.lit(0))),
+                "customer_spend": ("money", F.coalesce(F.sum("total_spend"), F.lit(0)))})))
+    counts = ["n_deliveries", "n_payments", "n_rejected", "n_staged", "n_mart", "n_customers",
+              "sum_customer_transactions"]
+    one = rows.agg(*[F.max(F.when(F.col("name") == n, F.col("n"))).alias(n) for n in counts],
+                   *[F.max(F.when(F.col("name") == n, F.col("money"))).alias(n)
+                     for n in ("staged_amount", "customer_spend")])
     agree = ((F.col("n_staged") == F.col("n_payments") - F.col("n_rejected"))
              & (F.col("n_mart") == F.col("n_staged"))
-             & (F.coalesce(F.col("sum_customer_transactions"), F.lit(0)) == F.col("n_staged"))
-             & (F.coalesce(F.col("customer_spend"), F.lit(0))
-                == F.coalesce(F.col("staged_amount"), F.lit(0))))
-    return one.select(
-        *[F.col(c).cast("bigint").alias(c) for c in
-          ("n_deliveries", "n_payments", "n_rejected", "n_staged", "n_mart", "n_customers",
-           "sum_customer_transactions")],
-        "staged_amount", "customer_spend", agree.alias("all_agree"))
+             & (F.col("sum_customer_transactions") == F.col("n_staged"))
+             & (F.col("customer_spend") == F.col("staged_amount")))
+    return one.select(*counts, "staged_amount", "customer_spend", agree.alias("all_agree"))
 
 
 # ---------------------------------------------------------------- reports
