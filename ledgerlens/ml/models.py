@@ -7,6 +7,8 @@ the main model; the baseline is evaluated for comparison only.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -27,9 +29,12 @@ FOREST_PARAMS = dict(numTrees=100, maxDepth=30, featureSubsetStrategy="3", maxBi
                      seed=config.SEED, maxMemoryInMB=1024, cacheNodeIds=True,
                      checkpointInterval=10)
 
-# Partitions the training rows are laid out in before fitting. Fixed, so the
-# seeded bootstrap draws the same rows whatever the input's partitioning.
-TRAINING_PARTITIONS = 16
+# Training rows per partition. The layout is a function of the row count
+# only, so the seeded bootstrap draws the same rows whatever the input's
+# partitioning or the cluster's size.
+FOREST_ROWS_PER_PARTITION = 250_000
+FOREST_MIN_PARTITIONS = 8
+LOGISTIC_ROWS_PER_PARTITION = 1_000_000
 
 
 def _assembler() -> VectorAssembler:
@@ -37,9 +42,13 @@ def _assembler() -> VectorAssembler:
                            handleInvalid="error")
 
 
-def training_layout(train: DataFrame) -> DataFrame:
-    """Rows hash-partitioned by txn_id into a fixed count and sorted inside each."""
-    return train.repartition(TRAINING_PARTITIONS, "txn_id").sortWithinPartitions("txn_id")
+def training_partitions(n_rows: int, rows_per_partition: int, minimum: int = 1) -> int:
+    return max(minimum, math.ceil(n_rows / rows_per_partition))
+
+
+def training_layout(train: DataFrame, partitions: int) -> DataFrame:
+    """Rows hash-partitioned by txn_id into ``partitions`` and sorted inside each."""
+    return train.repartition(partitions, "txn_id").sortWithinPartitions("txn_id")
 
 
 def forest_pipeline(**overrides) -> Pipeline:

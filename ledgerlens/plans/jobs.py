@@ -333,6 +333,12 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     classified = wh.store.publish(_classified_csv(spark, data_dir), "csv_classified_lines")
     loaded = wh.store.publish(csv_lines.loaded_rows(classified), "raw_transactions")
     quarantined = wh.store.publish(csv_lines.quarantined_lines(classified), "csv_quarantine")
+    # The load's profile: shape, per-column types and missing values, and the
+    # label and type frequencies.
+    body = loaded.drop("file_name", "line_no")
+    wh.store.publish(profiling.profile_columns(body, with_row_count=True), "csv_load_profile")
+    wh.store.publish(profiling.value_counts(body, "isfraud"), "csv_load_label_counts")
+    wh.store.publish(profiling.value_counts(body, "type"), "csv_load_type_counts")
     return loaded, quarantined
 
 
@@ -453,6 +459,12 @@ def train_score_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     run = FraudModelRun(spark, data_dir)
     wh = run.warehouse
     wh.store.publish(run.compare(), "model_comparison")
+    reports_by_model = [
+        evaluation.classification_report(scores).withColumn("model", F.lit(name))
+        for name, scores in (("logistic", run.logistic_test_scores()),
+                             ("forest", run.forest_test_scores()))]
+    wh.store.publish(reports_by_model[0].unionByName(reports_by_model[1]),
+                     "model_classification_reports")
     wh.store.publish(evaluation.confusion_matrix(run.forest_test_scores()),
                      "forest_confusion_matrix")
     wh.store.publish(explain.importance(run.shap_values()), "shap_importance")

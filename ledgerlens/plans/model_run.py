@@ -89,22 +89,33 @@ class FraudModelRun:
         mark_committed(self.spark, target)
         return target
 
-    def _training_rows(self) -> DataFrame:
+    def _training_totals(self) -> tuple[int, float]:
+        """Training rows and the sum of their weights."""
+        row = self.weights().agg(F.sum("n_train"), F.sum(F.col("weight") * F.col("n_train")))
+        n, total = row.first()
+        return int(n or 0), float(total or 0.0)
+
+    def _training_rows(self, partitions: int) -> DataFrame:
         rows = models.with_training_columns(self.matrix(), self.split(), self.weights())
-        return models.training_layout(rows)
+        return models.training_layout(rows, partitions)
 
     def forest_path(self, refit: bool = False) -> str:
         path = None if refit else self._model_path("forest")
         if path is None:
-            path = self._fit_and_save("forest", models.forest_pipeline(), self._training_rows())
+            n, _ = self._training_totals()
+            parts = models.training_partitions(n, models.FOREST_ROWS_PER_PARTITION,
+                                               models.FOREST_MIN_PARTITIONS)
+            path = self._fit_and_save("forest", models.forest_pipeline(),
+                                      self._training_rows(parts))
         return path
 
     def logistic_path(self, refit: bool = False) -> str:
         path = None if refit else self._model_path("logistic")
         if path is None:
-            total = self.weights().agg(F.sum(F.col("weight") * F.col("n_train"))).first()[0]
-            path = self._fit_and_save("logistic", models.logistic_pipeline(float(total or 0.0)),
-                                      self._training_rows())
+            n, total = self._training_totals()
+            parts = models.training_partitions(n, models.LOGISTIC_ROWS_PER_PARTITION)
+            path = self._fit_and_save("logistic", models.logistic_pipeline(total),
+                                      self._training_rows(parts))
         return path
 
     def forest(self) -> PipelineModel:
