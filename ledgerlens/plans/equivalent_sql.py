@@ -534,3 +534,26 @@ left join c t on t.column_name = 'transaction_type' and t.value = m.transaction_
 left join c a on a.column_name = 'amount_category' and a.value = m.amount_category
 left join c d on d.column_name = 'time_of_day' and d.value = m.time_of_day
 """
+
+CLASSIFICATION_REPORT_FIXED_SCORE = f"""
+with c as (
+  select count(*) filter (where is_fraud = 1 and predicted_fraud = 1)::double as tp,
+         count(*) filter (where is_fraud = 0 and predicted_fraud = 1)::double as fp,
+         count(*) filter (where is_fraud = 1 and predicted_fraud = 0)::double as fn,
+         count(*) filter (where is_fraud = 0 and predicted_fraud = 0)::double as tn
+  from ({RULE_SCORED}) r where is_fraud in (0, 1)),
+m as (
+  select *, coalesce(tn / nullif(tn + fn, 0), 0) as p0, coalesce(tn / nullif(tn + fp, 0), 0) as r0,
+         coalesce(tp / nullif(tp + fp, 0), 0) as p1, coalesce(tp / nullif(tp + fn, 0), 0) as r1,
+         tp + fp + fn + tn as total, tn + fp as s0, tp + fn as s1 from c),
+f as (select *, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0) as f0,
+             coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0) as f1 from m)
+select '0' as label, p0 as precision, r0 as recall, f0 as f1, s0::bigint as support from f
+union all select '1', p1, r1, f1, s1::bigint from f
+union all select 'accuracy', null, null, coalesce((tp + tn) / nullif(total, 0), 0), total::bigint
+  from f
+union all select 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total::bigint from f
+union all select 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(total, 0), 0),
+  coalesce((r0 * s0 + r1 * s1) / nullif(total, 0), 0),
+  coalesce((f0 * s0 + f1 * s1) / nullif(total, 0), 0), total::bigint from f
+"""

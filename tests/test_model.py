@@ -102,3 +102,15 @@ def test_scoring_matches_written_predictions(spark, sf001):
     reasons = jobs.report_flag_reasons(spark, sf001)
     flagged = jobs.train_random_forest(spark, sf001).where("predicted_fraud = 1").count()
     assert reasons.count() == 3 * flagged
+
+
+def test_relabelled_evaluation_counts(spark, sf001):
+    got = {r.metric: r.value for r in jobs.evaluate_with_updated_labels(spark, sf001).collect()}
+    test = jobs.train_random_forest(spark, sf001).toPandas()
+    corrected = duckdb_frame(sf001, sql.APPLY_FRAUD_LABEL_UPDATES)[["txn_id", "isfraud"]]
+    joined = test.merge(corrected, on="txn_id")
+    joined = joined[joined.isfraud.isin([0, 1])]
+    assert got["n_rows"] == len(joined)
+    assert got["n_label_changed"] == int((joined.isfraud != joined.actual_fraud).sum())
+    assert set(got) == {"n_rows", "n_label_changed", "precision_fraud", "recall_fraud",
+                        "f1_fraud", "roc_auc"}

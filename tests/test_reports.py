@@ -28,6 +28,7 @@ CASES = [
     ("late_arrival_report", sql.LATE_ARRIVAL_REPORT),
     ("repeated_deliveries", sql.REPEATED_DELIVERIES),
     ("confusion_matrix_fixed_score", sql.CONFUSION_MATRIX_FIXED_SCORE),
+    ("classification_report_fixed_score", sql.CLASSIFICATION_REPORT_FIXED_SCORE),
     ("roc_auc_fixed_score", sql.ROC_AUC_FIXED_SCORE),
     ("risk_bands_fixed_score", sql.RISK_BANDS_FIXED_SCORE),
     ("risk_distribution_fixed_score", sql.RISK_DISTRIBUTION_FIXED_SCORE),
