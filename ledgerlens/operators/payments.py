@@ -81,9 +81,24 @@ def rejected_payments(payments: DataFrame) -> DataFrame:
 def first_n_payments(payments: DataFrame, n: int = 100000) -> DataFrame:
     """The ``n`` payments with the smallest ``txn_id``.
 
-    Planned as a per-partition top-n followed by a merge of those small
-    lists, so no full sort and no single-task bottleneck.
+    A plain ordered limit would send up to ``n`` rows from every partition to
+    one task. Instead an approximate quantile of the ids proposes cutoffs,
+    an exact count of the payments at or below each (a filter on the id,
+    which Spark pushes below the deduplication into the scan) confirms the
+    first that reaches ``n``, and only the rows under it are sorted.
     """
     if n <= 0:
         return payments.limit(0)
-    return payments.orderBy(F.col("txn_id").asc()).limit(n)
+    ids = F.col("txn_id")
+    # One pass: the row count and id quantiles at 1, 1/2, 1/4, ... of the rows.
+    ladder = [2.0 ** -k for k in range(40, -1, -1)]
+    total, cutoffs = payments.agg(F.count(F.lit(1)),
+                                  F.percentile_approx(ids, ladder, 10000)).first()
+    if total <= n:
+        return payments
+    share = n / total
+    candidates = sorted({c for f, c in zip(ladder, cutoffs) if f >= share / 2})
+    for cut in candidates:
+        if payments.where(ids <= cut).count() >= n:
+            return payments.where(ids <= cut).orderBy(ids.asc()).limit(n)
+    return payments.orderBy(ids.asc()).limit(n)
