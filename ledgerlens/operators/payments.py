@@ -74,8 +74,7 @@ def rejected_payments(payments: DataFrame) -> DataFrame:
                .when(F.isnan(amount), F.lit("nan_amount"))
                .when(amount == 0, F.lit("zero_amount"))
                .when(amount < 0, F.lit("negative_amount")))
-    return (payments.where(~valid_amount(amount) | amount.isNull())
-                    .select("txn_id", "amount", reason.alias("reason")))
+    return payments.where(~valid_amount(amount)).select("txn_id", "amount", reason.alias("reason"))
 
 
 def first_n_payments(payments: DataFrame, n: int = 100000) -> DataFrame:

@@ -166,3 +166,47 @@ def repeated_deliveries(raw: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"))
     return g.where(F.col("n_deliveries") > 1)
+
+
+def sender_velocity(staged: DataFrame, window_hours: int = 24, min_txn: int = 10) -> DataFrame:
+    """Sender-hours whose trailing ``window_hours`` hold at least ``min_txn`` payments.
+
+    Payments are first counted per sender and hour (pre-aggregated per map
+    task), then a range window over each sender's hourly rows adds up the
+    trailing hours. A sender has at most one row per hour of the span, so
+    even the busiest sender's window stays small.
+    """
+    hourly = (staged.where(in_span(F.col("transaction_hour")))
+              .groupBy("sender_id", "transaction_hour")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"),
+                   F.count_if(F.col("is_fraud") == 1).alias("nf")))
+    trailing = (Window.partitionBy("sender_id").orderBy("transaction_hour")
+                .rangeBetween(-(window_hours - 1), 0))
+    rolled = hourly.select(
+        "sender_id", "transaction_hour",
+        F.sum("n").over(trailing).cast("bigint").alias("n_txn_window"),
+        F.sum("amt").over(trailing).cast(MONEY_SUM).alias("amount_window"),
+        F.sum("nf").over(trailing).cast("bigint").alias("n_fraud_window"))
+    return rolled.where(F.col("n_txn_window") >= min_txn)
+
+
+def account_drains(mart: DataFrame) -> DataFrame:
+    """Transfers and cash-outs that empty the sender's account, by type.
+
+    A drain moves the whole opening balance (amount equals the balance
+    before) and leaves zero; an unknown balance is not a drain. Per type: payments, drains, frauds among drains
+    and among the rest, and the drain fraud rate.
+    """
+    drain = F.coalesce((F.col("amount") == F.col("sender_balance_before"))
+                       & (F.col("sender_balance_after") == 0)
+                       & (F.col("sender_balance_before") > 0), F.lit(False))
+    fraud = F.col("is_fraud") == 1
+    g = (mart.where(F.col("transaction_type").isin("TRANSFER", "CASH_OUT"))
+         .groupBy("transaction_type")
+         .agg(F.count(F.lit(1)).cast("bigint").alias("n_txn"),
+              F.count_if(drain).cast("bigint").alias("n_drain"),
+              F.count_if(drain & fraud).cast("bigint").alias("n_drain_fraud"),
+              F.count_if(~drain & fraud).cast("bigint").alias("n_other_fraud")))
+    return g.withColumn("drain_fraud_rate",
+                        F.try_divide(F.col("n_drain_fraud").cast("double"),
+                                     F.col("n_drain").cast("double")))

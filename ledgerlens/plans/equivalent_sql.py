@@ -557,3 +557,30 @@ union all select 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(total, 0)
   coalesce((r0 * s0 + r1 * s1) / nullif(total, 0), 0),
   coalesce((f0 * s0 + f1 * s1) / nullif(total, 0), 0), total::bigint from f
 """
+
+SENDER_VELOCITY_ALERTS = f"""
+with h as (
+  select sender_id, transaction_hour, count(*) as n, sum(amount) as amt,
+         count(*) filter (where is_fraud = 1) as nf
+  from ({STAGED_PAYMENTS}) s where transaction_hour between 1 and 744 group by 1, 2),
+r as (
+  select a.sender_id, a.transaction_hour, sum(b.n)::bigint as n_txn_window,
+         sum(b.amt)::decimal(28,2) as amount_window, sum(b.nf)::bigint as n_fraud_window
+  from h a join h b on a.sender_id is not distinct from b.sender_id
+   and b.transaction_hour between a.transaction_hour - 23 and a.transaction_hour
+  group by 1, 2)
+select * from r where n_txn_window >= 10
+"""
+
+ACCOUNT_DRAIN_REPORT = f"""
+select transaction_type, count(*)::bigint as n_txn,
+  count(*) filter (where d)::bigint as n_drain,
+  count(*) filter (where d and is_fraud = 1)::bigint as n_drain_fraud,
+  count(*) filter (where not d and is_fraud = 1)::bigint as n_other_fraud,
+  (count(*) filter (where d and is_fraud = 1))::double
+    / nullif(count(*) filter (where d), 0) as drain_fraud_rate
+from (select *, coalesce(amount = sender_balance_before and sender_balance_after = 0
+                         and sender_balance_before > 0, false) as d
+      from ({MART}) m where transaction_type in ('TRANSFER', 'CASH_OUT')) x
+group by transaction_type
+"""

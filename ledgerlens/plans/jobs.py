@@ -577,3 +577,13 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = PaymentWarehouse(spark, data_dir)
     return dashboard.dashboard_measures(wh.mart, wh.profiles,
                                         _written_predictions(spark, data_dir))
+
+
+def sender_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sender-hours with at least 10 payments in the trailing 24 hours."""
+    return reports.sender_velocity(PaymentWarehouse(spark, data_dir).staged)
+
+
+def account_drain_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers and cash-outs that empty the sender's account, and their fraud rate."""
+    return reports.account_drains(PaymentWarehouse(spark, data_dir).mart)

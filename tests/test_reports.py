@@ -27,6 +27,8 @@ CASES = [
     ("flagged_vs_fraud_crosstab", sql.FLAGGED_VS_FRAUD_CROSSTAB),
     ("late_arrival_report", sql.LATE_ARRIVAL_REPORT),
     ("repeated_deliveries", sql.REPEATED_DELIVERIES),
+    ("sender_velocity_alerts", sql.SENDER_VELOCITY_ALERTS),
+    ("account_drain_report", sql.ACCOUNT_DRAIN_REPORT),
     ("confusion_matrix_fixed_score", sql.CONFUSION_MATRIX_FIXED_SCORE),
     ("classification_report_fixed_score", sql.CLASSIFICATION_REPORT_FIXED_SCORE),
     ("roc_auc_fixed_score", sql.ROC_AUC_FIXED_SCORE),
