@@ -584,3 +584,15 @@ from (select *, coalesce(amount = sender_balance_before and sender_balance_after
       from ({MART}) m where transaction_type in ('TRANSFER', 'CASH_OUT')) x
 group by transaction_type
 """
+
+STREAM_HOURLY_FRAUD_COUNTS = f"""
+with p as ({DEDUPED_PAYMENTS})
+select step,
+  count(*) filter (where epoch(received_at) <= 1772323200 + step * 3600 + 86400)::bigint
+    as n_txn,
+  count(*) filter (where epoch(received_at) <= 1772323200 + step * 3600 + 86400
+                   and isfraud = 1)::bigint as n_fraud,
+  count(*) filter (where epoch(received_at) > 1772323200 + step * 3600 + 86400)::bigint
+    as n_late
+from p where step between 1 and 744 group by step
+"""
