@@ -65,11 +65,13 @@ def profile_partials(features: DataFrame) -> DataFrame:
 
 
 def merge_partials(*partials: DataFrame) -> DataFrame:
-    """Combine partials of the same senders from several batches."""
+    """Combine partials of the same senders from several batches, keeping their types."""
     union = partials[0]
     for other in partials[1:]:
         union = union.unionByName(other)
-    aggs = [getattr(F, how)(col).alias(col) for col, how in PARTIAL_MERGE.items()]
+    types = {f.name: f.dataType for f in partials[0].schema.fields}
+    aggs = [getattr(F, how)(col).cast(types[col]).alias(col)
+            for col, how in PARTIAL_MERGE.items()]
     return union.groupBy("sender_id").agg(*aggs)
 
 

@@ -27,7 +27,15 @@ RUN_SCHEMA = StructType([StructField("run_id", LongType()),
 
 
 class IncrementalMart:
-    """Mart state in ``root``, fed from a raw deliveries DataFrame."""
+    """Mart state in ``root``, fed from a raw deliveries DataFrame.
+
+    Each run appends the new payments and their features, and writes a full
+    snapshot of the per-sender partial sums (previous snapshot merged with
+    the run's delta). Work per run is proportional to the new deliveries plus
+    the number of senders, never to the whole history. The mart is the
+    stored features joined to the finished profiles of the latest snapshot;
+    ``publish_mart`` materialises it as a stored table when wanted.
+    """
 
     def __init__(self, spark: SparkSession, raw: DataFrame, root: str):
         self.spark = spark
@@ -38,6 +46,10 @@ class IncrementalMart:
         self.features = BatchLog(spark, f"{self.root}/features")
         self.partials = BatchLog(spark, f"{self.root}/partials")
         self.published = TableStore(spark, f"{self.root}/published")
+        empty = features.add_transaction_features(
+            payments.stage_payments(spark.createDataFrame([], raw.schema)))
+        self._feature_schema = empty.schema
+        self._partial_schema = customers.profile_partials(empty).schema
 
     def _last_run(self) -> tuple[int, datetime | None]:
         rows = self.runs.read(RUN_SCHEMA).collect()
@@ -46,6 +58,12 @@ class IncrementalMart:
         last = max(rows, key=lambda r: r.run_id)
         return last.run_id, last.high_water
 
+    def _partials_after(self, run_id: int) -> DataFrame:
+        path = self.partials.committed().get(run_id) if run_id >= 0 else None
+        if path is None:
+            return self.spark.createDataFrame([], self._partial_schema)
+        return self.spark.read.schema(self._partial_schema).parquet(path)
+
     def refresh(self, until: datetime | None = None) -> DataFrame:
         """Process deliveries received after the stored mark (and up to ``until``)."""
         last_id, high_water = self._last_run()
@@ -57,51 +75,33 @@ class IncrementalMart:
             new = new.where(F.col("received_at") <= F.lit(until))
         mark = new.agg(F.max("received_at")).first()[0]
         if mark is None:
-            return self.current_mart()
+            return self.mart()
         firsts = payments.drop_seen(payments.dedupe_payments(new),
-                           self.payments.read(self.raw.schema, below=run_id))
+                                    self.payments.read(self.raw.schema, below=run_id))
         self.payments.write(firsts.sortWithinPartitions("txn_id"), run_id)
         batch = self.spark.read.schema(self.raw.schema).parquet(self.payments.committed()[run_id])
-        feats = features.add_transaction_features(payments.stage_payments(batch))
-        self.features.write(feats, run_id)
-        self.partials.write(customers.profile_partials(feats), run_id)
+        self.features.write(features.add_transaction_features(payments.stage_payments(batch)),
+                            run_id)
+        delta = customers.profile_partials(self.spark.read.schema(self._feature_schema)
+                                           .parquet(self.features.committed()[run_id]))
+        self.partials.write(customers.merge_partials(self._partials_after(last_id), delta), run_id)
+        # The run record is the commit point of everything written above.
         self.runs.write(self.spark.createDataFrame([(run_id, mark)], RUN_SCHEMA), run_id)
-        return self.publish_mart()
+        return self.mart()
 
-    def _committed_below(self) -> int:
+    def profiles(self) -> DataFrame:
         last_id, _ = self._last_run()
-        return last_id + 1
+        return customers.finalize_profiles(self._partials_after(last_id))
 
-    def profiles(self) -> DataFrame:
-        below = self._committed_below()
-        schema = self._partials_schema()
-        return customers.finalize_profiles(
-            customers.merge_partials(self.partials.read(schema, below=below)))
-
-    def _partials_schema(self) -> StructType:
-        committed = self.partials.committed()
-        if committed:
-            return self.spark.read.parquet(next(iter(committed.values()))).schema
-        empty_features = features.add_transaction_features(
-            payments.stage_payments(self.spark.createDataFrame([], self.raw.schema)))
-        return customers.profile_partials(empty_features).schema
+    def mart(self) -> DataFrame:
+        """Stored features of every committed run joined to the current profiles."""
+        last_id, _ = self._last_run()
+        feats = self.features.read(self._feature_schema, below=last_id + 1)
+        return mart.build_mart(feats, self.profiles())
 
     def publish_mart(self) -> DataFrame:
-        below = self._committed_below()
-        committed = self.features.committed()
-        if not committed:
-            return self.current_mart()
-        feat_schema = self.spark.read.parquet(next(iter(committed.values()))).schema
-        feats = self.features.read(feat_schema, below=below)
-        return self.published.publish(mart.build_mart(feats, self.profiles()), "mart")
-
-    def current_mart(self) -> DataFrame:
-        stored = self.published.read_or_none("mart")
-        if stored is not None:
-            return stored
-        empty = features.add_transaction_features(
-            payments.stage_payments(self.spark.createDataFrame([], self.raw.schema)))
-        return mart.build_mart(empty, customers.customer_aggregates(empty))
+        """Materialise the current mart as a stored table (replacing the previous one)."""
+        return self.published.publish(self.mart(), "mart")
 
 
 def merge_profiles_after_cut(raw: DataFrame, cut: datetime, store: TableStore) -> DataFrame:

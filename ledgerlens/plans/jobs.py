@@ -558,7 +558,8 @@ def refresh_mart_incremental(spark: SparkSession, data_dir: str,
     state = IncrementalMart(spark, wh.raw, f"{wh.store.root}/incremental_mart")
     for cut in cuts:
         state.refresh(until=cut)
-    return state.refresh()
+    state.refresh()
+    return state.publish_mart()
 
 
 def merge_customer_aggregates(spark: SparkSession, data_dir: str,
