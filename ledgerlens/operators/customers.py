@@ -38,14 +38,6 @@ PARTIAL_MERGE = {
     **{col: "sum" for _, col in TYPE_COUNT_COLUMNS},
 }
 
-PROFILE_COLUMNS = (
-    "sender_id", "total_transactions", "total_spend", "avg_transaction_amount",
-    "max_transaction_amount", "min_transaction_amount", "total_fraud_transactions",
-    "fraud_rate_percent", "avg_balance", "times_balance_hit_zero", "transfer_count",
-    "cashout_count", "payment_count", "cashin_count", "customer_segment",
-)
-
-
 def profile_partials(features: DataFrame) -> DataFrame:
     """Mergeable per-sender sums and counts over transaction features."""
     ttype = F.col("transaction_type")

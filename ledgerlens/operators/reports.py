@@ -194,8 +194,9 @@ def account_drains(mart: DataFrame) -> DataFrame:
     """Transfers and cash-outs that empty the sender's account, by type.
 
     A drain moves the whole opening balance (amount equals the balance
-    before) and leaves zero; an unknown balance is not a drain. Per type: payments, drains, frauds among drains
-    and among the rest, and the drain fraud rate.
+    before) and leaves zero; an unknown balance is not a drain. Per type:
+    payments, drains, frauds among drains and among the rest, and the drain
+    fraud rate.
     """
     drain = F.coalesce((F.col("amount") == F.col("sender_balance_before"))
                        & (F.col("sender_balance_after") == 0)

@@ -445,7 +445,8 @@ def _csv_typed(name: str) -> str:
     v = f"v_{name}"
     keep = f"case when not {_csv_missing(v)} then {v} end"
     if name in ("step", "isfraud", "isflaggedfraud"):
-        return f"coalesce(try_cast({keep} as bigint), try_cast(try_cast({keep} as double) as bigint))"
+        return (f"coalesce(try_cast({keep} as bigint), "
+                f"try_cast(try_cast({keep} as double) as bigint))")
     if name in ("type", "nameorig", "namedest"):
         return keep
     return f"try_cast({keep} as double)"
@@ -501,7 +502,8 @@ CSV_INGEST_PROFILE = " union all ".join(
 
 CSV_TO_MART_END_TO_END = (
     MART.replace(f"from ({DEDUPED_PAYMENTS}) p", f"from ({INGEST_PAYMENT_CSV}) p")
-    .replace("select txn_id, step as transaction_hour", "select file_name, line_no, step as transaction_hour")
+    .replace("select txn_id, step as transaction_hour",
+             "select file_name, line_no, step as transaction_hour")
     .replace("select f.txn_id,", "select f.file_name, f.line_no,"))
 
 CATEGORY_CODES = f"""

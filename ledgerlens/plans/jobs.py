@@ -421,7 +421,9 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models on the same test rows: precision, recall, F1, accuracy, ROC-AUC."""
-    return FraudModelRun(spark, data_dir).compare()
+    run = FraudModelRun(spark, data_dir)
+    run.ensure_models()
+    return run.compare()
 
 
 def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,6 +459,7 @@ def train_score_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     contributions, saves the forest, then scores every mart row.
     """
     run = FraudModelRun(spark, data_dir)
+    run.ensure_models()
     wh = run.warehouse
     wh.store.publish(run.compare(), "model_comparison")
     reports_by_model = [

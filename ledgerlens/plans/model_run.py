@@ -10,6 +10,7 @@ refit would.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
@@ -118,6 +119,19 @@ class FraudModelRun:
                                       self._training_rows(parts))
         return path
 
+    def ensure_models(self) -> None:
+        """Fit both models if needed, as two concurrent Spark jobs.
+
+        The baseline's optimizer is bound by per-iteration latency rather
+        than by cores, so it overlaps well with the forest's heavy passes.
+        The shared inputs are stored first, so the two fits only read them.
+        """
+        self.weights()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            fits = [pool.submit(self.forest_path), pool.submit(self.logistic_path)]
+            for fit in fits:
+                fit.result()
+
     def forest(self) -> PipelineModel:
         return PipelineModel.load(self.forest_path())
 

@@ -41,7 +41,9 @@ class PaymentWarehouse:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self._raw if self._raw is not None else tables.raw_payments(self.spark, self.data_dir)
+        if self._raw is not None:
+            return self._raw
+        return tables.raw_payments(self.spark, self.data_dir)
 
     @cached_property
     def payments(self) -> DataFrame:
