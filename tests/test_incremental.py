@@ -29,3 +29,28 @@ def test_refresh_at_other_boundaries_and_rerun(spark, odd_dir, tmp_path_factory)
 def test_merge_equals_full_profiles(spark, sf001, odd_dir):
     for d in (sf001, odd_dir):
         assert_same_rows(jobs.merge_customer_aggregates(spark, d), duckdb_frame(d, sql.PROFILES))
+
+
+def test_stop_before_commit_then_resume(spark, odd_dir, tmp_path_factory):
+    raw = PaymentWarehouse(spark, odd_dir).raw
+    root = str(tmp_path_factory.mktemp("crash"))
+    state = IncrementalMart(spark, raw, root)
+    state.refresh(until=datetime(2026, 3, 10, tzinfo=timezone.utc))
+
+    crashing = IncrementalMart(spark, raw, root)
+    original = crashing.runs.write
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the run record")  # simulated failure
+
+    crashing.runs.write = stop
+    try:
+        crashing.refresh(until=datetime(2026, 3, 20, tzinfo=timezone.utc))
+    except RuntimeError:
+        pass
+    crashing.runs.write = original
+
+    resumed = IncrementalMart(spark, raw, root)
+    resumed.refresh(until=datetime(2026, 3, 20, tzinfo=timezone.utc))
+    final = resumed.refresh()
+    assert_same_rows(final, duckdb_frame(odd_dir, sql.MART))
