@@ -14,8 +14,8 @@ to feature i. The integrand is a polynomial of degree below 13, so a 7-point
 Gauss-Legendre rule is exact. The forest's value is the mean over trees.
 
 The contribution of a leaf depends on a row only through the bit pattern
-(o_j), so each leaf is evaluated once per distinct pattern and scattered
-back to rows. The trees (bounded by the fitted model's size) are broadcast;
+(o_j), so each leaf is evaluated once per distinct pattern and looked up by
+each row's pattern. The trees (bounded by the fitted model's size) are broadcast;
 rows stay in their partitions and are processed in Arrow batches.
 """
 
@@ -78,30 +78,53 @@ def expected_value(leaves: list[tuple]) -> float:
     return float(sum(cover * value for value, cover, *_ in leaves))
 
 
-def tree_contributions(leaves: list[tuple], x: np.ndarray) -> np.ndarray:
-    """SHAP values (rows x features) of one tree for the rows in ``x``."""
-    n, n_features = x.shape
-    phi = np.zeros((n, n_features))
+def _add_tree(leaves: list[tuple], xt: np.ndarray, phit: np.ndarray) -> None:
+    """Add one tree's contributions into ``phit`` (features x rows) for rows ``xt``.
+
+    Arrays are feature-major so every path test and every update reads or
+    writes one contiguous row.
+    """
+    n = xt.shape[1]
     for value, _cover, feats, lower, upper, zero_frac in leaves:
         d = len(feats)
         if d == 0 or value == 0.0:
             continue
-        xs = x[:, feats]
-        ones = (xs > lower) & (xs <= upper)
-        codes = ones.astype(np.int64) @ (1 << np.arange(d, dtype=np.int64))
+        codes = np.zeros(n, dtype=np.int64)
+        for k in range(d):
+            row = xt[feats[k]]
+            codes |= ((row > lower[k]) & (row <= upper[k])).astype(np.int64) << k
         # Distinct patterns by counting (d <= 13, so at most 8192 slots): linear, no sort.
         patterns = np.flatnonzero(np.bincount(codes, minlength=1 << d))
-        slot = np.empty(1 << d, dtype=np.int64)
-        slot[patterns] = np.arange(len(patterns))
-        inverse = slot[codes]
         o = ((patterns[:, None] >> np.arange(d)) & 1).astype(np.float64)   # U x d
         z = zero_frac[None, :]
         a = z[:, :, None] + GL_T[None, None, :] * (o - z)[:, :, None]          # U x d x Q
-        total = np.prod(a, axis=1)                                             # U x Q
-        integral = (total[:, None, :] / a) @ GL_W                              # U x d
+        integral = (np.prod(a, axis=1)[:, None, :] / a) @ GL_W                # U x d
         contrib = value * (o - z) * integral
-        phi[:, feats] += contrib[inverse.ravel()]
-    return phi
+        if len(patterns) == 1:
+            for k in range(d):
+                phit[feats[k]] += contrib[0, k]
+        else:
+            table = np.zeros((1 << d, d))
+            table[patterns] = contrib
+            for k in range(d):
+                phit[feats[k]] += table[:, k][codes]
+
+
+def tree_contributions(leaves: list[tuple], x: np.ndarray) -> np.ndarray:
+    """SHAP values (rows x features) of one tree for the rows in ``x``."""
+    xt = np.ascontiguousarray(x.T, dtype=np.float64)
+    phit = np.zeros_like(xt)
+    _add_tree(leaves, xt, phit)
+    return phit.T
+
+
+def forest_contributions(forest: list[list[tuple]], x: np.ndarray) -> np.ndarray:
+    """SHAP values (rows x features) of the forest: the mean over its trees."""
+    xt = np.ascontiguousarray(x.T, dtype=np.float64)
+    phit = np.zeros_like(xt)
+    for leaves in forest:
+        _add_tree(leaves, xt, phit)
+    return (phit / max(len(forest), 1)).T
 
 
 def forest_trees(spark: SparkSession, forest_path: str) -> list[list[tuple]]:
@@ -154,11 +177,7 @@ def shap_wide(spark: SparkSession, trees: list[list[tuple]], rows: DataFrame) ->
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = pdf[features].to_numpy(dtype=np.float64)
-            phi = np.zeros_like(x)
-            for leaves in forest:
-                phi += tree_contributions(leaves, x)
-            phi /= len(forest)
+            phi = forest_contributions(forest, pdf[features].to_numpy(dtype=np.float64))
             yield pd.DataFrame({"txn_id": pdf["txn_id"].astype("int64"),
                                 "shap": list(phi), "base_value": base})
 
