@@ -284,9 +284,12 @@ def apply_fraud_label_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     with the same decisions writes the same table.
     """
     wh = PaymentWarehouse(spark, data_dir)
-    corrected = _corrected_labels(spark, data_dir).select(
-        "txn_id", "isfraud", "label_origin", "update_id", "decided_at", "n_decisions")
-    return wh.store.publish(corrected, "payment_labels")
+    corrected = wh.store.publish(_corrected_labels(spark, data_dir).select(
+        "txn_id", "isfraud", "label_origin", "update_id", "decided_at", "n_decisions"),
+        "payment_labels")
+    # The payments table keyed by txn_id, with each corrected label in place.
+    wh.store.publish(labels.relabel_payments(wh.payments, corrected), "payments_corrected")
+    return corrected
 
 
 def label_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -485,17 +488,27 @@ def risk_distribution_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the current mart with the saved forest and upsert the scores by txn_id."""
+    """Score the current mart with the saved forest and upsert the predictions by txn_id.
+
+    Rows of the predictions table whose txn_id is scored again are replaced;
+    new txn_ids are added; the rest stay as they were.
+    """
     run = FraudModelRun(spark, data_dir)
-    fresh = run.score_with_saved_codes(run.warehouse.mart)
-    wh = run.warehouse
-    previous = wh.store.read_or_none("payment_scores")
-    if previous is None:
-        merged = fresh
-    else:
-        merged = previous.join(fresh.select("txn_id"), "txn_id", "left_anti").unionByName(fresh)
-    wh.store.publish(merged, "payment_scores")
-    return fresh
+    mart = run.warehouse.mart
+    fresh = run.score_with_saved_codes(mart)
+    full = mart.select("txn_id", "sender_id", "amount", "transaction_type",
+                       F.col("is_fraud").alias("actual_fraud")).join(fresh, "txn_id")
+    columns = ["txn_id", "sender_id", "amount", "transaction_type", "actual_fraud",
+               "predicted_fraud", "fraud_probability", "risk_category"]
+    store = run.warehouse.store
+    previous = store.read_or_none("fraud_predictions")
+    merged = full.select(*columns)
+    if previous is not None:
+        kept = previous.join(fresh.select("txn_id"), "txn_id", "left_anti")
+        merged = kept.select(*columns).unionByName(merged)
+    written = store.publish(merged, "fraud_predictions")
+    return written.join(fresh.select("txn_id"), "txn_id", "left_semi").select(
+        "txn_id", "fraud_probability", "predicted_fraud", "risk_category")
 
 
 def evaluate_with_updated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
