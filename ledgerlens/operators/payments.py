@@ -56,15 +56,23 @@ def stage_payments(payments: DataFrame, key_columns: tuple[str, ...] = ("txn_id"
     """The staging table: valid payments renamed, money rounded to cents.
 
     The amount test runs on the raw double before rounding, so 0.004 stays
-    and becomes 0.00. Key columns lead the output unchanged.
+    and becomes 0.00. Key columns lead the output unchanged. The five money
+    columns are rounded through one array transform, so the rounding code is
+    generated once rather than once per column.
     """
+    money = [c for c in config.STAGING_NAMES if c in config.RAW_MONEY_COLUMNS]
+    cents = F.transform(F.array(*[F.col(c) for c in money]), to_cents)
+    valid = payments.where(valid_amount(F.col("amount")))
+    rounded = valid.select(*key_columns, *[c for c in config.STAGING_NAMES
+                                          if c not in config.RAW_MONEY_COLUMNS],
+                           cents.alias("_cents"))
     cols = [F.col(k) for k in key_columns]
     for raw_name, stg_name in config.STAGING_NAMES.items():
-        c = F.col(raw_name)
         if raw_name in config.RAW_MONEY_COLUMNS:
-            c = to_cents(c)
-        cols.append(c.alias(stg_name))
-    return payments.where(valid_amount(F.col("amount"))).select(*cols)
+            cols.append(F.col("_cents")[money.index(raw_name)].alias(stg_name))
+        else:
+            cols.append(F.col(raw_name).alias(stg_name))
+    return rounded.select(*cols)
 
 
 def rejected_payments(payments: DataFrame) -> DataFrame:

@@ -23,9 +23,9 @@ from ledgerlens.operators import payments as payment_ops
 from ledgerlens.ml import encoding, explain, split
 from ledgerlens.plans.incremental import IncrementalMart, merge_profiles_after_cut
 from ledgerlens.plans.model_run import FraudModelRun
+from ledgerlens.plans.warehouse import STAGING_COLUMNS, PaymentWarehouse
 from ledgerlens.sources import csv_lines, tables
 from ledgerlens.sources.store import TableStore
-from ledgerlens.plans.warehouse import STAGING_COLUMNS, PaymentWarehouse
 
 
 def dedupe_raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -596,6 +596,9 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _written_predictions(spark, data_dir))
 
 
+# ---------------------------------------------------------------- fraud patterns
+
+
 def sender_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sender-hours with at least 10 payments in the trailing 24 hours."""
     return reports.sender_velocity(PaymentWarehouse(spark, data_dir).staged)

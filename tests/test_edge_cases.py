@@ -123,7 +123,9 @@ def _python_cents(x: float):
     st.floats(min_value=-1e13, max_value=1e13, allow_nan=False),
     st.integers(min_value=-10**9, max_value=10**9).map(lambda c: c / 1000 + 0.0005),
     st.integers(min_value=0, max_value=10**7).map(lambda c: c / 100 * 1.0000000000000002),
-    st.sampled_from([1.005, 1234.5649999999998, 0.004, 0.005, -2.675, 1e-320, 9999999999.995]),
+    st.sampled_from([1.005, 1234.5649999999998, 0.004, 0.005, -2.675, 1e-320, 9999999999.995,
+                     1099511627776.795, 123456789012345.6, 9999999999999.995, 0.0049999,
+                     999999999999999.5, 1234567890123.125]),
 ), min_size=1, max_size=40))
 def test_to_cents_matches_fifteen_digit_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
