@@ -50,7 +50,10 @@ def _cents_large(x: Column) -> Column:
     q = F.shiftright(n, _FRACTION_BITS)
     r2 = (n - F.shiftleft(q, _FRACTION_BITS)) * 2
     half = 2 ** _FRACTION_BITS
-    digits = q + F.when((r2 > half) | ((r2 == half) & (q % 2 == 1)), 1).otherwise(0)
+    # Ties go to the even last kept digit: the last fraction digit, or the
+    # units of the whole part when no decimals are kept.
+    last_kept = F.when(places == 0, i).otherwise(q)
+    digits = q + F.when((r2 > half) | ((r2 == half) & (last_kept % 2 == 1)), 1).otherwise(0)
     step = F.pow(F.lit(10.0), F.greatest(places - 2, F.lit(0))).cast("long")
     rem10 = i % 10
     q10 = ((i - rem10).cast("double") / 10.0).cast("long")
