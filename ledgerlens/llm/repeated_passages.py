@@ -94,17 +94,17 @@ def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for text, places in zip(texts_of(batch.column(1)), batch.column(2).to_pylist()):
-                hashes = _word_hashes((text or "").encode("utf-8").split()).view(np.int64)
+                hashes = _word_hashes((text or "").encode("utf-8").split()).astype(np.uint32).view(np.int32)
                 rows.append([{"at": at, "before": hashes[max(0, at - MARGIN):at][::-1],
                               "after": hashes[at:at + MARGIN]} for at in places])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(rows, pa.list_(pa.struct(
-                    [("at", pa.int32()), ("before", pa.list_(pa.int64())),
-                     ("after", pa.list_(pa.int64()))])))], names=["id", "found"])
+                    [("at", pa.int32()), ("before", pa.list_(pa.int32())),
+                     ("after", pa.list_(pa.int32()))])))], names=["id", "found"])
 
     wanted = stored(places.groupBy("id").agg(F.collect_set("at").alias("places")), "places")
     return (docs.join(join_side(wanted), "id").select("id", "text", "places").mapInArrow(
-        look, "id bigint, found array<struct<at:int,before:array<bigint>,after:array<bigint>>>")
+        look, "id bigint, found array<struct<at:int,before:array<int>,after:array<int>>>")
         .select("id", F.inline("found")))
 
 
@@ -130,7 +130,7 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "
     """Stretches of words that a document shares with one of a smaller id.
 
     Returns the id, ``repeats`` (word positions ``start`` and ``end``, end
-    excluded, in order) and ``repeats_of`` (ids that hold them) of each document
+    excluded, in order) and ``repeats_of`` (ids that hold their ends) of each document
     that has any. Words are separated by ASCII white space. Rows with a null id
     are left out; rows that repeat an id count as one document.
     """
@@ -144,40 +144,41 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "
         "id", "start", "end", F.col("first.id").alias("of"), F.col("first.start").alias("of_start"),
         F.col("first.end").alias("of_end")), "chunk-matches")
 
-    # Matches that follow each other in both documents form a run.
+    # Matches that follow each other form a run, whichever documents they come from.
     in_order = Window.partitionBy("id").orderBy("start")
-    follows = ((F.lag("end").over(in_order) == F.col("start"))
-               & (F.lag("of").over(in_order) == F.col("of"))
-               & (F.lag("of_end").over(in_order) == F.col("of_start")))
+    follows = F.lag("end").over(in_order) == F.col("start")
     runs = (hits.withColumn("new", F.when(follows, 0).otherwise(1))
             .withColumn("run", F.sum("new").over(in_order)).groupBy("id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.first("of").alias("of"), F.min("of_start").alias("of_start"),
-                 F.max("of_end").alias("of_end")))
+                 F.min_by(F.struct("of", "of_start"), "start").alias("head"),
+                 F.max_by(F.struct("of", "of_end"), "end").alias("tail"))
+            .select("id", "start", "end", F.col("head.of").alias("head"), "head.of_start",
+                    F.col("tail.of").alias("tail"), "tail.of_end"))
     # Only groups of runs that can reach the length are worth a look at the words.
     part = Window.partitionBy("id", "part")
     reach = F.max("end").over(part) - F.min("start").over(part) + 2 * MARGIN
     runs = stored(_joined_up(runs, 2 * MARGIN).withColumn("reach", reach)
-                  .where(F.col("reach") >= min_words).drop("reach", "part", "run"), "runs")
+                  .where(F.col("reach") >= min_words).drop("reach", "part"), "runs")
 
     ends = F.explode(F.array(
         F.struct("id", F.col("start").alias("at")), F.struct("id", F.col("end").alias("at")),
-        F.struct(F.col("of").alias("id"), F.col("of_start").alias("at")),
-        F.struct(F.col("of").alias("id"), F.col("of_end").alias("at")))).alias("p")
+        F.struct(F.col("head").alias("id"), F.col("of_start").alias("at")),
+        F.struct(F.col("tail").alias("id"), F.col("of_end").alias("at")))).alias("p")
     around = stored(_surroundings(docs, runs.select(ends).select("p.*")), "surroundings")
 
     def beside(runs: DataFrame, id_: str, at: str, side: str, name: str) -> DataFrame:
         return runs.join(around.select(F.col("id").alias(id_), F.col("at").alias(at),
                                        F.col(side).alias(name)), [id_, at])
 
-    for own, other, side in (("start", "of_start", "before"), ("end", "of_end", "after")):
-        runs = beside(beside(runs, "id", own, side, f"own_{side}"), "of", other, side, f"of_{side}")
+    for own, of, other, side in (("start", "head", "of_start", "before"),
+                                 ("end", "tail", "of_end", "after")):
+        runs = beside(beside(runs, "id", own, side, f"own_{side}"), of, other, side, f"of_{side}")
     stretched = runs.select(
-        "id", "of", (F.col("start") - _common_length("own_before", "of_before")).alias("start"),
+        "id", F.array("head", "tail").alias("of"), (F.col("start") - _common_length("own_before", "of_before")).alias("start"),
         (F.col("end") + _common_length("own_after", "of_after")).alias("end"))
     whole = (_joined_up(stretched).groupBy("id", "part")
              .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                  F.collect_set("of").alias("of"))
+                  F.flatten(F.collect_set("of")).alias("of"))
              .where(F.col("end") - F.col("start") >= min_words))
     return whole.groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats"),
