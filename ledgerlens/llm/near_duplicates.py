@@ -8,12 +8,13 @@ at least 0.8. The join works in the metric space of the Jaccard distance:
   documents share one of the rarest fifth of their shingles, so a document
   enters the regions of those only. (Whole documents are poor first pivots:
   nearly all pairs are at distance 1, which tells nothing apart.)
-* Within a region the triangle inequality limits partners to a window of set
-  sizes, since the distance to the set of all shingles depends on size alone.
-* A small region compares its members directly. A crowded one, such as a large
-  group of near copies, takes some members as pivots, compares all members with
-  them and joins what is left again, until its documents are all connected or
-  all compared.
+* The distance to the set of all shingles depends on size alone, so by the
+  triangle inequality partners lie in a window of sizes. Regions are cut into
+  size classes, and each document also enters the next class.
+* In each region one document is the next pivot and all members are compared
+  with it, which connects most groups of copies. Small regions then compare
+  members that are not connected yet. Crowded ones take more pivots and join
+  what is left again, until all members are connected or compared.
 
 A bit sketch with one-sided error sorts out most pairs; the others are decided
 on their whole sets.
@@ -37,19 +38,22 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
-# Shingles counted together in a task, and how often one must occur in the
-# corpus to be called frequent. At most FREQUENT_SHINGLES go to the executors.
-# Which shingles count as frequent changes the work, not the result.
-COUNTED_TOGETHER = 4_000_000
-FREQUENT = 16
+# Shingles that occur in many documents go last when the rarest are chosen. They
+# are found by counting one hash in SAMPLED exactly; those around a frequent one
+# are taken as frequent too, as they mostly stem from the same passage. Which
+# shingles count as frequent changes the work, not the result, so at most
+# FREQUENT_SHINGLES go to the executors.
+SAMPLED = 16
+FREQUENT = 8
+AROUND = 24
 FREQUENT_SHINGLES = 2_000_000
 
-SMALL_REGION = 48
+SMALL_REGION = 64
 PIVOTS = 16
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct five-word shingles of a text.
+def shingle_sequence(text: str | None) -> np.ndarray:
+    """64-bit hashes of the five-word shingles of a text, in order.
 
     Words are separated by ASCII white space and A-Z are lower-cased. Fewer
     than five words form one shingle; a text without words has none.
@@ -64,7 +68,12 @@ def shingles(text: str | None) -> np.ndarray:
     for k in range(width):
         rolled = (rolled ^ (rolled >> np.uint64(29))) * MIX + hashes[k:k + count]
     rolled = (rolled ^ (rolled >> np.uint64(32))) * MIX
-    return np.unique(rolled ^ (rolled >> np.uint64(29)))
+    return rolled ^ (rolled >> np.uint64(29))
+
+
+def shingles(text: str | None) -> np.ndarray:
+    """The distinct shingles of a text, sorted."""
+    return np.unique(shingle_sequence(text))
 
 
 def sketch(own: np.ndarray) -> bytes:
@@ -96,61 +105,57 @@ def linked(a: bytes, b: bytes) -> bool:
     return 100 * common >= PERCENT * (len(x) + len(y) - common)
 
 
+def _sampled(own: np.ndarray) -> np.ndarray:
+    return own[own >> np.uint64(40) & np.uint64(SAMPLED - 1) == 0]
+
+
 def _sets(docs: DataFrame) -> DataFrame:
-    """Size, digest and sketch of every document's set, with frequent shingles aside."""
+    """Size, digest, sketch and sampled shingles of every document's set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        waiting = 0
-
-        def repeated() -> tuple[np.ndarray, np.ndarray]:
-            values, counts = np.unique(np.concatenate(held), return_counts=True)
-            return values[counts > 1].view(np.int64), counts[counts > 1]
-
-        def batch_of(rows, ids, values=(), counts=()):
-            n, digest, sketches = zip(*rows) if rows else ((), (), ())
-            lists = [pa.array([v] if len(v) else [None] * len(rows), pa.list_(pa.int64()))
-                     for v in (values, counts)]
-            return pa.RecordBatch.from_arrays(
-                [ids, pa.array(n, pa.int64()), pa.array(digest, pa.binary()),
-                 pa.array(sketches, pa.binary()), *lists],
-                names=["id", "n_shingles", "digest", "sketch", "common", "times"])
-
         for batch in batches:
-            rows = []
-            for text in texts_of(batch.column(1)):
-                own = shingles(text)
-                rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), sketch(own))
-                            if len(own) else (0, None, None))
-                held.append(own)
-                waiting += len(own)
-                if waiting >= COUNTED_TOGETHER:
-                    yield batch_of([(-1, None, None)], pa.nulls(1, batch.column(0).type),
-                                   *repeated())
-                    held, waiting = [], 0
-            yield batch_of(rows, batch.column(0))
-        if waiting:
-            yield batch_of([(-1, None, None)], pa.nulls(1, pa.int64()), *repeated())
+            sets = list(map(shingles, texts_of(batch.column(1))))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(len, sets), pa.int64()),
+                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
+                          pa.binary()),
+                 pa.array([sketch(s) if len(s) else None for s in sets], pa.binary()),
+                 pa.array([_sampled(s).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                names=["id", "n_shingles", "digest", "sketch", "sampled"])
 
     return docs.mapInArrow(describe, "id bigint, n_shingles bigint, digest binary, "
-                                     "sketch binary, common array<bigint>, times array<bigint>")
+                                     "sketch binary, sampled array<bigint>")
 
 
-def _frequent(sets: DataFrame) -> np.ndarray:
-    """The most frequent shingles, sorted; their number has a fixed bound."""
+def _frequent(docs: DataFrame, sets: DataFrame) -> np.ndarray:
+    """Frequent shingles and those around them, sorted; their number has a fixed bound."""
     counted = stored(
-        sets.where("common IS NOT NULL")
-        .select(F.explode(F.arrays_zip("common", "times")).alias("c"))
-        .groupBy(F.col("c.common").alias("shingle")).agg(F.sum("c.times").alias("n"))
+        sets.select("id", F.explode("sampled").alias("shingle"))
+        .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
         .where(F.col("n") >= FREQUENT), "shingle-counts")
     powers = counted.groupBy(F.floor(F.log2("n")).alias("power")).count().collect()
     least, total = 63, 0
     for row in sorted(powers, key=lambda r: -r["power"]):
-        total += row["count"]
+        total += row["count"] * SAMPLED
         if total > FREQUENT_SHINGLES:
             break
         least = row["power"]
-    chosen = counted.where(F.col("n") >= F.lit(2.0 ** least)).select("shingle").toPandas()
-    return np.sort(chosen["shingle"].to_numpy(np.int64).view(np.uint64))
+    chosen = stored(counted.where(F.col("n") >= F.lit(2.0 ** least)).groupBy("id")
+                    .agg(F.collect_list("shingle").alias("found")), "frequent")
+
+    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = [np.empty(0, np.uint64)]
+            for text, found in zip(texts_of(batch.column(0)), batch.column(1).to_pylist()):
+                sequence = shingle_sequence(text)
+                at = np.flatnonzero(np.isin(sequence, np.array(found, np.int64).view(np.uint64)))
+                places = (at[:, None] + np.arange(-AROUND, AROUND + 1)).ravel()
+                near.append(sequence[np.unique(places[(places >= 0) & (places < len(sequence))])])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.unique(np.concatenate(near)).view(np.int64))], names=["shingle"])
+
+    around = (docs.join(join_side(chosen), "id").select("text", "found")
+              .mapInArrow(look_around, "shingle bigint").distinct().toPandas())
+    return np.sort(around["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
 def _region_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -236,8 +241,7 @@ def join_near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     Ids are whole numbers; other columns are not read.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    described = stored(_sets(docs), "shingle-sets")
-    sets = described.where("n_shingles >= 0").drop("common", "times")
+    sets = stored(_sets(docs), "shingle-sets")
 
     # Equal sets stand behind their smallest id from here on.
     same = (sets.where("digest IS NOT NULL AND id IS NOT NULL")
@@ -245,40 +249,52 @@ def join_near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     first = stored(sets.select("id", "n_shingles", "digest").join(same, "digest", "left")
                    .select("id", "n_shingles", "first"), "first-ids")
     known = docs.where("id IS NOT NULL")
-    entries = _region_entries(known, _frequent(described))
+    entries = _region_entries(known, _frequent(known, sets.where("id IS NOT NULL")))
     shared = (entries.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"))
               .where("low != high").select("shingle"))
     aliases = first.where("first IS NOT NULL AND first != id").select("id", "first").distinct()
+    chosen = sets.where("id IS NOT NULL").dropDuplicates(["id"]).drop("sampled")
+    size_class = F.floor(F.log("n_shingles") / np.log(100 / PERCENT) - 1e-9)
+    classes = chosen.select("id", F.explode(F.array(size_class, size_class + 1)).alias("class"))
     members = stored(entries.join(shared, "shingle").join(aliases, "id", "left")
-                     .select("shingle", F.coalesce("first", "id").alias("id")).distinct(),
-                     "regions")
-    chosen = sets.where("id IS NOT NULL").dropDuplicates(["id"])
-
-    crowd = members.groupBy("shingle").agg(F.count("*").alias("crowd"))
-    sized = members.join(crowd.where("crowd > 1"), "shingle")
-    small = sized.where(F.col("crowd") <= SMALL_REGION)
-    pairs = (small.select("shingle", F.col("id").alias("a"))
-             .join(small.select("shingle", F.col("id").alias("b")), "shingle").where("a < b"))
-    links = _exact_links(docs, chosen, pairs.select("a", "b"))
-
-    left = stored(sized.where(F.col("crowd") > SMALL_REGION).select("shingle", "id"), "crowded")
-    while left.head(1):
-        # Members outside the largest connected part of a region become pivots.
-        labelled = stored(_labelled(left, links), "labelled")
+                     .select("shingle", F.coalesce("first", "id").alias("id")).distinct()
+                     .join(classes, "id")
+                     .select(F.xxhash64("shingle", "class").alias("shingle"), "id"), "regions")
+
+    def pivots_of(regions: DataFrame, slots: int) -> DataFrame:
+        slot = F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot")
+        return (regions.groupBy("shingle", slot)
+                .agg(F.min_by("id", F.xxhash64("id", F.lit(1))).alias("pivot"))
+                .select("shingle", "pivot"))
+
+    def divided(regions: DataFrame, links: DataFrame) -> DataFrame:
+        """Members of regions that are not all connected, with the largest part of each."""
+        labelled = stored(_labelled(regions, links), "labelled")
         parts = labelled.groupBy("shingle", "label").agg(F.count("*").alias("n"))
         main = (parts.groupBy("shingle")
                 .agg(F.max_by("label", F.struct("n", "label")).alias("main"),
-                     F.count("*").alias("parts")).where("parts > 1"))
-        divided = labelled.join(main, "shingle")
-        pivots = stored(
-            divided.where("label != main")
-            .groupBy("shingle", F.pmod(F.xxhash64("id"), F.lit(PIVOTS)).alias("slot"))
-            .agg(F.min_by("id", F.xxhash64("id", F.lit(1))).alias("pivot"))
-            .select("shingle", "pivot"), "pivots")
-        pairs = (divided.join(pivots, "shingle")
-                 .select(F.col("id").alias("a"), F.col("pivot").alias("b")))
-        links = stored(links.union(_exact_links(docs, chosen, pairs)), "links")
-        left = stored(divided.select("shingle", "id").join(
+                     F.sum("n").alias("crowd"), F.count("*").alias("parts")).where("parts > 1"))
+        return stored(labelled.join(main, "shingle").drop("parts"), "divided")
+
+    def with_pivots(regions: DataFrame, pivots: DataFrame) -> DataFrame:
+        return regions.join(pivots, "shingle").select(F.col("id").alias("a"),
+                                                      F.col("pivot").alias("b"))
+
+    links = _exact_links(docs, chosen, with_pivots(members, pivots_of(members, 1)))
+    apart = divided(members, links)
+    small = apart.where(F.col("crowd") <= SMALL_REGION)
+    pairs = (small.select("shingle", F.col("id").alias("a"), F.col("label").alias("label_a"))
+             .join(small.select("shingle", F.col("id").alias("b"), "label"), "shingle")
+             .where("a < b AND label_a != label").select("a", "b"))
+    links = stored(links.union(_exact_links(docs, chosen, pairs)), "links")
+
+    left = stored(apart.where(F.col("crowd") > SMALL_REGION).select("shingle", "id"), "crowded")
+    while left.head(1):
+        # Members outside the largest connected part of a region become pivots.
+        apart = divided(left, links)
+        pivots = stored(pivots_of(apart.where("label != main"), PIVOTS), "pivots")
+        links = stored(links.union(_exact_links(docs, chosen, with_pivots(apart, pivots))), "links")
+        left = stored(apart.select("shingle", "id").join(
             pivots.withColumnRenamed("pivot", "id"), ["shingle", "id"], "left_anti"), "crowded")
 
     labelled = stored(_labelled(first.withColumnRenamed("id", "own")
