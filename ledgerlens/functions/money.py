@@ -66,6 +66,10 @@ def _cents_large(x: Column) -> Column:
     return (signed.cast(DecimalType(20, 0)) / 100).cast(CENTS)
 
 
+# From here on, 15 significant digits round up to 1e16.
+LARGEST = 9999999999999995.0
+
+
 def to_cents(x: Column) -> Column:
     """Round a double to cents the way a database stores it as ``numeric(…, 2)``.
 
@@ -78,16 +82,18 @@ def to_cents(x: Column) -> Column:
     and x * 100 is exact to about 0.0001, so unless x * 100 lies within
     0.002 of a half-cent tie both steps round to the nearest whole cent of
     x * 100, which double arithmetic gives exactly. Only near-ties and huge
-    values take the exact integer path. Values of 1e16 and beyond do not fit
-    in cents and give null, like NaN and infinities.
+    values take the exact integer path. A finite value that does not fit in 18
+    digits (from 9999999999999995 on) stops the job with an error.
     """
-    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(1e16))
+    finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
     m = F.abs(x) * 100.0
     frac = m - F.floor(m)
     near_tie = F.abs(frac - 0.5) < 0.002
     whole = F.floor(m + 0.5)
     fast = (F.when(x < 0, -whole).otherwise(whole) / 100.0).cast(CENTS)
+    too_large = F.raise_error(F.concat(F.lit("amount does not fit in cents: "), x.cast("string")))
     return (F.when(~finite, F.lit(None).cast(CENTS))
+             .when(F.abs(x) >= F.lit(LARGEST), too_large.cast(CENTS))
              .when(F.abs(x) >= F.lit(1e10), _cents_large(x))
              .when(~near_tie, fast)
              .otherwise(_cents_near_tie(x)))

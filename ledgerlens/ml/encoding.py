@@ -26,10 +26,6 @@ def category_codes(mart: DataFrame, columns=config.CATEGORY_COLUMNS) -> DataFram
     return values.withColumn("code", (F.row_number().over(w) - 1).cast("bigint"))
 
 
-# Above this many codes the lookup is joined instead of inlined.
-MAX_INLINE_CODES = 10000
-
-
 def encode_features(mart: DataFrame, codes: DataFrame, unseen_code: bool = False) -> DataFrame:
     """txn_id, the 13 features as doubles in model order, and is_fraud.
 
@@ -37,35 +33,16 @@ def encode_features(mart: DataFrame, codes: DataFrame, unseen_code: bool = False
     ``unseen_code``, a value missing from the codes gets the next code after
     the known ones (the count of known values) instead of null, so scoring
     new data never silently loses a row.
-
-    The codes table holds one row per distinct category value. When it is
-    small (checked, up to ``MAX_INLINE_CODES`` rows) it is inlined as a map
-    literal, so the mart is never shuffled on a column with a handful of
-    values; a larger table is joined.
     """
-    rows = codes.select("column_name", "value", "code").limit(MAX_INLINE_CODES + 1).collect()
     out = mart
-    if len(rows) <= MAX_INLINE_CODES:
-        for c in config.CATEGORY_COLUMNS:
-            pairs = [(r.value, r.code) for r in rows if r.column_name == c]
-            lookup = (F.create_map(*[x for v, k in pairs for x in (F.lit(v), F.lit(k))])
-                      if pairs else F.create_map().cast("map<string,bigint>"))
-            code = F.when(F.col(c).isNotNull(), F.element_at(lookup, F.col(c)))
-            if unseen_code:
-                code = F.when(F.col(c).isNotNull(),
-                              F.coalesce(code, F.lit(len(pairs)).cast("bigint")))
-            out = out.withColumn(f"{c}_encoded", code)
-    else:
-        for c in config.CATEGORY_COLUMNS:
-            col_codes = codes.where(F.col("column_name") == c).select(
-                F.col("value").alias(f"_{c}_value"), F.col("code").alias(f"{c}_encoded"))
-            out = out.join(col_codes, out[c] == col_codes[f"_{c}_value"], "left")
-            if unseen_code:
-                n_known = codes.where(F.col("column_name") == c).count()
-                out = out.withColumn(
-                    f"{c}_encoded",
-                    F.when(F.col(c).isNotNull() & F.col(f"{c}_encoded").isNull(),
-                           F.lit(n_known).cast("bigint")).otherwise(F.col(f"{c}_encoded")))
+    for c in config.CATEGORY_COLUMNS:
+        own = codes.where(F.col("column_name") == c).select(
+            F.col("value").alias(c), F.col("code").alias(f"{c}_encoded"))
+        out = out.join(own, c, "left")
+        if unseen_code:
+            unseen = F.col(c).isNotNull() & F.col(f"{c}_encoded").isNull()
+            out = out.withColumn(f"{c}_encoded", F.when(unseen, F.lit(own.count()).cast("bigint"))
+                                 .otherwise(F.col(f"{c}_encoded")))
     return out.select(
         "txn_id", *[F.col(f).cast("double").alias(f) for f in config.FEATURE_COLUMNS],
         F.col("is_fraud"))

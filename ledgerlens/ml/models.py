@@ -32,6 +32,10 @@ FOREST_PARAMS = dict(numTrees=100, maxDepth=30, featureSubsetStrategy="3", maxBi
 # Training rows per partition. The layout is a function of the row count
 # only, so the seeded bootstrap draws the same rows whatever the input's
 # partitioning or the cluster's size.
+# Both models are fitted on about this many labelled rows at most, drawn by a
+# hash of the id, so the forest does not grow with the payments. Evaluation and
+# scoring cover all rows.
+FITTING_ROWS = 5_000_000
 FOREST_ROWS_PER_PARTITION = 250_000
 FOREST_MIN_PARTITIONS = 8
 LOGISTIC_ROWS_PER_PARTITION = 1_000_000

@@ -167,3 +167,33 @@ def model_performance_by_band(scored: DataFrame, label: str = "is_fraud",
         F.coalesce("n_predicted_fraud", F.lit(0)).cast("bigint").alias("n_predicted_fraud"),
         F.try_divide(F.col("n_actual_fraud").cast("double"), n_txn.cast("double"))
         .alias("actual_fraud_rate"))
+
+
+def threshold_report(scored: DataFrame, label: str = "actual_fraud",
+                     score: str = "fraud_probability") -> DataFrame:
+    """Precision, recall and F1 of fraud at the thresholds 0.01 to 0.99.
+
+    A row counts as predicted fraud above the threshold. Rows are first counted
+    by how many thresholds they exceed, so at most 100 rows meet the thresholds.
+    """
+    thresholds = F.array(*[F.lit(k / 100) for k in range(1, 100)])
+    passed = F.size(F.filter(thresholds, lambda t: F.col(score) > t))
+    counts = (_binary_rows(scored, label).groupBy(passed.alias("passed"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("pos")))
+    above = F.col("passed") >= F.col("k")
+    totals = (scored.sparkSession.range(1, 100).withColumnRenamed("id", "k")
+              .join(counts.select(F.explode(F.sequence(F.lit(1), F.lit(99))).alias("k"),
+                                  "passed", "n", "pos"), "k", "left")
+              .groupBy("k").agg(
+                  F.coalesce(F.sum("pos"), F.lit(0)).alias("n_actual_fraud"),
+                  F.coalesce(F.sum(F.when(above, F.col("n"))), F.lit(0)).alias("n_predicted_fraud"),
+                  F.coalesce(F.sum(F.when(above, F.col("pos"))), F.lit(0))
+                  .alias("n_true_positive")))
+    hits = F.col("n_true_positive")
+    precision = _ratio(hits, F.col("n_predicted_fraud"))
+    recall = _ratio(hits, F.col("n_actual_fraud"))
+    return totals.select(
+        (F.col("k") / 100).cast("decimal(3,2)").alias("threshold"), "n_actual_fraud",
+        "n_predicted_fraud", "n_true_positive", precision.cast("double").alias("precision_fraud"),
+        recall.cast("double").alias("recall_fraud"),
+        _ratio(2 * precision * recall, precision + recall).cast("double").alias("f1_fraud"))

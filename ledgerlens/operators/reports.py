@@ -171,12 +171,14 @@ def repeated_deliveries(raw: DataFrame) -> DataFrame:
 def sender_velocity(staged: DataFrame, window_hours: int = 24, min_txn: int = 10) -> DataFrame:
     """Sender-hours whose trailing ``window_hours`` hold at least ``min_txn`` payments.
 
+    Payments without a sender id belong to nobody and are left out.
+
     Payments are first counted per sender and hour (pre-aggregated per map
     task), then a range window over each sender's hourly rows adds up the
     trailing hours. A sender has at most one row per hour of the span, so
     even the busiest sender's window stays small.
     """
-    hourly = (staged.where(in_span(F.col("transaction_hour")))
+    hourly = (staged.where(in_span(F.col("transaction_hour")) & (F.col("sender_id") != ""))
               .groupBy("sender_id", "transaction_hour")
               .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"),
                    F.count_if(F.col("is_fraud") == 1).alias("nf")))

@@ -564,7 +564,8 @@ SENDER_VELOCITY_ALERTS = f"""
 with h as (
   select sender_id, transaction_hour, count(*) as n, sum(amount) as amt,
          count(*) filter (where is_fraud = 1) as nf
-  from ({STAGED_PAYMENTS}) s where transaction_hour between 1 and 744 group by 1, 2),
+  from ({STAGED_PAYMENTS}) s
+  where transaction_hour between 1 and 744 and sender_id <> '' group by 1, 2),
 r as (
   select a.sender_id, a.transaction_hour, sum(b.n)::bigint as n_txn_window,
          sum(b.amt)::decimal(28,2) as amount_window, sum(b.nf)::bigint as n_fraud_window

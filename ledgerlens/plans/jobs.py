@@ -129,9 +129,13 @@ def reconcile_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and money totals from deliveries through staging, profiles and mart.
 
     Each table contributes its totals as (name, count, money) rows; one small
-    aggregate turns the rows into the single result row.
+    aggregate turns the rows into the single result row. The mart is counted as
+    it is stored, so rows lost there show; it is built if there is none.
     """
     wh = PaymentWarehouse(spark, data_dir)
+    stored_mart = wh.store.read_or_none("mart_transactions")
+    if stored_mart is None:
+        stored_mart = wh.publish_mart(run_tests=False)
 
     def totals(df: DataFrame, measures: dict) -> DataFrame:
         cells = F.array(*[F.struct(F.lit(name).alias("name"),
@@ -148,7 +152,7 @@ def reconcile_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(totals(wh.staged, {
                 "n_staged": ("n", F.count(F.lit(1))),
                 "staged_amount": ("money", F.coalesce(F.sum("amount"), F.lit(0)))}))
-            .unionByName(totals(wh.mart, {"n_mart": ("n", F.count(F.lit(1)))}))
+            .unionByName(totals(stored_mart, {"n_mart": ("n", F.count(F.lit(1)))}))
             .unionByName(totals(wh.profiles, {
                 "n_customers": ("n", F.count(F.lit(1))),
                 "sum_customer_transactions": ("n", F.coalesce(F.sum("total_transactions"),
@@ -429,6 +433,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.compare()
 
 
+def precision_recall_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a lower fraud threshold gains in recall and costs in precision, on the test rows."""
+    return evaluation.threshold_report(FraudModelRun(spark, data_dir).forest_test_scores())
+
+
 def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual versus predicted counts of the forest on the test rows."""
     return evaluation.confusion_matrix(FraudModelRun(spark, data_dir).forest_test_scores())
@@ -474,12 +483,17 @@ def train_score_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.store.publish(evaluation.confusion_matrix(run.forest_test_scores()),
                      "forest_confusion_matrix")
     wh.store.publish(explain.importance(run.shap_values()), "shap_importance")
-    return wh.store.publish(run.predictions(), "fraud_predictions")
+    return run.publish_predictions(run.predictions())
 
 
 def _written_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = PaymentWarehouse(spark, data_dir).store.read_or_none("fraud_predictions")
-    return stored if stored is not None else train_score_fraud_model(spark, data_dir)
+    """The predictions table, brought up to date if payments have changed since."""
+    run = FraudModelRun(spark, data_dir)
+    if run.current_predictions() is None:
+        if run.warehouse.store.read_or_none("fraud_predictions") is None:
+            return train_score_fraud_model(spark, data_dir)
+        score_new_payments(spark, data_dir)
+    return run.current_predictions()
 
 
 def risk_distribution_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,7 +520,7 @@ def score_new_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     if previous is not None:
         kept = previous.join(fresh.select("txn_id"), "txn_id", "left_anti")
         merged = kept.select(*columns).unionByName(merged)
-    written = store.publish(merged, "fraud_predictions")
+    written = run.publish_predictions(merged)
     return written.join(fresh.select("txn_id"), "txn_id", "left_semi").select(
         "txn_id", "fraud_probability", "predicted_fraud", "risk_category")
 

@@ -34,10 +34,13 @@ class FraudModelRun:
         self.data_dir = data_dir
         self.warehouse = PaymentWarehouse(spark, data_dir)
 
+    @cached_property
+    def input_tag(self) -> str:
+        return input_fingerprint(self.spark, [tables.table_path(self.data_dir, "raw_payments")])
+
     @cached_property
     def store(self) -> TableStore:
-        tag = input_fingerprint(self.spark, [tables.table_path(self.data_dir, "raw_payments")])
-        return TableStore(self.spark, f"{self.warehouse.store.root}/model_{tag}")
+        return TableStore(self.spark, f"{self.warehouse.store.root}/model_{self.input_tag}")
 
     # ------------------------------------------------------------- inputs
 
@@ -98,6 +101,10 @@ class FraudModelRun:
 
     def _training_rows(self, partitions: int) -> DataFrame:
         rows = models.with_training_columns(self.matrix(), self.split(), self.weights())
+        total, _ = self._training_totals()
+        if total > models.FITTING_ROWS:
+            share = int(1_000_000 * models.FITTING_ROWS / total)
+            rows = rows.where(F.pmod(F.xxhash64(F.lit("fit"), "txn_id"), F.lit(1_000_000)) < share)
         return models.training_layout(rows, partitions)
 
     def forest_path(self, refit: bool = False) -> str:
@@ -135,6 +142,35 @@ class FraudModelRun:
     def forest(self) -> PipelineModel:
         return PipelineModel.load(self.forest_path())
 
+    def saved_forest(self) -> tuple[PipelineModel, DataFrame]:
+        """The newest fitted forest with its category codes, however the payments have changed.
+
+        Fits one only if there is none yet.
+        """
+        root = self.warehouse.store.root
+        fitted = [(version, folder) for folder in self._listed(root) if folder.startswith("model_")
+                  for version in self._listed(f"{root}/{folder}/forest")
+                  if is_committed(self.spark, f"{root}/{folder}/forest/{version}")]
+        if not fitted:
+            return self.forest(), self.codes()
+        version, folder = max(fitted)
+        codes = TableStore(self.spark, f"{root}/{folder}").read("category_codes")
+        return PipelineModel.load(f"{root}/{folder}/forest/{version}"), codes
+
+    def publish_predictions(self, rows: DataFrame) -> DataFrame:
+        """Replace the predictions table and note which payments it covers."""
+        written = self.warehouse.store.publish(rows, "fraud_predictions")
+        self.warehouse.store.publish(
+            self.spark.createDataFrame([(self.input_tag,)], "input string"), "predictions_input")
+        return written
+
+    def current_predictions(self) -> DataFrame | None:
+        """The predictions table if it covers the payments as they are now."""
+        noted = self.warehouse.store.read_or_none("predictions_input")
+        if noted is None or noted.first().input != self.input_tag:
+            return None
+        return self.warehouse.store.read_or_none("fraud_predictions")
+
     def logistic(self) -> PipelineModel:
         return PipelineModel.load(self.logistic_path())
 
@@ -201,7 +237,7 @@ class FraudModelRun:
 
     def score_with_saved_codes(self, mart: DataFrame) -> DataFrame:
         """Score mart rows with the saved forest and the codes stored with it."""
-        return self.score_rows(self.forest(), self.codes(), mart)
+        return self.score_rows(*self.saved_forest(), mart)
 
     @staticmethod
     def score_rows(model: PipelineModel, codes: DataFrame, rows: DataFrame) -> DataFrame:

@@ -81,9 +81,11 @@ class PaymentWarehouse:
         stored_features = self.store.publish(self.features, f"{table_name}_features")
         staged_view = stored_features.select("txn_id", *STAGING_COLUMNS)
         profiles = customers.customer_aggregates(stored_features)
-        staged_view.createOrReplaceTempView("stg_transactions")
-        stored_features.createOrReplaceTempView("int_transaction_features")
-        profiles.createOrReplaceTempView("int_customer_aggregates")
+        # Another mart, such as a relabelled one, has views of its own.
+        prefix = "" if table_name == "mart_transactions" else f"{table_name}_"
+        staged_view.createOrReplaceTempView(f"{prefix}stg_transactions")
+        stored_features.createOrReplaceTempView(f"{prefix}int_transaction_features")
+        profiles.createOrReplaceTempView(f"{prefix}int_customer_aggregates")
         stored_mart = self.store.publish(mart.build_mart(stored_features, profiles), table_name)
         stored_mart.createOrReplaceTempView(table_name)
         if run_tests:
