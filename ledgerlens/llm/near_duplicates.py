@@ -49,7 +49,7 @@ AROUND = 24
 FREQUENT_SHINGLES = 2_000_000
 
 SMALL_REGION = 64
-PIVOTS = 16
+PIVOTS = 256
 
 
 def shingle_sequence(text: str | None) -> np.ndarray:
