@@ -100,8 +100,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     first = numbered.select(F.col("message").alias("top"), F.col("turn").alias("thread"))
     placed = reach.join(first, "top").join(linked, "message").select(
         "message", "thread", "depth", "reply_to")
-    text = F.trim(F.array_join(F.transform(
-        F.filter("lines", lambda x: x["level"] == 0), lambda x: x["body"]), "\n"))
+    text = F.regexp_replace(F.array_join(F.transform(
+        F.filter("lines", lambda x: x["level"] == 0), lambda x: x["body"]), "\n"), r"^\s+|\s+$", "")
     return (numbered.join(placed, "message", "left")
             .select("conv_id", F.coalesce("thread", "turn").alias("thread"),
                     F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "reply_to", "role",
