@@ -13,8 +13,10 @@ at least 0.8. The join works in the metric space of the Jaccard distance:
   size classes, and each document also enters the next class.
 * In each region one document is the next pivot and all members are compared
   with it, which connects most groups of copies. Small regions then compare
-  members that are not connected yet. Crowded ones take more pivots and join
-  what is left again, until all members are connected or compared.
+  members that are not connected yet. Crowded ones first let go the members
+  that hold too many shingles of their own to be linked with any other; then
+  they take more pivots and join what is left again, until all members are
+  connected or compared.
 
 A bit sketch with one-sided error sorts out most pairs; the others are decided
 on their whole sets.
@@ -225,6 +227,36 @@ def _exact_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFram
     return stored(_decide(likely, whole_sets, "shingles", lambda a, b, _: linked(a, b)), "links")
 
 
+def _with_partners(docs: DataFrame, sets: DataFrame, regions: DataFrame) -> DataFrame:
+    """The members of ``regions`` that may be linked with another member.
+
+    Shingles that no other member of any region holds are in no intersection, so
+    a member's other shingles bound its similarity to the smallest set around.
+    """
+    wanted = stored(regions.select("id").distinct(), "wanted")
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(texts_of(batch.column(1))):
+                own = shingles(text)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own.view(np.int64)),
+                     batch.column(0).take(pa.array(np.full(len(own), i)))],
+                    names=["shingle", "id"])
+
+    alone = (docs.join(join_side(wanted), "id").select("id", "text")
+             .mapInArrow(spread, "shingle bigint, id bigint")
+             .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("high"))
+             .where("id = high").groupBy("id").agg(F.count("*").alias("alone")))
+    sizes = stored(sets.select("id", "n_shingles").join(wanted, "id").join(alone, "id", "left")
+                   .select("id", "n_shingles", F.coalesce("alone", F.lit(0)).alias("alone")), "alone")
+    members = regions.join(sizes, "id")
+    smallest = members.groupBy("shingle").agg(F.min("n_shingles").alias("least"))
+    return members.join(smallest, "shingle").where(
+        (100 + PERCENT) * (F.col("n_shingles") - F.col("alone"))
+        >= PERCENT * (F.col("n_shingles") + F.col("least"))).select("shingle", "id")
+
+
 def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
     labels = components(links).withColumnRenamed("node", "id")
     return members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
@@ -288,7 +320,8 @@ def join_near_duplicates(docs: DataFrame, id_column: str = "doc_id",
              .where("a < b AND label_a != label").select("a", "b"))
     links = stored(links.union(_exact_links(docs, chosen, pairs)), "links")
 
-    left = stored(apart.where(F.col("crowd") > SMALL_REGION).select("shingle", "id"), "crowded")
+    crowded = stored(apart.where(F.col("crowd") > SMALL_REGION).select("shingle", "id"), "crowded")
+    left = stored(_with_partners(known, chosen, crowded), "crowded")
     while left.head(1):
         # Members outside the largest connected part of a region become pivots.
         apart = divided(left, links)
