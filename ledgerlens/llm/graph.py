@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.storage import join_side, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def components(links: DataFrame) -> DataFrame:
             ways.groupBy("a").agg(F.min_by("b", order(F.col("b"))).alias("b"))
             .where(order(F.col("b")) < order(F.col("a"))), "merges")
         onward = nearest.select(F.col("a").alias("b"), F.col("b").alias("further"))
-        merged = stored(nearest.join(onward, "b", "left").select(
-            F.col("a").alias("label"), F.coalesce("further", "b").alias("into")), "merges")
+        merged = join_side(stored(nearest.join(join_side(onward), "b", "left").select(
+            F.col("a").alias("label"), F.coalesce("further", "b").alias("into")), "merges"))
 
         def follow(table: DataFrame, column: str, merged: DataFrame = merged) -> DataFrame:
             return (table.join(merged.withColumnRenamed("label", column), column, "left")

@@ -32,13 +32,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import texts_of
 from ledgerlens.llm.graph import components
+from ledgerlens.llm.shingles import shingle_sequences, shingle_sets
 from ledgerlens.llm.storage import join_side, stored
 
-SHINGLE_WORDS = 5
 PERCENT = 80
-MIX = np.uint64(0x9E3779B97F4A7C15)
 
 # Shingles that occur in many documents go last when the rarest are chosen. They
 # are found by counting one hash in SAMPLED exactly; those around a frequent one
@@ -54,30 +52,6 @@ SMALL_REGION = 64
 PIVOTS = 256
 
 
-def shingle_sequence(text: str | None) -> np.ndarray:
-    """64-bit hashes of the five-word shingles of a text, in order.
-
-    Words are separated by ASCII white space and A-Z are lower-cased. Fewer
-    than five words form one shingle; a text without words has none.
-    """
-    words = (text or "").encode("utf-8").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
-    count = len(words) - width + 1
-    rolled = np.full(count, width, np.uint64)
-    for k in range(width):
-        rolled = (rolled ^ (rolled >> np.uint64(29))) * MIX + hashes[k:k + count]
-    rolled = (rolled ^ (rolled >> np.uint64(32))) * MIX
-    return rolled ^ (rolled >> np.uint64(29))
-
-
-def shingles(text: str | None) -> np.ndarray:
-    """The distinct shingles of a text, sorted."""
-    return np.unique(shingle_sequence(text))
-
-
 def sketch(own: np.ndarray) -> bytes:
     """A bit for each shingle's hash, in 4 to 8 bits for each shingle."""
     bits = np.zeros(max(64, 1 << int(4 * len(own) - 1).bit_length()), np.uint8)
@@ -115,7 +89,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     """Size, digest, sketch and sampled shingles of every document's set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(map(shingles, texts_of(batch.column(1))))
+            sets = list(shingle_sets(batch.column(1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, sets), pa.int64()),
                  pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
@@ -147,8 +121,8 @@ def _frequent(docs: DataFrame, sets: DataFrame) -> np.ndarray:
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             near = [np.empty(0, np.uint64)]
-            for text, found in zip(texts_of(batch.column(0)), batch.column(1).to_pylist()):
-                sequence = shingle_sequence(text)
+            for sequence, found in zip(shingle_sequences(batch.column(0)),
+                                       batch.column(1).to_pylist()):
                 at = np.flatnonzero(np.isin(sequence, np.array(found, np.int64).view(np.uint64)))
                 places = (at[:, None] + np.arange(-AROUND, AROUND + 1)).ravel()
                 near.append(sequence[np.unique(places[(places >= 0) & (places < len(sequence))])])
@@ -169,8 +143,7 @@ def _region_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         seen: set[bytes] = set()
         for batch in batches:
             found, owners = [], []
-            for i, text in enumerate(texts_of(batch.column(1))):
-                own = shingles(text)
+            for i, own in enumerate(shingle_sets(batch.column(1))):
                 digest = xxhash.xxh3_64_digest(own.tobytes()) + len(own).to_bytes(8, "big")
                 if not len(own) or digest in seen:
                     continue  # a copy of a set adds nothing to its regions
@@ -204,12 +177,11 @@ def _decide(pairs: DataFrame, table: DataFrame, column: str,
             .mapInArrow(keep, "a bigint, b bigint, sizes bigint"))
 
 
-def _exact_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+def _exact_links(docs: DataFrame, sets: DataFrame, sizes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Of candidate pairs, those that are linked."""
-    size = sets.select("id", "n_shingles")
     pairs = (pairs.where("a != b").select(F.least("a", "b").alias("a"),
                                           F.greatest("a", "b").alias("b")).distinct()
-             .join(size.toDF("a", "size_a"), "a").join(size.toDF("b", "size_b"), "b")
+             .join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
              .where(100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b"))
              .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes")))
     likely = stored(_decide(pairs, sets, "sketch", may_link), "likely-pairs")
@@ -218,8 +190,8 @@ def _exact_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFram
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array((shingles(t).tobytes() for t in
-                                            texts_of(batch.column(1))), pa.binary())],
+                [batch.column(0), pa.array((s.tobytes() for s in shingle_sets(batch.column(1))),
+                                           pa.binary())],
                 names=["id", "shingles"])
 
     texts = docs.join(join_side(wanted), "id").select("id", "text")
@@ -227,7 +199,7 @@ def _exact_links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFram
     return stored(_decide(likely, whole_sets, "shingles", lambda a, b, _: linked(a, b)), "links")
 
 
-def _with_partners(docs: DataFrame, sets: DataFrame, regions: DataFrame) -> DataFrame:
+def _with_partners(docs: DataFrame, sizes: DataFrame, regions: DataFrame) -> DataFrame:
     """The members of ``regions`` that may be linked with another member.
 
     Shingles that no other member of any region holds are in no intersection, so
@@ -237,8 +209,7 @@ def _with_partners(docs: DataFrame, sets: DataFrame, regions: DataFrame) -> Data
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text in enumerate(texts_of(batch.column(1))):
-                own = shingles(text)
+            for i, own in enumerate(shingle_sets(batch.column(1))):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own.view(np.int64)),
                      batch.column(0).take(pa.array(np.full(len(own), i)))],
@@ -248,9 +219,8 @@ def _with_partners(docs: DataFrame, sets: DataFrame, regions: DataFrame) -> Data
              .mapInArrow(spread, "shingle bigint, id bigint")
              .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("high"))
              .where("id = high").groupBy("id").agg(F.count("*").alias("alone")))
-    sizes = stored(sets.select("id", "n_shingles").join(wanted, "id").join(alone, "id", "left")
-                   .select("id", "n_shingles", F.coalesce("alone", F.lit(0)).alias("alone")), "alone")
-    members = regions.join(sizes, "id")
+    members = stored(regions.join(sizes, "id").join(join_side(stored(alone, "alone")), "id", "left")
+                     .fillna(0, "alone"), "members")
     smallest = members.groupBy("shingle").agg(F.min("n_shingles").alias("least"))
     return members.join(smallest, "shingle").where(
         (100 + PERCENT) * (F.col("n_shingles") - F.col("alone"))
@@ -258,7 +228,7 @@ def _with_partners(docs: DataFrame, sets: DataFrame, regions: DataFrame) -> Data
 
 
 def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    labels = components(links).withColumnRenamed("node", "id")
+    labels = join_side(components(links)).withColumnRenamed("node", "id")
     return members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
 
 
@@ -284,13 +254,16 @@ def join_near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     entries = _region_entries(known, _frequent(known, sets.where("id IS NOT NULL")))
     shared = (entries.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"))
               .where("low != high").select("shingle"))
-    aliases = first.where("first IS NOT NULL AND first != id").select("id", "first").distinct()
-    chosen = sets.where("id IS NOT NULL").dropDuplicates(["id"]).drop("sampled")
+    aliases = join_side(stored(first.where("first != id").select("id", "first").distinct(), "aliases"))
+    chosen = stored(sets.where("id IS NOT NULL").dropDuplicates(["id"])
+                    .select("id", "n_shingles", "sketch"), "chosen-sets")
+    sizes = join_side(chosen.select("id", "n_shingles"))
     size_class = F.floor(F.log("n_shingles") / np.log(100 / PERCENT) - 1e-9)
-    classes = chosen.select("id", F.explode(F.array(size_class, size_class + 1)).alias("class"))
     members = stored(entries.join(shared, "shingle").join(aliases, "id", "left")
                      .select("shingle", F.coalesce("first", "id").alias("id")).distinct()
-                     .join(classes, "id")
+                     .join(sizes, "id")
+                     .select("shingle", "id",
+                             F.explode(F.array(size_class, size_class + 1)).alias("class"))
                      .select(F.xxhash64("shingle", "class").alias("shingle"), "id"), "regions")
 
     def pivots_of(regions: DataFrame, slots: int) -> DataFrame:
@@ -312,21 +285,21 @@ def join_near_duplicates(docs: DataFrame, id_column: str = "doc_id",
         return regions.join(pivots, "shingle").select(F.col("id").alias("a"),
                                                       F.col("pivot").alias("b"))
 
-    links = _exact_links(docs, chosen, with_pivots(members, pivots_of(members, 1)))
+    links = _exact_links(docs, chosen, sizes, with_pivots(members, pivots_of(members, 1)))
     apart = divided(members, links)
     small = apart.where(F.col("crowd") <= SMALL_REGION)
     pairs = (small.select("shingle", F.col("id").alias("a"), F.col("label").alias("label_a"))
              .join(small.select("shingle", F.col("id").alias("b"), "label"), "shingle")
              .where("a < b AND label_a != label").select("a", "b"))
-    links = stored(links.union(_exact_links(docs, chosen, pairs)), "links")
+    links = stored(links.union(_exact_links(docs, chosen, sizes, pairs)), "links")
 
     crowded = stored(apart.where(F.col("crowd") > SMALL_REGION).select("shingle", "id"), "crowded")
-    left = stored(_with_partners(known, chosen, crowded), "crowded")
+    left = stored(_with_partners(known, sizes, crowded), "crowded")
     while left.head(1):
         # Members outside the largest connected part of a region become pivots.
         apart = divided(left, links)
         pivots = stored(pivots_of(apart.where("label != main"), PIVOTS), "pivots")
-        links = stored(links.union(_exact_links(docs, chosen, with_pivots(apart, pivots))), "links")
+        links = stored(links.union(_exact_links(docs, chosen, sizes, with_pivots(apart, pivots))), "links")
         left = stored(apart.select("shingle", "id").join(
             pivots.withColumnRenamed("pivot", "id"), ["shingle", "id"], "left_anti"), "crowded")
 

@@ -2,12 +2,14 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.exact_dedup import mark_copies
 from ledgerlens.llm.near_duplicates import join_near_duplicates
 from ledgerlens.llm.repeated_passages import remove_repeats
+from ledgerlens.llm.shingles import shingle_sequences
 
 SCHEMA = "doc_id long, text string, digest string, label string"
 
@@ -45,6 +47,20 @@ def expected_components(rows):
     return {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_shingle_hashes_follow_the_words():
+    draw = random.Random(5)
+    marks = ["a", "B", "b", "é", "Z", " ", "\n", "\t", "\x0b", "\x1c"]
+    texts = [None, "", " ", "x" * 70_000 + " y", "y " + "X" * 70_000]
+    texts += ["".join(draw.choices(marks, k=draw.randint(0, 60))) for _ in range(600)]
+    hashed = {}
+    for text, found in zip(texts, shingle_sequences(pa.array(texts)), strict=True):
+        own = (text or "").encode().lower().split()
+        expected = [tuple(own[k:k + 5]) for k in range(max(1, len(own) - 4))] if own else []
+        assert len(found) == len(expected)
+        assert all(hashed.setdefault(s, h) == h for s, h in zip(expected, found.tolist()))
+    assert len(set(hashed.values())) == len(hashed)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(11)
     common = words(draw, 60)
@@ -55,7 +71,7 @@ def test_near_duplicates_equal_brute_force(spark):
         base = words(draw, 120)
         for _ in range(size):
             copy = list(base)
-            for _ in range(draw.randint(0, 4)):
+            for _ in range(draw.randint(0, 7)):
                 copy[draw.randrange(120)] = "changed"
             rows.append((len(rows), " ".join(copy)))
     docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
