@@ -7,12 +7,15 @@ distributed and only fixed-size summaries are combined.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerlens import config
-from ledgerlens.functions.risk import band_names, risk_category
+from ledgerlens.functions.risk import band_names
 
 
 def _binary_rows(scored: DataFrame, label: str) -> DataFrame:
@@ -98,17 +101,21 @@ def roc_auc(scored: DataFrame, label: str = "actual_fraud", score: str = "fraud_
     Rows are first reduced to (distinct score, positives, negatives). The
     running count of negatives below each score is a prefix sum, done in two
     levels so no task sees all scores: scores fall into ``buckets`` ordered
-    ranges, bucket totals (a fixed-size table) give each bucket's offset, and
-    a window inside each bucket adds the rest. Integer sums keep it exact.
+    ranges with about as many distinct scores each, however crowded they lie;
+    bucket totals (a fixed-size table) give each bucket's offset, and a window
+    inside each bucket adds the rest. Integer sums keep it exact.
     """
     rows = _binary_rows(scored, label)
     s = F.col(score).cast("double")
     per_score = (rows.groupBy(s.alias("s"))
                  .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                      F.count_if(F.col(label) == 0).alias("neg")))
-    bucket = F.least(F.greatest(F.floor(F.col("s") * buckets), F.lit(0)),
-                     F.lit(buckets - 1)).cast("int")
-    per_score = per_score.withColumn("b", bucket)
+                      F.count_if(F.col(label) == 0).alias("neg"))
+                 .where("s IS NOT NULL").checkpoint())
+    shares = [k / buckets for k in range(1, buckets)]
+    cuts = per_score.agg(F.percentile_approx("s", shares, 10 * buckets)).first()[0] or []
+    splits = [-math.inf, *sorted({0.0, *filter(math.isfinite, cuts)}), math.inf]
+    per_score = Bucketizer(splits=splits, inputCol="s", outputCol="b",
+                           handleInvalid="keep").transform(per_score)
     totals = per_score.groupBy("b").agg(F.sum("neg").alias("b_neg"))
     offsets = totals.select(
         "b", (F.sum("b_neg").over(Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)))
@@ -129,10 +136,6 @@ def roc_auc(scored: DataFrame, label: str = "actual_fraud", score: str = "fraud_
                       auc.alias("auc"))
 
 
-def with_risk(scored: DataFrame, probability: str = "fraud_probability") -> DataFrame:
-    return scored.withColumn("risk_category", risk_category(F.col(probability)))
-
-
 def _bands(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(i, b) for i, b in enumerate(band_names())],
                                  "band_order int, risk_category string")

@@ -1,18 +1,14 @@
 """Approximate summaries for monitoring at scale.
 
-Quantiles and distinct counts use Spark's mergeable sketches (Greenwald-Khanna
-and HyperLogLog++), which aggregate partially inside each map task. Heavy
-receivers use a Misra-Gries summary per partition, merged by a grouped sum,
-so the shuffle carries at most ``counters`` rows per partition however many
-distinct receivers there are.
+All use Spark's mergeable sketches (Greenwald-Khanna quantiles, HyperLogLog++
+and frequent items), which aggregate partially inside each map task, so the
+shuffle carries one summary of bounded size per task and group.
 """
 
 from __future__ import annotations
 
-import sys
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,45 +36,17 @@ def distinct_senders_by_day(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
                  F.approx_count_distinct("sender_id", rsd).cast("double").alias("approx_senders")))
 
 
-def _misra_gries(counters: int):
-    def summarise(batches):
-        # Exact counts of this partition, then the Misra-Gries reduction:
-        # subtract the (counters + 1)-th largest count and keep what stays
-        # positive. Each key is under-counted by at most n_partition / (counters + 1).
-        parts = [b["receiver_id"] for b in batches]
-        if not parts:
-            return
-        values = pd.concat(parts, ignore_index=True)
-        n = len(values)
-        counts = values.value_counts(dropna=True)
-        if len(counts) > counters:
-            cut = counts.iloc[counters]
-            counts = counts.iloc[:counters] - cut
-            counts = counts[counts > 0]
-        yield pd.DataFrame({"receiver_id": counts.index.astype(object),
-                            "count": counts.to_numpy(dtype="int64"),
-                            "rows": 0})
-        yield pd.DataFrame({"receiver_id": [None], "count": [0], "rows": [n]})
-    return summarise
-
-
-def heavy_receivers(staged: DataFrame, share: float = 0.0075, counters: int = 2000) -> DataFrame:
+def heavy_receivers(staged: DataFrame, share: float = 0.0075, counters: int = 10_000) -> DataFrame:
     """Receivers taking at least about ``share`` of payments, with approximate counts.
 
-    Estimates never exceed the true count and fall short by at most
-    N / (counters + 1), so with the defaults every receiver with at least 1%
-    of payments is listed, none with under 0.5%, and each count is within
-    0.05% of N.
+    The sketch tracks ``counters`` receivers and its counts are off by less than
+    2.7 / ``counters`` of all payments. With the defaults every receiver with at
+    least 1% of payments is listed and none with under 0.5%.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = staged.where(F.col("receiver_id").isNotNull()).select("receiver_id")
-    summary = rows.mapInPandas(_misra_gries(counters),
-                               "receiver_id string, count long, rows long")
-    # The merged summary is small (at most ``counters`` rows per partition);
-    # it is checkpointed once so the total and the filter read it, not the data.
-    merged = summary.groupBy("receiver_id").agg(F.sum("count").alias("est"),
-                                               F.sum("rows").alias("rows")).checkpoint()
-    n_total = merged.agg(F.sum("rows")).first()[0] or 0
-    return (merged.where(F.col("receiver_id").isNotNull()
-                         & (F.col("est") >= F.lit(n_total * share)))
-            .select("receiver_id", F.col("est").cast("double").alias("approx_count")))
+    top = F.expr(f"approx_top_k(receiver_id, {math.ceil(2 / share)}, {counters})")
+    return (staged.where(F.col("receiver_id").isNotNull())
+            .agg(F.count("*").alias("n"), top.alias("top"))
+            .select("n", F.inline("top"))
+            .where(F.col("count") >= F.col("n") * share)
+            .select(F.col("item").alias("receiver_id"),
+                    F.col("count").cast("double").alias("approx_count")))

@@ -599,3 +599,34 @@ select step,
     as n_late
 from p where step between 1 and 744 group by step
 """
+
+SENDER_HISTORY = f"""
+with p as (
+    select *, sender_id <> '' and transaction_hour between 1 and 744 as placed
+    from ({STAGED_PAYMENTS}) s)
+select a.txn_id,
+       case when a.placed then count(b.txn_id) end as prior_txn,
+       case when a.placed then count(b.txn_id) filter (
+           where b.transaction_hour >= a.transaction_hour - 24) end as prior_txn_24h,
+       case when a.placed then coalesce(sum(b.amount), 0) end as prior_spend,
+       max(b.amount) as prior_max_amount,
+       a.transaction_hour - max(b.transaction_hour) as hours_since_last,
+       case when a.placed and a.receiver_id is not null
+            then (count(*) filter (where b.receiver_id = a.receiver_id) = 0)::int
+       end as new_receiver
+from p a left join p b on a.placed and b.placed and b.sender_id = a.sender_id
+                      and b.transaction_hour < a.transaction_hour
+group by a.txn_id, a.placed, a.transaction_hour, a.receiver_id
+"""
+
+CASH_OUTS_AFTER_TRANSFERS = f"""
+with s as (select * from ({STAGED_PAYMENTS}) p where transaction_hour between 1 and 744)
+select t.txn_id, t.transaction_hour, t.sender_id, t.receiver_id, t.amount, t.is_fraud,
+       count(*) as n_cash_outs, sum(c.amount) as cashed_out_amount,
+       count(*) filter (where c.is_fraud = 1) as n_fraud_cash_outs,
+       min(c.transaction_hour) as first_cash_out_hour
+from s t join s c on c.sender_id = t.receiver_id
+     and c.transaction_hour between t.transaction_hour and t.transaction_hour + 24
+where t.transaction_type = 'TRANSFER' and c.transaction_type = 'CASH_OUT' and t.receiver_id <> ''
+group by all
+"""

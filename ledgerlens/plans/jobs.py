@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config
 from ledgerlens.functions import risk
-from ledgerlens.operators import (dashboard, evaluation, labels, profiling, quality, reports,
-                                  sketches)
+from ledgerlens.operators import (dashboard, evaluation, history, labels, profiling, quality,
+                                  reports, sketches)
 from ledgerlens.operators import customers as customers_ops
 from ledgerlens.operators import features as features_ops
 from ledgerlens.operators import mart as mart_ops
@@ -613,6 +613,16 @@ def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fraud patterns
 
 
+def sender_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each payment's sender before the payment's hour."""
+    return history.sender_history(PaymentWarehouse(spark, data_dir).staged)
+
+
+def transfer_cash_out_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers whose receiver cashed out within the next 24 hours."""
+    return history.cash_outs_after_transfers(PaymentWarehouse(spark, data_dir).staged)
+
+
 def sender_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sender-hours with at least 10 payments in the trailing 24 hours."""
     return reports.sender_velocity(PaymentWarehouse(spark, data_dir).staged)

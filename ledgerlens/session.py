@@ -55,7 +55,8 @@ def store_dir(spark: SparkSession) -> str:
     """Root folder for stored tables, models and stream state.
 
     ``ledgerlens.store.dir`` if set, else a folder inside the shared
-    checkpoint folder, else inside the session's table warehouse.
+    checkpoint folder. A session on one machine may do without either and use
+    its table warehouse.
     """
     configured = spark.conf.get("ledgerlens.store.dir", None)
     if configured:
@@ -63,6 +64,8 @@ def store_dir(spark: SparkSession) -> str:
     try:
         return checkpoint_dir(spark) + "/ledgerlens_store"
     except RuntimeError:
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         return warehouse.rstrip("/") + "/ledgerlens_store"
 

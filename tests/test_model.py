@@ -62,6 +62,18 @@ def test_auc_with_tie(spark):
     assert (row.n_pos, row.n_neg, row.auc) == (2, 2, 0.875)
 
 
+def test_auc_of_crowded_scores(spark):
+    # Nearly all scores lie below 0.001; every 50th row is a fraud with a slightly higher one.
+    scores = [(int(i % 50 == 0), i * 37 % 4001 / 5e6 + (i % 50 == 0) * 2e-4) for i in range(4000)]
+    scores += [(1, 0.9), (0, 0.95), (0, 0.0)]
+    frauds = [s for label, s in scores if label]
+    others = [s for label, s in scores if not label]
+    wins = sum((f > o) + (f == o) / 2 for f in frauds for o in others)
+    df = spark.createDataFrame(scores, "actual_fraud long, fraud_probability double")
+    assert evaluation.roc_auc(df, buckets=16).first().auc == pytest.approx(
+        wins / len(frauds) / len(others), abs=1e-12)
+
+
 def test_forest_quality_and_laws(spark, sf001):
     test = jobs.train_random_forest(spark, sf001)
     auc = evaluation.roc_auc(test).first().auc

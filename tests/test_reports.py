@@ -29,6 +29,8 @@ CASES = [
     ("repeated_deliveries", sql.REPEATED_DELIVERIES),
     ("sender_velocity_alerts", sql.SENDER_VELOCITY_ALERTS),
     ("account_drain_report", sql.ACCOUNT_DRAIN_REPORT),
+    ("sender_history_features", sql.SENDER_HISTORY),
+    ("transfer_cash_out_trace", sql.CASH_OUTS_AFTER_TRANSFERS),
     ("confusion_matrix_fixed_score", sql.CONFUSION_MATRIX_FIXED_SCORE),
     ("classification_report_fixed_score", sql.CLASSIFICATION_REPORT_FIXED_SCORE),
     ("roc_auc_fixed_score", sql.ROC_AUC_FIXED_SCORE),
