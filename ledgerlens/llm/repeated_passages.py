@@ -1,12 +1,15 @@
 """Removal of passages that earlier documents already hold.
 
-Texts are cut into chunks at places that their content decides: a gear hash
-rolls over the words, and the lowest hash of every window of words starts a
-chunk. An insertion moves the chunks after it but does not change them, so a
-repeated passage gives the same chunks wherever it stands. Chunks are matched
-by digest; matches are then stretched word by word to the true ends of the
-passage. A stretch of at least ``min_words`` words stays in the document with
-the smallest id and goes from the others.
+A passage counts as repeated if ``min_words`` words in a row also stand in a
+row in one document of a smaller id. It stays there and goes from the others.
+
+Comparing every run of that many words would take a row for each word. So runs
+are first grouped by content: the lowest hash among the shorter word sequences
+inside a run is its anchor, and neighbouring runs with one anchor form a
+segment. Equal runs have equal anchors wherever they stand, so a segment whose
+anchor no other document has holds nothing repeated. Most of the others are
+equal as a whole to a segment of another document. Only where segments share an
+anchor but differ, as at the two ends of a passage, are single runs compared.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -26,164 +29,180 @@ from ledgerlens.llm.batches import texts_of
 from ledgerlens.llm.storage import join_side, stored
 
 MIN_WORDS = 50
-WINDOW = 16
-GEAR_WORDS = 4
-# A passage can reach this far beyond its first and last whole chunk.
-MARGIN = WINDOW + GEAR_WORDS
+CHANCE_WORDS = 3
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of hashes; their order counts."""
+    mixed = (a ^ (a >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + b
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _sliding(values: np.ndarray, width: int, choose) -> np.ndarray:
-    """``choose`` (minimum or maximum) over every ``width`` consecutive values."""
+def _sliding(values: np.ndarray, width: int, combine) -> np.ndarray:
+    """``combine`` (minimum or hash) over every ``width`` consecutive values."""
     done = 1
     while done < width:
         step = min(done, width - done)
-        values = choose(values[:-step], values[step:])
+        values = combine(values[:-step], values[step:])
         done += step
     return values
 
 
-def chunk_starts(words: list[bytes]) -> np.ndarray:
-    """Word positions at which chunks start; 0 is always one of them."""
-    gear = _word_hashes(words)
-    rolled = gear.copy()
-    for k in range(1, min(GEAR_WORDS, len(gear))):
-        rolled[k:] += gear[:-k] << np.uint64(64 // GEAR_WORDS * k)
-    if len(rolled) < WINDOW:
-        return np.zeros(1, np.int64)
-    lowest = _sliding(rolled, WINDOW, np.minimum)
-    # A word is the lowest of some window if the highest minimum around it is its own.
-    padded = np.pad(lowest, WINDOW - 1)
-    starts = np.flatnonzero(rolled == _sliding(padded, WINDOW, np.maximum))
-    return starts if starts[0] == 0 else np.concatenate([[0], starts])
+def hashed_runs(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and anchor of every ``min_words`` consecutive words of a text."""
+    words = (text or "").encode("utf-8").split()
+    count = len(words) - min_words + 1
+    if count < 1:
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    rest = min_words // 2
+    sequences = _sliding(hashes, min_words - rest, _mixed)
+    return (_mixed(sequences[:count], sequences[rest:]),
+            _sliding(sequences, rest + 1, np.minimum))
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
+def _segments(docs: DataFrame, min_words: int) -> DataFrame:
+    """Neighbouring runs with one anchor: place of the first, their number, and a digest of all."""
+    longest = min_words // 2 + 1  # so the first and the last run hold all words between them
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, firsts, ends, digests = [], [], [], []
+            owners, places, counts, lengths, anchors, digests = [], [], [], [], [], []
             for i, text in enumerate(texts_of(batch.column(1))):
-                words = (text or "").encode("utf-8").split()
-                if not words:
+                runs, lowest = hashed_runs(text, min_words)
+                if not len(runs):
                     continue
-                starts = chunk_starts(words)
-                stops = np.append(starts[1:], len(words))
-                digests += [xxhash.xxh3_64_intdigest(b" ".join(words[a:b]))
-                            for a, b in zip(starts.tolist(), stops.tolist())]
-                owners.append(np.full(len(starts), i))
-                firsts.append(starts)
-                ends.append(stops)
+                at = np.arange(len(runs))
+                changes = np.concatenate([[True], lowest[1:] != lowest[:-1]])
+                since = at - np.maximum.accumulate(np.where(changes, at, 0))
+                first = np.flatnonzero(since % longest == 0)
+                n = np.diff(first, append=len(runs))
+                owners.append(np.full(len(first), i))
+                places.append(first)
+                counts.append(n)
+                anchors.append(lowest[first])
+                lengths.append(np.full(len(first), len(runs) + min_words - 1))
+                digests.append(_mixed(runs[first], runs[first + n - 1]) + n.astype(np.uint64))
             if owners:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(np.concatenate(owners))),
-                     pa.array(np.concatenate(firsts).astype(np.int32)),
-                     pa.array(np.concatenate(ends).astype(np.int32)),
-                     pa.array(np.array(digests, np.uint64).view(np.int64))],
-                    names=["id", "start", "end", "digest"])
+                     pa.array(np.concatenate(places).astype(np.int32)),
+                     pa.array(np.concatenate(counts).astype(np.int32)),
+                     pa.array(np.concatenate(lengths).astype(np.int32)),
+                     pa.array(np.concatenate(anchors).view(np.int64)),
+                     pa.array(np.concatenate(digests).view(np.int64))],
+                    names=["id", "at", "n", "words", "anchor", "digest"])
 
-    return docs.mapInArrow(cut, "id bigint, start int, end int, digest bigint")
+    return docs.mapInArrow(cut, "id bigint, at int, n int, words int, anchor bigint, digest bigint")
 
 
-def _surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Hashes of the words before and after each place (id, at), nearest first."""
+def _runs_of(docs: DataFrame, segments: DataFrame, min_words: int) -> DataFrame:
+    """Hash of every single run of some segments (id, at, n, digest), by place in the segment."""
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, places in zip(texts_of(batch.column(1)), batch.column(2).to_pylist()):
-                hashes = _word_hashes((text or "").encode("utf-8").split()).astype(np.uint32).view(np.int32)
-                rows.append([{"at": at, "before": hashes[max(0, at - MARGIN):at][::-1],
-                              "after": hashes[at:at + MARGIN]} for at in places])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(rows, pa.list_(pa.struct(
-                    [("at", pa.int32()), ("before", pa.list_(pa.int32())),
-                     ("after", pa.list_(pa.int32()))])))], names=["id", "found"])
-
-    wanted = stored(places.groupBy("id").agg(F.collect_set("at").alias("places")), "places")
-    return (docs.join(join_side(wanted), "id").select("id", "text", "places").mapInArrow(
-        look, "id bigint, found array<struct<at:int,before:array<int>,after:array<int>>>")
-        .select("id", F.inline("found")))
+            for i, (text, own) in enumerate(zip(texts_of(batch.column(1)), batch.column(2))):
+                runs, _ = hashed_runs(text, min_words)
+                at, n, digests = (own.values.field(k).to_numpy() for k in ("at", "n", "digest"))
+                place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                where = np.repeat(at, n) + place
+                there = where < len(runs)  # another row of this id can be longer
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(there.sum(), batch.column(0)[i].as_py())),
+                     pa.array(np.repeat(digests, n)[there]), pa.array(place[there].astype(np.int32)),
+                     pa.array(runs[where[there]].view(np.int64))],
+                    names=["id", "digest", "place", "hash"])
 
+    wanted = stored(segments.groupBy("id").agg(
+        F.collect_list(F.struct("at", "n", "digest")).alias("own")), "places")
+    return docs.join(join_side(wanted), "id").select("id", "text", "own").mapInArrow(
+        look, "id bigint, digest bigint, place int, hash bigint")
 
-def _common_length(a: str, b: str) -> Column:
-    """How many first elements of two arrays are equal."""
-    size = F.least(F.size(a), F.size(b))
-    differ = F.zip_with(F.slice(a, 1, size), F.slice(b, 1, size), lambda x, y: x != y)
-    first = F.array_position(differ, True)
-    return F.when(first > 0, first - 1).otherwise(size).cast("int")
 
+def stretches(found: list[tuple[int, int, int]], words: int, min_words: int) -> list[tuple]:
+    """Join repeated runs of a text of ``words`` words to (start, end, holders).
 
-def _joined_up(spans: DataFrame, slack: int = 0) -> DataFrame:
-    """Number the groups of spans of a document with at most ``slack`` words between them."""
-    in_order = Window.partitionBy("id").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.coalesce(F.col("start") > reached + slack, F.lit(True)).cast("int")
-    return spans.withColumn("apart", apart).withColumn("part", F.sum("apart").over(
-        in_order.rowsBetween(Window.unboundedPreceding, 0))).drop("apart")
+    ``found`` has the first and last of neighbouring runs and the smallest id
+    that holds them. Where many documents hold a passage, some have the same
+    next word by chance. So up to ``CHANCE_WORDS`` words at an end that only a
+    later holder adds stay, unless the text starts or ends with them.
+    """
+    groups: list[list[tuple[int, int, int]]] = []
+    reached = -1
+    for run in sorted(found):
+        if not groups or run[0] > reached + min_words:
+            groups.append([])
+        groups[-1].append(run)
+        reached = max(reached, run[1])
+    joined = []
+    for group in groups:
+        first, last = group[0][0], max(run[1] for run in group)
+        start, end = first, last
+        if first > 0:
+            start = min((of, max(a, first)) for a, _, of in group if a <= first + CHANCE_WORDS)[1]
+        if last + min_words < words:
+            end = -min((of, -b) for _, b, of in group if b >= last - CHANCE_WORDS)[1]
+        joined.append((start, end + min_words, sorted({of for _, _, of in group})))
+    return joined
 
 
 def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Stretches of words that a document shares with one of a smaller id.
 
-    Returns the id, ``repeats`` (word positions ``start`` and ``end``, end
-    excluded, in order) and ``repeats_of`` (ids that hold their ends) of each document
+    Each word of a stretch is one of at least ``min_words`` consecutive words
+    that a single earlier document holds in the same order. Returns the id,
+    ``repeats`` (word positions ``start`` and ``end``, end excluded, in order)
+    and ``repeats_of`` (the smallest ids that hold parts of them) of each document
     that has any. Words are separated by ASCII white space. Rows with a null id
     are left out; rows that repeat an id count as one document.
     """
     docs = (docs.select(F.col(id_column).cast("long").alias("id"),
                         F.col(text_column).alias("text")).where("id IS NOT NULL"))
-    chunks = _chunks(docs)
-    first = (chunks.groupBy("digest")
-             .agg(F.min(F.struct("id", "start", "end")).alias("first"), F.max("id").alias("last"))
-             .where("first.id != last").select("digest", "first"))
-    hits = stored(chunks.join(first, "digest").where("id != first.id").select(
-        "id", "start", "end", F.col("first.id").alias("of"), F.col("first.start").alias("of_start"),
-        F.col("first.end").alias("of_end")), "chunk-matches")
-
-    # Matches that follow each other form a run, whichever documents they come from.
-    in_order = Window.partitionBy("id").orderBy("start")
-    follows = F.lag("end").over(in_order) == F.col("start")
-    runs = (hits.withColumn("new", F.when(follows, 0).otherwise(1))
-            .withColumn("run", F.sum("new").over(in_order)).groupBy("id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.min_by(F.struct("of", "of_start"), "start").alias("head"),
-                 F.max_by(F.struct("of", "of_end"), "end").alias("tail"))
-            .select("id", "start", "end", F.col("head.of").alias("head"), "head.of_start",
-                    F.col("tail.of").alias("tail"), "tail.of_end"))
-    # Only groups of runs that can reach the length are worth a look at the words.
-    part = Window.partitionBy("id", "part")
-    reach = F.max("end").over(part) - F.min("start").over(part) + 2 * MARGIN
-    runs = stored(_joined_up(runs, 2 * MARGIN).withColumn("reach", reach)
-                  .where(F.col("reach") >= min_words).drop("reach", "part"), "runs")
-
-    ends = F.explode(F.array(
-        F.struct("id", F.col("start").alias("at")), F.struct("id", F.col("end").alias("at")),
-        F.struct(F.col("head").alias("id"), F.col("of_start").alias("at")),
-        F.struct(F.col("tail").alias("id"), F.col("of_end").alias("at")))).alias("p")
-    around = stored(_surroundings(docs, runs.select(ends).select("p.*")), "surroundings")
-
-    def beside(runs: DataFrame, id_: str, at: str, side: str, name: str) -> DataFrame:
-        return runs.join(around.select(F.col("id").alias(id_), F.col("at").alias(at),
-                                       F.col(side).alias(name)), [id_, at])
-
-    for own, of, other, side in (("start", "head", "of_start", "before"),
-                                 ("end", "tail", "of_end", "after")):
-        runs = beside(beside(runs, "id", own, side, f"own_{side}"), of, other, side, f"of_{side}")
-    stretched = runs.select(
-        "id", F.array("head", "tail").alias("of"), (F.col("start") - _common_length("own_before", "of_before")).alias("start"),
-        (F.col("end") + _common_length("own_after", "of_after")).alias("end"))
-    whole = (_joined_up(stretched).groupBy("id", "part")
-             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                  F.flatten(F.collect_set("of")).alias("of"))
-             .where(F.col("end") - F.col("start") >= min_words))
-    return whole.groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("of")))).alias("repeats_of"),
-    ).withColumnRenamed("id", id_column)
+
+    def in_several(rows: DataFrame, key: str, holder: str) -> DataFrame:
+        """Keys that more than one document has."""
+        return rows.groupBy(key).agg(F.min(holder).alias("low"), F.max(holder).alias("high")).where(
+            "low < high").select(key)
+
+    segments = stored(_segments(docs, min_words), "segments")
+    shared = stored(segments.join(in_several(segments, "anchor", "id"), "anchor"), "shared-segments")
+    first = stored(shared.groupBy("digest").agg(
+        F.min(F.struct("id", "at", "n", "anchor")).alias("first")).select("digest", "first.*"),
+        "first-holders")
+
+    # Segments that differ under one anchor can still share single runs.
+    unlike = first.join(in_several(first, "anchor", "id"), "anchor")
+    runs = stored(_runs_of(docs, unlike, min_words), "runs")
+    holders = runs.groupBy("hash").agg(F.min("id").alias("of"))
+    in_order = Window.partitionBy("digest", "of").orderBy("place")
+    single = (runs.join(holders, "hash").withColumn("row", F.col("place") - F.row_number().over(in_order))
+              .groupBy("digest", "of", "row").agg(F.min("place").alias("a"), F.max("place").alias("b"))
+              .select("digest", "of", "a", "b"))
+    alike = first.join(unlike.select("digest"), "digest", "left_anti").select(
+        "digest", F.col("id").alias("of"), F.lit(0).alias("a"), (F.col("n") - 1).alias("b"))
+    held = stored(single.union(alike), "holders")
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            repeats, holders = [], []
+            for words, found in zip(batch.column(1).to_pylist(), batch.column(2)):
+                joined = stretches(list(zip(*(found.values.field(k).to_pylist() for k in range(3)))),
+                                   words, min_words)
+                repeats.append([{"start": a, "end": b} for a, b, _ in joined])
+                holders.append(sorted({of for *_, ids in joined for of in ids}))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0),
+                 pa.array(repeats, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                 pa.array(holders, pa.list_(pa.int64()))], names=["id", "repeats", "repeats_of"])
+
+    return (shared.select("id", "at", "words", "digest").join(held, "digest").where("id > of")
+            .groupBy("id").agg(F.max("words").alias("words"), F.collect_list(F.struct(
+                (F.col("at") + F.col("a")).alias("first"), (F.col("at") + F.col("b")).alias("last"),
+                "of")).alias("found"))
+            .mapInArrow(join_up, "id bigint, repeats array<struct<start:int,end:int>>, "
+                                 "repeats_of array<bigint>")
+            .withColumnRenamed("id", id_column))
 
 
 @F.pandas_udf(StringType())

@@ -95,3 +95,18 @@ def test_repeated_passage_stays_in_the_first_document_only(spark):
         assert found[i].text == f"{first}\n{last}"
     assert all(found[i].text == text for i, text in clean)
     assert (found[30].text, found[31].text, found[5].digest) == (None, "", "x")
+
+
+def test_repeat_is_found_whole_behind_words_that_others_also_have(spark):
+    draw = random.Random(17)
+    # Short lines of common words come first, so they hold many pieces of the passages.
+    common = ["the", "of", "and", "to", "in"]
+    rows = [(i, " ".join(draw.choices(common, k=3 + i % 60))) for i in range(300)]
+    passages = [" ".join(w if draw.random() < .5 else draw.choice(common) for w in words(draw, 50 + i % 20))
+                for i in range(200)]
+    rows += [(1000 + i, f"a{i} {p} b{i}") for i, p in enumerate(passages)]
+    rows += [(2000 + i, f"c{i} {p} d{i}") for i, p in enumerate(passages)]
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
+    found = {r.doc_id: r.text for r in remove_repeats(docs).collect()}
+    assert all(found[1000 + i] == rows[300 + i][1] for i in range(200))
+    assert {i: found[2000 + i] for i in range(200)} == {i: f"c{i} d{i}" for i in range(200)}
