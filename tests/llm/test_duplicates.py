@@ -110,3 +110,12 @@ def test_repeat_is_found_whole_behind_words_that_others_also_have(spark):
     found = {r.doc_id: r.text for r in remove_repeats(docs).collect()}
     assert all(found[1000 + i] == rows[300 + i][1] for i in range(200))
     assert {i: found[2000 + i] for i in range(200)} == {i: f"c{i} d{i}" for i in range(200)}
+
+
+def test_neighbouring_short_repeats_of_different_documents_stay(spark):
+    draw = random.Random(19)
+    lines = [" ".join(words(draw, 30)) for _ in range(12)]
+    rows = [(i, f"{line} {' '.join(words(draw, 40))}") for i, line in enumerate(lines)]
+    rows.append((50, "\n".join(lines)))
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
+    assert {r.doc_id: r.text for r in remove_repeats(docs).collect()} == dict(rows)
