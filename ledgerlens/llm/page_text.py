@@ -26,7 +26,7 @@ ASIDE_TAGS = frozenset("""
 aside button canvas datalist dialog footer form head header iframe input menu
 nav noscript object option script select style svg template textarea title
 """.split())
-# Words in a class, id or role that name such a part of the page.
+# Names of such parts of the page in a class, id or role.
 ASIDE_NAMES = frozenset("""
 ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment
 comments consent contentinfo cookie cookies copyright disclaimer disqus footer
@@ -34,6 +34,12 @@ gdpr header login masthead menu modal nav navbar navigation newsletter notice
 notices notification overlay pagination popup promo promotion related search
 share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
+# Words that only say where such a part is or what it is made of, as in "ad-slot".
+FILLER_NAMES = frozenset("""
+area bar block bottom box buttons container desktop inner items left links list
+mobile outer page panel posts primary right secondary section site slot top
+unit widgets wrap wrapper x
+""".split())
 ARTICLE_NAMES = frozenset(["articlebody", "main"])
 BLOCK_TAGS = frozenset("""
 address article blockquote body caption dd details div dl dt figcaption figure
@@ -48,6 +54,15 @@ CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd
                   "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
                   "option": {"option"}}
 NAME = re.compile(r"[a-z]+")
+# What a name says of an element can be wrong; a tag or attribute is taken at its word.
+SHOWN, ASIDE_BY_NAME, ASIDE = range(3)
+NO_ARTICLE, UNSURE_ARTICLE, ARTICLE = range(3)
+
+
+def names_aside(name: str) -> bool:
+    """Whether a whole class, id or role names a part without article text."""
+    words = set(NAME.findall(name))
+    return not words.isdisjoint(ASIDE_NAMES) and words <= ASIDE_NAMES | FILLER_NAMES
 
 
 class PageReader(HTMLParser):
@@ -55,12 +70,12 @@ class PageReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, aside, in an article
+        self.open: list[tuple[str, int, int]] = []  # tag, aside, in an article
         self.pieces: list[str] = []
-        self.blocks: list[tuple[bool, str]] = []
+        self.blocks: list[tuple[int, str]] = []
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> tuple[int, int]:
+        return self.open[-1][1:] if self.open else (SHOWN, NO_ARTICLE)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -79,13 +94,22 @@ class PageReader(HTMLParser):
             self.open.pop()
         aside, article = self._state()
         names = {n for key, value in attrs if key in ("class", "id", "role", "itemprop")
-                 for n in NAME.findall((value or "").lower())}
+                 for n in (value or "").lower().split()}
         hidden = any(key == "hidden" or key == "aria-hidden" and value == "true"
                      for key, value in attrs)
-        starts = tag in ("article", "main") or not names.isdisjoint(ARTICLE_NAMES)
-        aside = aside or hidden or tag in ASIDE_TAGS or (
-            tag not in ("html", "body", "article", "main") and not names.isdisjoint(ASIDE_NAMES))
-        self.open.append((tag, aside, article or starts))
+        if hidden or tag in ASIDE_TAGS:
+            aside = ASIDE
+        elif tag in ("article", "main"):
+            # Comments inside an article can be articles, too; they stay aside.
+            if aside == ASIDE_BY_NAME and all(name != "article" for name, _, _ in self.open):
+                aside, article = SHOWN, ARTICLE if tag == "main" else UNSURE_ARTICLE
+            article = article or ARTICLE
+        else:
+            if tag not in ("html", "body") and any(map(names_aside, names)):
+                aside = max(aside, ASIDE_BY_NAME)
+            if any(not ARTICLE_NAMES.isdisjoint(NAME.findall(name)) for name in names):
+                article = article or ARTICLE
+        self.open.append((tag, aside, article))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS or tag in ASIDE_TAGS:
@@ -100,12 +124,19 @@ class PageReader(HTMLParser):
 
 
 def read_page(html: str | None) -> tuple[list[str], bool]:
-    """Text lines of a page, and whether they are those of a marked article."""
+    """Text lines of a page, and whether they are those of a marked article.
+
+    Articles in a part named like a sidebar are teasers if the page has more
+    article text elsewhere.
+    """
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    article = [text for inside, text in reader.blocks if inside]
+    size = [sum(len(text) for inside, text in reader.blocks if inside == kind)
+            for kind in (UNSURE_ARTICLE, ARTICLE)]
+    least = UNSURE_ARTICLE if size[0] > size[1] else ARTICLE
+    article = [text for inside, text in reader.blocks if inside >= least]
     return (article, True) if article else ([text for _, text in reader.blocks], False)
 
 

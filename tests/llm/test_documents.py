@@ -29,6 +29,19 @@ def test_template_lines_go_from_unmarked_pages(spark):
     assert shared_lines(["a", "b", "c", "b"], ["b", "c", "x", "b"]) == {1, 2, 3}
 
 
+def test_names_around_an_article_do_not_hide_it(spark):
+    pages = {"<div class='content-sidebar-wrap'><article>One</article></div>": "One",
+             "<div class='post no-comments'>Two</div>": "Two",
+             "<div id='sidebar'><article>Three</article></div>": "Three",
+             "<div class='header'><main>Four<div class='share'>Send</div></main></div>": "Four",
+             "<article>A long text<div class='comments'><article>Me too</article></div></article>"
+             "<div class='related'><article>Next</article></div>": "A long text"}
+    rows = [(i, f"http://{i}.b/x", html) for i, html in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(table).collect()} == dict(
+        enumerate(pages.values()))
+
+
 def test_quality_agrees_with_held_out_labels(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
