@@ -3,7 +3,7 @@
 Pages that mark their article give it directly, less the menus, adverts, forms
 and comments inside. For pages without such marks, templates are found by
 differencing: each page is compared with the page of the nearest URL path on its
-host, their text lines are aligned by longest common subsequence, and the lines
+host that is not a copy of it, their text lines are aligned by longest common subsequence, and the lines
 that both share are deleted as part of the template.
 """
 
@@ -211,8 +211,8 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
                 template = shared_lines(row["lines"], nearest["lines"]) if nearest else set()
                 kept.append([x for i, x in enumerate(row["lines"]) if i not in template])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("url"), pa.array(kept, pa.list_(pa.string()))],
-                names=["id", "url", "lines"])
+                [batch.column("host"), batch.column("row"), pa.array(kept, pa.list_(pa.string()))],
+                names=["host", "row", "lines"])
 
     id_type = pages.schema[id_column].dataType.simpleString()
     found = stored(pages.select(id_column, url_column, html_column).mapInArrow(
@@ -220,10 +220,14 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[a-zA-Z]+://", "")
     unmarked = found.where("NOT marked AND size(lines) > 0").select(
         "id", "url", "lines", F.lower(F.substring_index(address, "/", 1)).alias("host"),
-        F.regexp_replace(address, "^[^/]*", "").alias("path"), F.xxhash64("lines").alias("row"))
-    differing = _with_neighbours(unmarked).select(
-        "id", "url", "path", "lines", "previous", "next").mapInArrow(
-            difference, f"id {id_type}, url string, lines array<string>")
+        F.regexp_replace(address, "^[^/]*", "").alias("path"), F.sha2(F.to_json("lines"), 256).alias("row"))
+    # Copies of a page share all their lines, so each text is compared once for all of them.
+    distinct = unmarked.groupBy("host", "row").agg(
+        F.min("path").alias("path"), F.first("lines").alias("lines"))
+    differing = unmarked.select("id", "url", "host", "row").join(
+        _with_neighbours(distinct).select("host", "row", "path", "lines", "previous", "next")
+        .mapInArrow(difference, "host string, row string, lines array<string>"),
+        ["host", "row"]).select("id", "url", "lines")
     texts = (found.where("marked OR size(lines) = 0").select("id", "url", "lines")
              .union(differing).withColumn("text", F.array_join("lines", "\n")))
     return texts.select(F.col("id").alias(id_column), F.col("url").alias(url_column), "text",

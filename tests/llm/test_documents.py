@@ -42,6 +42,15 @@ def test_names_around_an_article_do_not_hide_it(spark):
         enumerate(pages.values()))
 
 
+def test_copies_of_unmarked_pages_keep_their_text(spark):
+    rows = [(10 * i + k, f"http://a.b/news/{i}{end}", f"<div>Site</div><p>Story {i}</p>")
+            for i in range(4) for k, end in enumerate(["", "?print=1", "?from=home"])]
+    rows += [(100 + k, f"http://c.d/{k}", "<p>Alone</p>") for k in range(2)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {
+        i: f"Story {i // 10}" if i < 100 else "Alone" for i, _, _ in rows}
+
+
 def test_quality_agrees_with_held_out_labels(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
