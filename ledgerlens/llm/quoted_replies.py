@@ -21,7 +21,7 @@ def _lines(text: Column) -> Column:
         marks = F.regexp_extract(line, QUOTE_MARKS, 0)
         return F.struct(
             (F.char_length(marks) - F.char_length(F.replace(marks, F.lit(">")))).alias("level"),
-            F.trim(F.regexp_replace(line, QUOTE_MARKS, "")).alias("body"))
+            F.regexp_replace(line, QUOTE_MARKS, "").alias("body"))
 
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\r\n|\r|\n"), read)
 
@@ -38,14 +38,14 @@ def _passages(messages: DataFrame) -> DataFrame:
     starts = F.filter(
         F.sequence(F.lit(1), F.size("lines")),
         lambda i: (i == 1) | (level_of(i) != level_of(F.greatest(i - 1, F.lit(1))))
-        | (F.element_at("lines", F.greatest(i - 1, F.lit(1)).cast("int"))["body"] == ""))
+        | (F.trim(F.element_at("lines", F.greatest(i - 1, F.lit(1)).cast("int"))["body"]) == ""))
     placed = messages.withColumn("starts", starts).select(
         "message", "conv_id", "turn", "lines", F.posexplode("starts").alias("n", "start"),
         "starts")
     stop = F.coalesce(F.get("starts", F.col("n") + 1), F.size("lines") + 1)
     own = placed.select("message", "conv_id", "turn", F.slice(
         "lines", F.col("start"), stop - F.col("start")).alias("own"))
-    bodies = F.transform("own", lambda x: x["body"])
+    bodies = F.transform("own", lambda x: F.trim(x["body"]))
     units = F.array_distinct(F.concat(F.array(F.array_join(bodies, " ")), bodies))
     return (own.select("message", "conv_id", "turn", F.col("own")[0]["level"].alias("level"),
                        F.explode(units).alias("passage"))
@@ -66,7 +66,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     conversation, thread and depth: ``conv_id``, ``thread`` (turn of the first
     message), ``depth`` (replies down from it), ``turn``, ``reply_to``,
     ``role``, ``text`` without quotes and ``formatted``, the text under a role
-    header. A message without known quotes starts a thread; so does one whose
+    header. Lines keep their indentation. A message without known quotes starts a thread; so does one whose
     conversation or turn is null. Null texts count as empty.
     """
     numbered = stored(messages.select(
@@ -101,7 +101,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     placed = reach.join(first, "top").join(linked, "message").select(
         "message", "thread", "depth", "reply_to")
     text = F.regexp_replace(F.array_join(F.transform(
-        F.filter("lines", lambda x: x["level"] == 0), lambda x: x["body"]), "\n"), r"^\s+|\s+$", "")
+        F.filter("lines", lambda x: x["level"] == 0), lambda x: x["body"]), "\n"), r"^\s*\n|\s+$", "")
     return (numbered.join(placed, "message", "left")
             .select("conv_id", F.coalesce("thread", "turn").alias("thread"),
                     F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "reply_to", "role",

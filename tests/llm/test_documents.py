@@ -90,3 +90,12 @@ def test_replies_follow_their_quotes(spark):
     assert found == {0: (0, 0, None, "Where is the\nfile?"), 1: (1, 0, None, "On the shelf."),
                      2: (0, 1, 0, "I found it."), 3: (0, 2, 2, "Good."), 4: (4, 0, None, ""),
                      None: (None, 0, None, "")}
+
+
+def test_indentation_of_messages_stays(spark):
+    # Messages made up for this test.
+    code = "    if a:\n        b()\n- one\n  - two"
+    rows = [(1, 0, "user", code), (1, 1, "assistant", f"> if a:\n>     b()\n\n{code}\n")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert [(r.reply_to, r.text, r.formatted) for r in link_replies(messages).collect()] == [
+        (None, code, f"<|user|>\n{code}"), (0, code, f"<|assistant|>\n{code}")]
