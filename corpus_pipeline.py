@@ -8,6 +8,9 @@ with the columns they came with.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,22 +30,45 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(join_side(dropped), "doc_id", "left_anti").select(docs.columns)
 
 
+def _with_every_id(stage: Callable) -> Callable:
+    """Give rows with a null doc_id an id of their own while ``stage`` decides on them.
+
+    These ids are above all others, so a row that has an id stays before one without.
+    """
+    @wraps(stage)
+    def decide(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        if not docs.where("doc_id IS NULL").head(1):
+            return stage(spark, docs, data_dir)
+        highest = max(docs.agg(F.max("doc_id")).head()[0] or 0, 1 << 62)
+        own = F.lit(highest + 1) + F.monotonically_increasing_id()
+        named = stored(docs.withColumn("_unnamed", F.col("doc_id").isNull())
+                       .withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), own)), "named")
+        given = F.when(~F.col("_unnamed"), F.col("doc_id")).cast(docs.schema["doc_id"].dataType)
+        return stage(spark, named, data_dir).withColumn("doc_id", given).select(docs.columns)
+
+    return decide
+
+
+@_with_every_id
 def keep_fit(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     marked = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     return _without(docs, classify(docs, marked=marked).where("NOT kept"))
 
 
+@_with_every_id
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
     return _without(docs, mark_copies(docs).where("NOT kept"))
 
 
+@_with_every_id
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     return _without(docs, join_near_duplicates(docs).where("component_id != doc_id"))
 
 
+@_with_every_id
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; emptied ones go."""
     cut = remove_repeats(docs).where(F.length(F.trim("text")) > 0)
