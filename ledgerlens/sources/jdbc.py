@@ -1,4 +1,4 @@
-"""Writing the raw transactions table to an external relational database.
+"""Writing the raw transactions table to an external relational database, and reading tables.
 
 Spark's JDBC writer runs one connection per partition and sends inserts in
 batches of ``batch_size`` rows. The database must be reachable from every
@@ -28,7 +28,21 @@ def write_raw_transactions(df: DataFrame, url: str, table: str = "raw_transactio
         .save())
 
 
-def read_table(spark, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a database table back through JDBC."""
-    return (spark.read.format("jdbc").option("url", url).option("dbtable", table)
-            .options(**(properties or {})).load())
+def read_table(spark, url: str, table: str, properties: dict[str, str] | None = None,
+               partition_column: str | None = None, bounds: tuple | None = None,
+               partitions: int | None = None) -> DataFrame:
+    """Read a database table, or a subquery like ``(SELECT a, b FROM t) AS part``, through JDBC.
+
+    With a numeric, date or timestamp ``partition_column``, its lower and upper
+    ``bounds`` and a number of ``partitions``, as many tasks read a range each.
+    Rows outside the bounds are read, too. Otherwise one task reads all rows.
+    """
+    ranges = (partition_column, bounds, partitions)
+    if any(x is None for x in ranges) and any(x is not None for x in ranges):
+        raise ValueError("partition_column, bounds and partitions go together")
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(bounds[0])).option("upperBound", str(bounds[1]))
+                  .option("numPartitions", partitions))
+    return reader.options(**(properties or {})).load()
