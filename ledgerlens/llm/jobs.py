@@ -13,12 +13,14 @@ from ledgerlens.llm import (
     byte_bpe,
     exact_dedup,
     exact_search,
+    filter_audit,
     near_duplicates,
     packing,
     page_text,
     quality,
     repeated_passages,
     token_counts,
+    word_bpe,
 )
 from ledgerlens.llm.vocabulary import tokenizer_file
 from ledgerlens.sources.tables import read_table
@@ -74,3 +76,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def word_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's word-level token ids and of the text they decode to."""
+    return word_bpe.encode_documents(read_table(spark, data_dir, "documents"),
+                                     tokenizer_file("word_bpe_49k.json"), digests=True)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of applying them."""
+    return filter_audit.audit_orders(filter_audit.failure_counts(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
