@@ -74,6 +74,11 @@ def day_of_span(hour: Column) -> Column:
     return (F.floor((hour - 1) / 24) + 1).cast("int")
 
 
+def week_of(hour: Column) -> Column:
+    """Week 1..5 of the span from the hour counter; the last week ends with the span."""
+    return (F.floor((hour - 1) / 168) + 1).cast("int")
+
+
 def hour_end(step: Column) -> Column:
     """End of hour ``step`` as a timestamp: span start plus ``step`` hours."""
     return F.timestamp_seconds(F.lit(config.SPAN_START_EPOCH) + step * 3600)

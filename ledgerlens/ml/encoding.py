@@ -26,8 +26,9 @@ def category_codes(mart: DataFrame, columns=config.CATEGORY_COLUMNS) -> DataFram
     return values.withColumn("code", (F.row_number().over(w) - 1).cast("bigint"))
 
 
-def encode_features(mart: DataFrame, codes: DataFrame, unseen_code: bool = False) -> DataFrame:
-    """txn_id, the 13 features as doubles in model order, and is_fraud.
+def encode_features(mart: DataFrame, codes: DataFrame, unseen_code: bool = False,
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """txn_id, the columns to ``keep``, the 13 features as doubles in model order, and is_fraud.
 
     Each category value takes its code; a null value has none. With
     ``unseen_code``, a value missing from the codes gets the next code after
@@ -44,7 +45,7 @@ def encode_features(mart: DataFrame, codes: DataFrame, unseen_code: bool = False
             out = out.withColumn(f"{c}_encoded", F.when(unseen, F.lit(own.count()).cast("bigint"))
                                  .otherwise(F.col(f"{c}_encoded")))
     return out.select(
-        "txn_id", *[F.col(f).cast("double").alias(f) for f in config.FEATURE_COLUMNS],
+        "txn_id", *keep, *[F.col(f).cast("double").alias(f) for f in config.FEATURE_COLUMNS],
         F.col("is_fraud"))
 
 

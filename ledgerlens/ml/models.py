@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -29,13 +29,14 @@ FOREST_PARAMS = dict(numTrees=100, maxDepth=30, featureSubsetStrategy="3", maxBi
                      seed=config.SEED, maxMemoryInMB=1024, cacheNodeIds=True,
                      checkpointInterval=10)
 
+# Models are fitted on about this many labelled rows at most, so that they do not
+# grow with the payments. Rare fraud keeps up to half of the places. Evaluation
+# and scoring cover all rows.
+FITTING_ROWS = 300_000
+
 # Training rows per partition. The layout is a function of the row count
 # only, so the seeded bootstrap draws the same rows whatever the input's
 # partitioning or the cluster's size.
-# Both models are fitted on about this many labelled rows at most, drawn by a
-# hash of the id, so the forest does not grow with the payments. Evaluation and
-# scoring cover all rows.
-FITTING_ROWS = 5_000_000
 FOREST_ROWS_PER_PARTITION = 250_000
 FOREST_MIN_PARTITIONS = 8
 LOGISTIC_ROWS_PER_PARTITION = 1_000_000
@@ -55,6 +56,50 @@ def training_layout(train: DataFrame, partitions: int) -> DataFrame:
     return train.repartition(partitions, "txn_id").sortWithinPartitions("txn_id")
 
 
+def fitting_shares(class_counts: dict[int, int], limit: int = FITTING_ROWS) -> dict[int, float]:
+    """Share of each class's rows to fit on: rare classes first, the places left go to the others."""
+    shares, places = {}, limit
+    for left, label in zip(range(len(class_counts), 0, -1), sorted(class_counts, key=class_counts.get)):
+        taken = min(class_counts[label], places // left)
+        shares[label] = taken / class_counts[label] if class_counts[label] else 1.0
+        places -= taken
+    return shares
+
+
+def draw_fitting_rows(rows: DataFrame, class_counts: dict[int, int],
+                      limit: int = FITTING_ROWS) -> DataFrame:
+    """At most about ``limit`` of the weighted training rows, drawn per class by a hash of the id.
+
+    Weights grow by what their class lost, so the classes stay balanced.
+    """
+    shares = fitting_shares(class_counts, limit)
+    if all(share == 1 for share in shares.values()):
+        return rows
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("is_fraud").cast("int")]
+    place = F.pmod(F.xxhash64(F.lit("fit"), "txn_id"), F.lit(1_000_000)) / 1_000_000
+    return rows.where(place < share).withColumn("weight", F.col("weight") / share)
+
+
+def weighted_rows(features: DataFrame, limit: int = FITTING_ROWS) -> DataFrame:
+    """Rows labelled 0 or 1 with balanced class weights, laid out for fitting the forest."""
+    labelled = model_inputs(features).where(F.col("is_fraud").isin(0, 1))
+    counts = {r["is_fraud"]: r["count"] for r in labelled.groupBy("is_fraud").count().collect()}
+    total = sum(counts.values())
+    weight = F.lit(0.0)
+    for label, n in counts.items():
+        weight = F.when(F.col("is_fraud") == label, total / (len(counts) * n)).otherwise(weight)
+    rows = labelled.withColumn("weight", weight).withColumn("label", F.col("is_fraud").cast("double"))
+    partitions = training_partitions(min(total, limit), FOREST_ROWS_PER_PARTITION, FOREST_MIN_PARTITIONS)
+    return training_layout(draw_fitting_rows(rows, counts, limit), partitions)
+
+
+def boosting_pipeline() -> Pipeline:
+    """Gradient-boosted trees: shallow trees, each fitted to what the earlier ones miss."""
+    trees = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=40,
+                          maxDepth=5, stepSize=0.2, maxBins=128, seed=config.SEED, maxMemoryInMB=1024)
+    return Pipeline(stages=[_assembler(), trees])
+
+
 def forest_pipeline(**overrides) -> Pipeline:
     params = {**FOREST_PARAMS, **overrides}
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight",

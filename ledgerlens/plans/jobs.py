@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 
 from ledgerlens import config
 from ledgerlens.functions import risk
-from ledgerlens.operators import (dashboard, evaluation, history, labels, profiling, quality,
-                                  reports, sketches)
+from ledgerlens.operators import (dashboard, drift, evaluation, history, labels, profiling, quality,
+                                  reports, rings, sketches)
 from ledgerlens.operators import customers as customers_ops
 from ledgerlens.operators import features as features_ops
 from ledgerlens.operators import mart as mart_ops
 from ledgerlens.operators import payments as payment_ops
 from ledgerlens.ml import encoding, explain, split
+from ledgerlens.plans import backtest, next_model
 from ledgerlens.plans.incremental import IncrementalMart, merge_profiles_after_cut
 from ledgerlens.plans.model_run import FraudModelRun
 from ledgerlens.plans.warehouse import STAGING_COLUMNS, PaymentWarehouse
-from ledgerlens.sources import csv_lines, tables
+from ledgerlens.sources import csv_files, csv_lines, tables
 from ledgerlens.sources.store import TableStore
 
 
@@ -130,12 +131,10 @@ def reconcile_mart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each table contributes its totals as (name, count, money) rows; one small
     aggregate turns the rows into the single result row. The mart is counted as
-    it is stored, so rows lost there show; it is built if there is none.
+    it is stored, so rows lost there show; it is built if deliveries came after it.
     """
     wh = PaymentWarehouse(spark, data_dir)
-    stored_mart = wh.store.read_or_none("mart_transactions")
-    if stored_mart is None:
-        stored_mart = wh.publish_mart(run_tests=False)
+    stored_mart = wh.current_mart()
 
     def totals(df: DataFrame, measures: dict) -> DataFrame:
         cells = F.array(*[F.struct(F.lit(name).alias("name"),
@@ -328,16 +327,20 @@ def _classified_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.classify_lines(tables.csv_lines(spark, data_dir))
 
 
-def ingest_csv_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def ingest_csv_exports(spark: SparkSession, data_dir: str,
+                       lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Load the export files: store the typed rows and the quarantined lines.
 
+    ``lines`` are the files' lines, by default those of the line table in ``data_dir``.
+
     Both tables are written as new versions that become current only when
     complete, so a stopped run leaves the previous load in place and a rerun
     never doubles rows. Returns (loaded, quarantined) as stored.
     """
     wh = PaymentWarehouse(spark, data_dir)
     # Classify every line once; both outputs read the stored classification.
-    classified = wh.store.publish(_classified_csv(spark, data_dir), "csv_classified_lines")
+    classified = _classified_csv(spark, data_dir) if lines is None else csv_lines.classify_lines(lines)
+    classified = wh.store.publish(classified, "csv_classified_lines")
     loaded = wh.store.publish(csv_lines.loaded_rows(classified), "raw_transactions")
     quarantined = wh.store.publish(csv_lines.quarantined_lines(classified), "csv_quarantine")
     # The load's profile: shape, per-column types and missing values, and the
@@ -355,6 +358,16 @@ def ingest_payment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded
 
 
+def load_export_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Typed raw payment rows from the real CSV files below ``landing_dir``, keyed by file and line.
+
+    The raw table of that folder is replaced, and lines that cannot be loaded are set aside.
+    """
+    loaded, _ = ingest_csv_exports(
+        spark, landing_dir, csv_files.read_export_lines(spark, landing_dir, base=landing_dir))
+    return loaded
+
+
 def csv_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines that cannot be loaded, with the reason."""
     return csv_lines.quarantined_lines(_classified_csv(spark, data_dir))
@@ -402,8 +415,20 @@ def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 model features in order, plus the label, one row per mart row."""
-    m = PaymentWarehouse(spark, data_dir).mart
-    return encoding.encode_features(m, encoding.category_codes(m))
+    return _encoded(spark, data_dir)
+
+
+def _encoded(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    # The signals carry all that the model reads, so the profiles need no join; the
+    # codes are stored, so each of the three columns reads them instead of the payments.
+    wh = PaymentWarehouse(spark, data_dir)
+    codes = wh.store.publish(encoding.category_codes(wh.features), "category_codes")
+    return encoding.encode_features(wh.features, codes, keep=keep)
+
+
+def feature_drift_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature's distribution has moved from the first week."""
+    return drift.feature_drift(_encoded(spark, data_dir, keep=("transaction_hour",)))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,6 +458,17 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.compare()
 
 
+def backtest_forest_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest refitted before each week on what was known by then, judged on that week."""
+    return backtest.backtest_by_week(spark, PaymentWarehouse(spark, data_dir).payments,
+                                     tables.label_updates(spark, data_dir))
+
+
+def next_model_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oversampled and boosted candidates against the forest, with tuned thresholds; saves the best."""
+    return next_model.compare_candidates(FraudModelRun(spark, data_dir))
+
+
 def precision_recall_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a lower fraud threshold gains in recall and costs in precision, on the test rows."""
     return evaluation.threshold_report(FraudModelRun(spark, data_dir).forest_test_scores())
@@ -623,6 +659,11 @@ def transfer_cash_out_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.cash_outs_after_transfers(PaymentWarehouse(spark, data_dir).staged)
 
 
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts connected by fraudulent payments, after later decisions, with their ring's totals."""
+    return rings.fraud_rings(relabelled_warehouse(spark, data_dir).staged)
+
+
 def sender_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sender-hours with at least 10 payments in the trailing 24 hours."""
     return reports.sender_velocity(PaymentWarehouse(spark, data_dir).staged)

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.ml import encoding, explain, models, split
 from ledgerlens.operators import evaluation
 from ledgerlens.plans.warehouse import PaymentWarehouse
-from ledgerlens.sources import tables
-from ledgerlens.sources.store import TableStore, input_fingerprint, is_committed, mark_committed
+from ledgerlens.sources.store import TableStore, is_committed, mark_committed
 
 TEST_COLUMNS = ("txn_id", "actual_fraud", "fraud_probability", "predicted_fraud")
 
@@ -36,7 +35,7 @@ class FraudModelRun:
 
     @cached_property
     def input_tag(self) -> str:
-        return input_fingerprint(self.spark, [tables.table_path(self.data_dir, "raw_payments")])
+        return self.warehouse.input_tag
 
     @cached_property
     def store(self) -> TableStore:
@@ -86,7 +85,7 @@ class FraudModelRun:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
 
-    def _fit_and_save(self, name: str, pipeline, train: DataFrame) -> str:
+    def fit_and_save(self, name: str, pipeline, train: DataFrame) -> str:
         model = pipeline.fit(train)
         target = self.store.new_version_path(name)
         model.write().save(target)
@@ -101,10 +100,8 @@ class FraudModelRun:
 
     def _training_rows(self, partitions: int) -> DataFrame:
         rows = models.with_training_columns(self.matrix(), self.split(), self.weights())
-        total, _ = self._training_totals()
-        if total > models.FITTING_ROWS:
-            share = int(1_000_000 * models.FITTING_ROWS / total)
-            rows = rows.where(F.pmod(F.xxhash64(F.lit("fit"), "txn_id"), F.lit(1_000_000)) < share)
+        counts = {r["label"]: r["n_train"] for r in self.weights().collect()}
+        rows = models.draw_fitting_rows(rows, counts)
         return models.training_layout(rows, partitions)
 
     def forest_path(self, refit: bool = False) -> str:
@@ -113,7 +110,7 @@ class FraudModelRun:
             n, _ = self._training_totals()
             parts = models.training_partitions(n, models.FOREST_ROWS_PER_PARTITION,
                                                models.FOREST_MIN_PARTITIONS)
-            path = self._fit_and_save("forest", models.forest_pipeline(),
+            path = self.fit_and_save("forest", models.forest_pipeline(),
                                       self._training_rows(parts))
         return path
 
@@ -122,7 +119,7 @@ class FraudModelRun:
         if path is None:
             n, total = self._training_totals()
             parts = models.training_partitions(n, models.LOGISTIC_ROWS_PER_PARTITION)
-            path = self._fit_and_save("logistic", models.logistic_pipeline(total),
+            path = self.fit_and_save("logistic", models.logistic_pipeline(total),
                                       self._training_rows(parts))
         return path
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import customers, features, mart, payments, quality
 from ledgerlens.session import dataset_tag, store_dir
 from ledgerlens.sources import tables
-from ledgerlens.sources.store import TableStore
+from ledgerlens.sources.store import TableStore, input_fingerprint
 
 STAGING_COLUMNS = (
     "transaction_hour", "transaction_type", "amount", "sender_id", "sender_balance_before",
@@ -39,6 +39,11 @@ class PaymentWarehouse:
     def store(self) -> TableStore:
         return TableStore(self.spark, f"{store_dir(self.spark)}/{dataset_tag(self.data_dir)}")
 
+    @cached_property
+    def input_tag(self) -> str:
+        """Names the deliveries as they are now; new ones give another name."""
+        return input_fingerprint(self.spark, [tables.table_path(self.data_dir, "raw_payments")])
+
     @cached_property
     def raw(self) -> DataFrame:
         if self._raw is not None:
@@ -88,6 +93,8 @@ class PaymentWarehouse:
         profiles.createOrReplaceTempView(f"{prefix}int_customer_aggregates")
         stored_mart = self.store.publish(mart.build_mart(stored_features, profiles), table_name)
         stored_mart.createOrReplaceTempView(table_name)
+        self.store.publish(self.spark.createDataFrame([(self.input_tag,)], "input string"),
+                           f"{table_name}_input")
         if run_tests:
             results = quality.run_data_tests({
                 "stg_transactions": staged_view,
@@ -96,3 +103,10 @@ class PaymentWarehouse:
             })
             self.store.publish(results, f"{table_name}_data_tests")
         return stored_mart
+
+    def current_mart(self) -> DataFrame:
+        """The stored mart, built anew if deliveries have changed since it was written."""
+        noted = self.store.read_or_none("mart_transactions_input")
+        if noted is None or noted.first().input != self.input_tag:
+            return self.publish_mart(run_tests=False)
+        return self.store.read("mart_transactions")
