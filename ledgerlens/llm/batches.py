@@ -9,9 +9,38 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PORTION_CHARS = 1 << 20
+PORTION_BYTES = 4 << 20
+
+
+def _row_bytes(column: pa.Array) -> np.ndarray:
+    """Bytes of each value of a column, as far as its length varies."""
+    if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+        lengths = pc.binary_length(column)
+    elif pa.types.is_list(column.type):
+        lengths = pc.multiply(pc.list_value_length(column), 16)
+    else:
+        return np.zeros(len(column), np.int64)
+    return lengths.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in batches of about ``PORTION_BYTES``.
+
+    What a task holds then depends on the length of its longest row, not on how many
+    long rows meet in one batch. No row is cut and none is copied.
+    """
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        ends = np.cumsum(sum(map(_row_bytes, batch.columns)))
+        starts = [0, *(np.flatnonzero(np.diff(ends // PORTION_BYTES)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(starts, starts[1:]):
+            yield batch.slice(start, end - start)
 
 
 def portions(texts: Iterable[str | None]) -> Iterator[list[str]]:

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import new_folder, stored
+from ledgerlens.sources.intermediate import new_folder, stored
 
 WHITE_SPACE = "[ \\t-\\r]+"
 # Without preallocated files, a partition with few texts takes little disk.
@@ -90,9 +90,12 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                             F.col("value.count").alias("group_size"))
     marked = spark.read.parquet(folder).join(groups, "digest")
 
-    hits = marked.where("group_size > 1").select("doc_id", "digest").distinct()
-    told_apart = (docs.select(F.col(id_column).alias("doc_id"), text.alias("text"))
-                  .join(hits, "doc_id").groupBy("digest")
+    # Ids can repeat with other texts, so a text is looked up by both.
+    hits = marked.where("group_size > 1").select(
+        F.col("doc_id").alias("hit_id"), F.col("digest").alias("hit")).distinct()
+    own = docs.select(F.col(id_column).alias("doc_id"), text.alias("text"), digest(text).alias("digest"))
+    told_apart = (own.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("digest") == F.col("hit")),
+                           "left_semi").groupBy("digest")
                   .agg(F.min("text").alias("first"), F.max("text").alias("last"))
                   .where("first != last").select("digest").head(1))
     if told_apart:

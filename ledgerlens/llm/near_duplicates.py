@@ -32,9 +32,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.graph import components
+from ledgerlens.llm.batches import bounded
 from ledgerlens.llm.shingles import shingle_sequences, shingle_sets
-from ledgerlens.llm.storage import join_side, stored
+from ledgerlens.operators.components import components
+from ledgerlens.sources.intermediate import stored
 
 PERCENT = 80
 
@@ -48,6 +49,7 @@ FREQUENT = 8
 AROUND = 24
 FREQUENT_SHINGLES = 2_000_000
 
+REMEMBERED_SETS = 100_000
 SMALL_REGION = 64
 PIVOTS = 256
 
@@ -88,7 +90,7 @@ def _sampled(own: np.ndarray) -> np.ndarray:
 def _sets(docs: DataFrame) -> DataFrame:
     """Size, digest, sketch and sampled shingles of every document's set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             sets = list(shingle_sets(batch.column(1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, sets), pa.int64()),
@@ -119,7 +121,7 @@ def _frequent(docs: DataFrame, sets: DataFrame) -> np.ndarray:
                     .agg(F.collect_list("shingle").alias("found")), "frequent")
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             near = [np.empty(0, np.uint64)]
             for sequence, found in zip(shingle_sequences(batch.column(0)),
                                        batch.column(1).to_pylist()):
@@ -129,7 +131,7 @@ def _frequent(docs: DataFrame, sets: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.unique(np.concatenate(near)).view(np.int64))], names=["shingle"])
 
-    around = (docs.join(join_side(chosen), "id").select("text", "found")
+    around = (docs.join(chosen, "id").select("text", "found")
               .mapInArrow(look_around, "shingle bigint").distinct().toPandas())
     return np.sort(around["shingle"].to_numpy(np.int64).view(np.uint64))
 
@@ -141,12 +143,14 @@ def _region_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         seen: set[bytes] = set()
-        for batch in batches:
+        for batch in bounded(batches):
             found, owners = [], []
             for i, own in enumerate(shingle_sets(batch.column(1))):
                 digest = xxhash.xxh3_64_digest(own.tobytes()) + len(own).to_bytes(8, "big")
                 if not len(own) or digest in seen:
                     continue  # a copy of a set adds nothing to its regions
+                if len(seen) >= REMEMBERED_SETS:
+                    seen.clear()  # copies that come twice are only more work
                 seen.add(digest)
                 if len(common):
                     at = np.minimum(np.searchsorted(common, own), len(common) - 1)
@@ -167,7 +171,7 @@ def _decide(pairs: DataFrame, table: DataFrame, column: str,
             test: Callable[[bytes, bytes, int], bool]) -> DataFrame:
     """The pairs (a, b, sizes) for which ``test`` holds on a column of ``table``."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             values = (batch.column(c).to_pylist() for c in ("of_a", "of_b", "sizes"))
             kept = pa.array([test(*v) for v in zip(*values)], pa.bool_())
             yield batch.select(["a", "b", "sizes"]).filter(kept)
@@ -188,13 +192,13 @@ def _exact_links(docs: DataFrame, sets: DataFrame, sizes: DataFrame, pairs: Data
     wanted = stored(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "wanted")
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array((s.tobytes() for s in shingle_sets(batch.column(1))),
                                            pa.binary())],
                 names=["id", "shingles"])
 
-    texts = docs.join(join_side(wanted), "id").select("id", "text")
+    texts = docs.join(wanted, "id").select("id", "text")
     whole_sets = stored(texts.mapInArrow(whole, "id bigint, shingles binary"), "whole-sets")
     return stored(_decide(likely, whole_sets, "shingles", lambda a, b, _: linked(a, b)), "links")
 
@@ -208,18 +212,18 @@ def _with_partners(docs: DataFrame, sizes: DataFrame, regions: DataFrame) -> Dat
     wanted = stored(regions.select("id").distinct(), "wanted")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             for i, own in enumerate(shingle_sets(batch.column(1))):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(own.view(np.int64)),
                      batch.column(0).take(pa.array(np.full(len(own), i)))],
                     names=["shingle", "id"])
 
-    alone = (docs.join(join_side(wanted), "id").select("id", "text")
+    alone = (docs.join(wanted, "id").select("id", "text")
              .mapInArrow(spread, "shingle bigint, id bigint")
              .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("high"))
              .where("id = high").groupBy("id").agg(F.count("*").alias("alone")))
-    members = stored(regions.join(sizes, "id").join(join_side(stored(alone, "alone")), "id", "left")
+    members = stored(regions.join(sizes, "id").join(stored(alone, "alone"), "id", "left")
                      .fillna(0, "alone"), "members")
     smallest = members.groupBy("shingle").agg(F.min("n_shingles").alias("least"))
     return members.join(smallest, "shingle").where(
@@ -228,7 +232,7 @@ def _with_partners(docs: DataFrame, sizes: DataFrame, regions: DataFrame) -> Dat
 
 
 def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    labels = join_side(components(links)).withColumnRenamed("node", "id")
+    labels = components(links).withColumnRenamed("node", "id")
     return members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
 
 
@@ -254,10 +258,10 @@ def join_near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     entries = _region_entries(known, _frequent(known, sets.where("id IS NOT NULL")))
     shared = (entries.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"))
               .where("low != high").select("shingle"))
-    aliases = join_side(stored(first.where("first != id").select("id", "first").distinct(), "aliases"))
+    aliases = stored(first.where("first != id").select("id", "first").distinct(), "aliases")
     chosen = stored(sets.where("id IS NOT NULL").dropDuplicates(["id"])
                     .select("id", "n_shingles", "sketch"), "chosen-sets")
-    sizes = join_side(chosen.select("id", "n_shingles"))
+    sizes = chosen.select("id", "n_shingles")
     size_class = F.floor(F.log("n_shingles") / np.log(100 / PERCENT) - 1e-9)
     members = stored(entries.join(shared, "shingle").join(aliases, "id", "left")
                      .select("shingle", F.coalesce("first", "id").alias("id")).distinct()

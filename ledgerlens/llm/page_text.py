@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import texts_of
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.batches import bounded, texts_of
+from ledgerlens.sources.intermediate import stored
 
 # Elements without article text, whatever they hold.
 ASIDE_TAGS = frozenset("""
-aside button canvas datalist dialog footer form head header iframe input menu
+aside button canvas datalist dialog footer head header iframe input menu
 nav noscript object option script select style svg template textarea title
 """.split())
 # Names of such parts of the page in a class, id or role.
@@ -36,11 +36,12 @@ share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
 # Words that only say where such a part is or what it is made of, as in "ad-slot".
 FILLER_NAMES = frozenset("""
-area bar block bottom box buttons container desktop inner items left links list
-mobile outer page panel posts primary right secondary section site slot top
-unit widgets wrap wrapper x
+area bar block body bottom box buttons container desktop google inner items left
+links list main mobile outer page panel posts primary reader right secondary
+section site slot text thread top unit user users widgets wrap wrapper x
 """.split())
-ARTICLE_NAMES = frozenset(["articlebody", "main"])
+# Whole names of the part with the article.
+ARTICLE_NAMES = frozenset("articlebody article-body main main-content maincontent".split())
 BLOCK_TAGS = frozenset("""
 address article blockquote body caption dd details div dl dt figcaption figure
 h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot
@@ -68,8 +69,9 @@ def names_aside(name: str) -> bool:
 class PageReader(HTMLParser):
     """Collects the text blocks of a page and whether each is inside an article."""
 
-    def __init__(self) -> None:
+    def __init__(self, form_is_page: bool = False) -> None:
         super().__init__(convert_charrefs=True)
+        self.form_is_page = form_is_page
         self.open: list[tuple[str, int, int]] = []  # tag, aside, in an article
         self.pieces: list[str] = []
         self.blocks: list[tuple[int, str]] = []
@@ -84,7 +86,7 @@ class PageReader(HTMLParser):
         self.pieces = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCK_TAGS or tag in ASIDE_TAGS:
+        if tag in BLOCK_TAGS or tag in ASIDE_TAGS or tag == "form":
             self.end_block()
         elif tag == "br":
             self.pieces.append(" ")
@@ -105,14 +107,15 @@ class PageReader(HTMLParser):
                 aside, article = SHOWN, ARTICLE if tag == "main" else UNSURE_ARTICLE
             article = article or ARTICLE
         else:
-            if tag not in ("html", "body") and any(map(names_aside, names)):
+            if tag == "form" and not self.form_is_page or (
+                    tag not in ("html", "body") and any(map(names_aside, names))):
                 aside = max(aside, ASIDE_BY_NAME)
-            if any(not ARTICLE_NAMES.isdisjoint(NAME.findall(name)) for name in names):
+            if not ARTICLE_NAMES.isdisjoint(names):
                 article = article or ARTICLE
         self.open.append((tag, aside, article))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCK_TAGS or tag in ASIDE_TAGS:
+        if tag in BLOCK_TAGS or tag in ASIDE_TAGS or tag == "form":
             self.end_block()
         if any(tag == name for name, _, _ in self.open):
             while self.open.pop()[0] != tag:
@@ -123,16 +126,23 @@ class PageReader(HTMLParser):
             self.pieces.append(data)
 
 
+def _read(html: str, form_is_page: bool = False) -> PageReader:
+    reader = PageReader(form_is_page)
+    reader.feed(html)
+    reader.close()
+    reader.end_block()
+    return reader
+
+
 def read_page(html: str | None) -> tuple[list[str], bool]:
     """Text lines of a page, and whether they are those of a marked article.
 
     Articles in a part named like a sidebar are teasers if the page has more
-    article text elsewhere.
+    article text elsewhere. A form is no text, unless the page has no other.
     """
-    reader = PageReader()
-    reader.feed(html or "")
-    reader.close()
-    reader.end_block()
+    reader = _read(html or "")
+    if not reader.blocks and "<form" in (html or "").lower():
+        reader = _read(html, form_is_page=True)
     size = [sum(len(text) for inside, text in reader.blocks if inside == kind)
             for kind in (UNSURE_ARTICLE, ARTICLE)]
     least = UNSURE_ARTICLE if size[0] > size[1] else ARTICLE
@@ -194,7 +204,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     becomes one blank. Rows with null or repeated ids or URLs stay apart.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             if batch.num_rows:
                 lines, marked = zip(*map(read_page, texts_of(batch.column(2))))
                 yield pa.RecordBatch.from_arrays(
@@ -202,7 +212,7 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
                      pa.array(marked, pa.bool_())], names=["id", "url", "lines", "marked"])
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             kept = []
             for row in batch.select(["path", "lines", "previous", "next"]).to_pylist():
                 sides = [s for s in (row["previous"], row["next"]) if s]

@@ -28,8 +28,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.batches import texts_of
-from ledgerlens.llm.storage import stored
+from ledgerlens.llm.batches import bounded, texts_of
+from ledgerlens.sources.intermediate import stored
 
 # Words that insult a person or a group.
 INSULTS = frozenset("""
@@ -109,7 +109,7 @@ def learn_toxic_stems(docs: DataFrame, marked: DataFrame) -> frozenset[str]:
     drawn = marked.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             held = (Counter(), Counter())
             for text, toxic in zip(texts_of(batch.column(0)), batch.column(1).to_pylist()):
                 words = set(map(str.lower, ALPHANUMERIC.findall(text or "")))
@@ -134,7 +134,7 @@ def measured(docs: DataFrame, toxic_stems: frozenset[str] = frozenset()) -> Data
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stems = shared.value
-        for batch in batches:
+        for batch in bounded(batches):
             if batch.num_rows:
                 votes, features = zip(*(measure(t, stems) for t in texts_of(batch.column(1))))
                 yield pa.RecordBatch.from_arrays(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.storage import stored
+from ledgerlens.sources.intermediate import stored
 
 QUOTE_MARKS = r"^(?:[ \t]*>)+"
 
@@ -27,7 +27,7 @@ def _lines(text: Column) -> Column:
 
 
 def _passages(messages: DataFrame) -> DataFrame:
-    """Hash and length of each passage: a paragraph of one quote level, or one line of it.
+    """Hash, length and lines of each passage: a paragraph of one quote level, or one line of it.
 
     Case and line breaks do not count, since replies wrap what they quote.
     """
@@ -43,15 +43,20 @@ def _passages(messages: DataFrame) -> DataFrame:
         "message", "conv_id", "turn", "lines", F.posexplode("starts").alias("n", "start"),
         "starts")
     stop = F.coalesce(F.get("starts", F.col("n") + 1), F.size("lines") + 1)
-    own = placed.select("message", "conv_id", "turn", F.slice(
+    own = placed.select("message", "conv_id", "turn", "start", F.slice(
         "lines", F.col("start"), stop - F.col("start")).alias("own"))
+    def unit(passage: Column, first: Column, last: Column) -> Column:
+        return F.struct(passage.alias("passage"), first.alias("first"), last.alias("last"))
+
     bodies = F.transform("own", lambda x: F.trim(x["body"]))
-    units = F.array_distinct(F.concat(F.array(F.array_join(bodies, " ")), bodies))
+    whole = unit(F.array_join(bodies, " "), F.col("start"), F.col("start") + F.size("own") - 1)
+    units = F.concat(F.filter(F.array(whole), lambda _: F.size("own") > 1),
+                     F.transform(bodies, lambda body, i: unit(body, F.col("start") + i, F.col("start") + i)))
     return (own.select("message", "conv_id", "turn", F.col("own")[0]["level"].alias("level"),
-                       F.explode(units).alias("passage"))
+                       F.explode(units).alias("unit")).select("message", "conv_id", "turn", "level", "unit.*")
             .withColumn("passage", F.lower(F.trim(F.regexp_replace("passage", r"\s+", " "))))
             .where("passage != ''")
-            .select("message", "conv_id", "turn", "level",
+            .select("message", "conv_id", "turn", "level", "first", "last",
                     F.xxhash64("passage", F.reverse("passage")).alias("hash"),
                     F.char_length("passage").alias("size")))
 
@@ -65,8 +70,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
     belong to the earliest. Returns one row per input row, sorted by
     conversation, thread and depth: ``conv_id``, ``thread`` (turn of the first
     message), ``depth`` (replies down from it), ``turn``, ``reply_to``,
-    ``role``, ``text`` without quotes and ``formatted``, the text under a role
-    header. Lines keep their indentation. A message without known quotes starts a thread; so does one whose
+    ``role``, ``text`` without those quotes and ``formatted``, the text under a role
+    header. Quotes from elsewhere stay, and lines keep their indentation. In
+    ``formatted``, ``<|`` in a text becomes ``< |``, so that no text can pass for a
+    header. A message without known quotes starts a thread; so does one whose
     conversation or turn is null. Null texts count as empty.
     """
     numbered = stored(messages.select(
@@ -76,8 +83,11 @@ def link_replies(messages: DataFrame) -> DataFrame:
                       "passages")
     originals = (passages.where("level = 0").groupBy("conv_id", "hash")
                  .agg(F.min(F.struct("turn", "message")).alias("original")))
-    quotes = passages.where("level > 0").join(originals, ["conv_id", "hash"])
-    parents = (quotes.where("original.turn < turn").groupBy("message", "original")
+    quotes = stored(passages.where("level > 0").join(originals, ["conv_id", "hash"])
+                    .where("original.turn < turn"), "quotes")
+    known = quotes.groupBy("message").agg(F.array_distinct(F.flatten(F.collect_list(
+        F.sequence("first", "last")))).alias("known"))
+    parents = (quotes.dropDuplicates(["message", "hash"]).groupBy("message", "original")
                .agg(F.min("level").alias("level"), F.sum("size").alias("size"))
                .groupBy("message").agg(F.max_by("original", F.struct(
                    -F.col("level"), "size", "original")).alias("parent"))
@@ -100,12 +110,16 @@ def link_replies(messages: DataFrame) -> DataFrame:
     first = numbered.select(F.col("message").alias("top"), F.col("turn").alias("thread"))
     placed = reach.join(first, "top").join(linked, "message").select(
         "message", "thread", "depth", "reply_to")
-    text = F.regexp_replace(F.array_join(F.transform(
-        F.filter("lines", lambda x: x["level"] == 0), lambda x: x["body"]), "\n"), r"^\s*\n|\s+$", "")
-    return (numbered.join(placed, "message", "left")
+    # Quotes that no earlier message holds are part of the message.
+    quoted_here = F.coalesce("known", F.array().cast("array<int>"))
+    own_lines = F.filter("lines", lambda x, i: (x["level"] == 0) | (
+        (F.trim(x["body"]) != "") & ~F.array_contains(quoted_here, i + 1)))
+    text = F.regexp_replace(F.array_join(F.transform(own_lines, lambda x: F.concat(
+        F.repeat(F.lit(">"), x["level"]), x["body"])), "\n"), r"^\s*\n|\s+$", "")
+    return (numbered.join(placed, "message", "left").join(known, "message", "left")
             .select("conv_id", F.coalesce("thread", "turn").alias("thread"),
                     F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "reply_to", "role",
                     text.alias("text"))
             .withColumn("formatted", F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")),
-                                              F.lit("|>\n"), "text"))
+                                              F.lit("|>\n"), F.replace("text", F.lit("<|"), F.lit("< |"))))
             .orderBy("conv_id", "thread", "depth", "turn"))

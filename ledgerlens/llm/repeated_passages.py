@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerlens.llm.batches import texts_of
-from ledgerlens.llm.storage import join_side, stored
+from ledgerlens.llm.batches import bounded, texts_of
+from ledgerlens.sources.intermediate import stored
 
 MIN_WORDS = 50
 CHANCE_WORDS = 3
@@ -67,7 +67,7 @@ def _segments(docs: DataFrame, min_words: int) -> DataFrame:
     longest = min_words // 2 + 1  # so the first and the last run hold all words between them
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             owners, places, counts, lengths, anchors, digests = [], [], [], [], [], []
             for i, text in enumerate(texts_of(batch.column(1))):
                 runs, lowest = hashed_runs(text, min_words)
@@ -100,7 +100,7 @@ def _segments(docs: DataFrame, min_words: int) -> DataFrame:
 def _runs_of(docs: DataFrame, segments: DataFrame, min_words: int) -> DataFrame:
     """Hash of every single run of some segments (id, at, n, digest), by place in the segment."""
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             for i, (text, own) in enumerate(zip(texts_of(batch.column(1)), batch.column(2))):
                 runs, _ = hashed_runs(text, min_words)
                 at, n, digests = (own.values.field(k).to_numpy() for k in ("at", "n", "digest"))
@@ -115,7 +115,7 @@ def _runs_of(docs: DataFrame, segments: DataFrame, min_words: int) -> DataFrame:
 
     wanted = stored(segments.groupBy("id").agg(
         F.collect_list(F.struct("at", "n", "digest")).alias("own")), "places")
-    return docs.join(join_side(wanted), "id").select("id", "text", "own").mapInArrow(
+    return docs.join(wanted, "id").select("id", "text", "own").mapInArrow(
         look, "id bigint, digest bigint, place int, hash bigint")
 
 
@@ -184,7 +184,7 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "
     held = stored(single.union(alike), "holders")
 
     def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             repeats, holders = [], []
             for words, found in zip(batch.column(1).to_pylist(), batch.column(2)):
                 joined = stretches(list(zip(*(found.values.field(k).to_pylist() for k in range(3)))),
@@ -227,10 +227,17 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str =
 
     All rows and columns stay. A copy of an earlier document is left with an
     empty text, a null text stays null, and a text without repeats is unchanged.
+    Rows that repeat an id count one after the other.
     """
+    named = docs.where(F.col(id_column).isNotNull())
+    if named.groupBy(id_column).count().where("count > 1").head(1):
+        # Numbers in the order of the ids, each row its own.
+        numbered = stored(docs.repartitionByRange(id_column).sortWithinPartitions(id_column).withColumn(
+            "_row", F.when(F.col(id_column).isNotNull(), F.monotonically_increasing_id())), "numbered")
+        return remove_repeats(numbered, min_words, "_row", text_column).drop("_row")
     repeats = stored(find_repeats(docs, min_words, id_column, text_column)
                      .select(F.col(id_column).alias("_repeats_id"),
                              F.col("repeats").alias("_repeats")), "repeats")
-    marked = docs.join(join_side(repeats), F.col(id_column) == F.col("_repeats_id"), "left")
+    marked = docs.join(repeats, F.col(id_column) == F.col("_repeats_id"), "left")
     return marked.withColumn(text_column, without_words(text_column, "_repeats")).drop(
         "_repeats_id", "_repeats")

@@ -89,7 +89,7 @@ def test_replies_follow_their_quotes(spark):
     found = {r.turn: (r.thread, r.depth, r.reply_to, r.text) for r in link_replies(messages).collect()}
     assert found == {0: (0, 0, None, "Where is the\nfile?"), 1: (1, 0, None, "On the shelf."),
                      2: (0, 1, 0, "I found it."), 3: (0, 2, 2, "Good."), 4: (4, 0, None, ""),
-                     None: (None, 0, None, "")}
+                     None: (None, 0, None, "> lost")}
 
 
 def test_indentation_of_messages_stays(spark):
