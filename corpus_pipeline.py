@@ -19,15 +19,15 @@ from ledgerlens.llm.near_duplicates import join_near_duplicates
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.quality import classify
 from ledgerlens.llm.repeated_passages import remove_repeats
-from ledgerlens.llm.storage import join_side, stored
 from ledgerlens.llm.vocabulary import tokenizer_file
+from ledgerlens.sources.intermediate import stored
 from ledgerlens.sources.tables import read_table
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` less the rows whose id ``dropped`` names."""
     dropped = stored(dropped.select("doc_id").where("doc_id IS NOT NULL").distinct(), "dropped")
-    return docs.join(join_side(dropped), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def _with_every_id(stage: Callable) -> Callable:
