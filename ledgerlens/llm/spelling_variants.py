@@ -94,12 +94,17 @@ def near_words(words: DataFrame) -> DataFrame:
     rarest = F.array_sort(F.transform("grams", lambda g: F.struct(g.held_by, g.gram)))
     lists = grams.select("id", "longer", F.explode(F.array_distinct(F.slice(
         rarest, F.lit(1), touched + 1))).alias("entry")).select("id", "longer", "entry.gram")
-    index = stored(lists.join(numbered, "id").select("longer", "gram", "word", "size"), "gram-lists")
+    # One edit leaves the first or the last half of both words alone.
+    half = F.floor((F.col("longer") - 1) / 2).cast("int")
+    index = stored(lists.join(numbered, "id").select(
+        "longer", "gram", "word", "size", F.substr("word", F.lit(1), half).alias("head"),
+        F.substr("word", F.col("size") - half + 1, half).alias("tail")), "gram-lists")
 
     one, other = index.alias("one"), index.alias("other")
     near = ((F.col("one.longer") == F.col("other.longer")) & (F.col("one.gram") == F.col("other.gram"))
             & (F.col("one.word") < F.col("other.word"))
             & (F.greatest("one.size", "other.size") == F.col("one.longer"))
+            & ((F.col("one.head") == F.col("other.head")) | (F.col("one.tail") == F.col("other.tail")))
             & (F.levenshtein("one.word", "other.word", 1) == 1))
     return one.join(other, near).select(F.col("one.word").alias("a"), F.col("other.word").alias("b")).distinct()
 
