@@ -600,6 +600,13 @@ select step,
 from p where step between 1 and 744 group by step
 """
 
+STREAM_CLOSED_HOURS = f"""
+with h as ({STREAM_HOURLY_FRAUD_COUNTS})
+select step, to_timestamp(1772323200 + step * 3600 + 86400) as closes_at, n_txn, n_fraud
+from h where n_txn > 0
+  and to_timestamp(1772323200 + step * 3600 + 86400) < (select max(received_at) from raw_payments)
+"""
+
 SENDER_HISTORY = f"""
 with p as (
     select *, sender_id <> '' and transaction_hour between 1 and 744 as placed
