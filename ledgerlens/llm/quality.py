@@ -25,7 +25,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import bounded, texts_of
@@ -170,17 +170,25 @@ def estimate_posteriors(votes: np.ndarray, times: np.ndarray, rounds: int = 200)
     return belief
 
 
-def _with_posterior(table: DataFrame, fault: str) -> DataFrame:
-    """Replace the votes on a fault by its posterior; there are at most 27 patterns."""
-    patterns = table.groupBy(fault).agg(F.count("*").alias("times")).collect()
-    if not patterns:
-        return table.withColumn(fault, F.lit(None).cast("double"))
-    posteriors = estimate_posteriors(np.array([row[fault] for row in patterns]),
-                                     np.array([row["times"] for row in patterns]))
-    known = table.sparkSession.createDataFrame(
-        [(row[fault], float(p)) for row, p in zip(patterns, posteriors)],
-        f"{fault} array<int>, posterior double")
-    return table.join(F.broadcast(known), fault).drop(fault).withColumnRenamed("posterior", fault)
+def _with_posteriors(table: DataFrame) -> DataFrame:
+    """Replace the votes on each fault by its posterior; a fault has at most 27 patterns of votes."""
+    def pattern(fault: str) -> Column:
+        return F.concat_ws(" ", F.col(fault).cast("array<string>"))
+
+    cells = F.array(*[F.struct(F.lit(f).alias("fault"), pattern(f).alias("votes")) for f in FAULTS])
+    times = {(r.fault, r.votes): r["count"] for r in
+             table.select(F.inline(cells)).groupBy("fault", "votes").count().collect()}
+    posteriors = {}
+    for fault in FAULTS:
+        seen = sorted(votes for of, votes in times if of == fault)
+        if not seen:
+            posteriors[fault] = F.lit(None).cast("double")
+            continue
+        found = estimate_posteriors(np.array([list(map(int, votes.split())) for votes in seen]),
+                                    np.array([times[fault, votes] for votes in seen]))
+        known = F.create_map(*[F.lit(x) for pair in zip(seen, found.tolist()) for x in pair])
+        posteriors[fault] = known[pattern(fault)]
+    return table.withColumns(posteriors)
 
 
 def train(judged: DataFrame, training_rows: int = TRAINING_ROWS) -> PipelineModel | None:
@@ -219,9 +227,7 @@ def classify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     docs = docs.select(id_column, text_column)
     stems = learn_toxic_stems(docs, marked) if marked is not None else frozenset()
     judged = stored(measured(docs, stems), "votes")
-    for fault in FAULTS:
-        judged = _with_posterior(judged, fault)
-    judged = judged.withColumn("posterior", F.greatest(*FAULTS))
+    judged = _with_posteriors(judged).withColumn("posterior", F.greatest(*FAULTS))
     model = train(judged, training_rows)
     unfit = F.col("posterior") if model is None else vector_to_array("probability")[1]
     scored = judged if model is None else model.transform(judged)
