@@ -67,8 +67,8 @@ def merge_partials(*partials: DataFrame) -> DataFrame:
     return union.groupBy("sender_id").agg(*aggs)
 
 
-def finalize_profiles(partials: DataFrame) -> DataFrame:
-    """Turn partial sums into the profile columns.
+def finalize_profiles(partials: DataFrame, *also: str) -> DataFrame:
+    """Turn partial sums into the profile columns, followed by the columns ``also``.
 
     Means and rates are computed exactly from the sums and rounded half away
     from zero only at the end, never re-derived from a rounded mean.
@@ -87,9 +87,16 @@ def finalize_profiles(partials: DataFrame) -> DataFrame:
         F.col("zero_sum").cast("bigint").alias("times_balance_hit_zero"),
         *[F.col(col).cast("bigint").alias(col) for _, col in TYPE_COUNT_COLUMNS],
         customer_segment(total_spend).alias("customer_segment"),
+        *also,
     )
 
 
+def profiles_with_sums(partials: DataFrame) -> DataFrame:
+    """Profiles, each with the sums and counts it comes from in the struct ``sums``."""
+    sums = F.struct(*PARTIAL_MERGE).alias("sums")
+    return finalize_profiles(partials.select("*", sums), "sums")
+
+
 def customer_aggregates(features: DataFrame) -> DataFrame:
     """One profile per sender; null senders form one profile of their own."""
     return finalize_profiles(profile_partials(features))

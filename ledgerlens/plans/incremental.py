@@ -1,11 +1,10 @@
 """Keeping the mart and the customer profiles current from new deliveries.
 
-State lives in append-only batch logs under one folder: the first delivery
-of each payment, its features, and per-sender partial sums. A run reads only
-deliveries received after the stored high-water mark, drops payments already
-seen, and appends one batch to each log. Its run record, written last, is the
-commit point: batches of a run without a record are ignored, and a rerun
-replaces them, so a stop at any moment loses nothing and doubles nothing.
+Both are stored in sender buckets. A run reads only deliveries received after
+the stored high-water mark, drops payments already seen, and rewrites the
+buckets of the senders that paid. Its run record, written last, is the commit
+point: what a run without a record wrote is ignored, and a rerun replaces it,
+so a stop at any moment loses nothing and doubles nothing.
 
 Profiles are always finished from merged sums and counts, never from rounded
 means, so any split of the deliveries into runs gives the full-build result.
@@ -19,37 +18,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from ledgerlens.operators import customers, features, mart, payments
-from ledgerlens.sources.store import BatchLog, TableStore
+from ledgerlens.operators import features, mart, payments
+from ledgerlens.plans.stored_profiles import StoredProfiles
+from ledgerlens.sources.buckets import BucketTable
+from ledgerlens.sources.store import BatchLog
 
 RUN_SCHEMA = StructType([StructField("run_id", LongType()),
                          StructField("high_water", TimestampType())])
 
 
 class IncrementalMart:
-    """Mart state in ``root``, fed from a raw deliveries DataFrame.
-
-    Each run appends the new payments and their features, and writes a full
-    snapshot of the per-sender partial sums (previous snapshot merged with
-    the run's delta). Work per run is proportional to the new deliveries plus
-    the number of senders, never to the whole history. The mart is the
-    stored features joined to the finished profiles of the latest snapshot;
-    ``publish_mart`` materialises it as a stored table when wanted.
+    """The mart in ``root``, fed from a raw deliveries DataFrame.
+
+    A payment changes the profile columns of every row of its sender, so a run
+    rewrites the buckets of the senders it touches and leaves the files of the
+    others alone. Payments without a sender have no profile and never change:
+    each run puts its own in a bucket that no later run writes.
     """
 
     def __init__(self, spark: SparkSession, raw: DataFrame, root: str):
         self.spark = spark
         self.raw = raw
-        self.root = root.rstrip("/")
-        self.runs = BatchLog(spark, f"{self.root}/runs")
-        self.payments = BatchLog(spark, f"{self.root}/payments")
-        self.features = BatchLog(spark, f"{self.root}/features")
-        self.partials = BatchLog(spark, f"{self.root}/partials")
-        self.published = TableStore(spark, f"{self.root}/published")
-        empty = features.add_transaction_features(
-            payments.stage_payments(spark.createDataFrame([], raw.schema)))
-        self._feature_schema = empty.schema
-        self._partial_schema = customers.profile_partials(empty).schema
+        root = root.rstrip("/")
+        self.runs = BatchLog(spark, f"{root}/runs")
+        self.payments = BatchLog(spark, f"{root}/payments")
+        self.profiles = StoredProfiles(spark, root, raw.schema)
+        empty = _features_of(spark.createDataFrame([], raw.schema))
+        self.table = BucketTable(spark, f"{root}/mart",
+                                 mart.build_mart(empty, self.profiles.read(below=0)).schema,
+                                 self.profiles.table.n_buckets)
 
     def _last_run(self) -> tuple[int, datetime | None]:
         rows = self.runs.read(RUN_SCHEMA).collect()
@@ -58,12 +55,6 @@ class IncrementalMart:
         last = max(rows, key=lambda r: r.run_id)
         return last.run_id, last.high_water
 
-    def _partials_after(self, run_id: int) -> DataFrame:
-        path = self.partials.committed().get(run_id) if run_id >= 0 else None
-        if path is None:
-            return self.spark.createDataFrame([], self._partial_schema)
-        return self.spark.read.schema(self._partial_schema).parquet(path)
-
     def refresh(self, until: datetime | None = None) -> DataFrame:
         """Process deliveries received after the stored mark (and up to ``until``)."""
         last_id, high_water = self._last_run()
@@ -80,53 +71,43 @@ class IncrementalMart:
                                     self.payments.read(self.raw.schema, below=run_id))
         self.payments.write(firsts.sortWithinPartitions("txn_id"), run_id)
         batch = self.spark.read.schema(self.raw.schema).parquet(self.payments.committed()[run_id])
-        self.features.write(features.add_transaction_features(payments.stage_payments(batch)),
-                            run_id)
-        delta = customers.profile_partials(self.spark.read.schema(self._feature_schema)
-                                           .parquet(self.features.committed()[run_id]))
-        self.partials.write(customers.merge_partials(self._partials_after(last_id), delta), run_id)
+        new_features = _features_of(batch)
+        self.profiles.add(new_features, run_id)
+        self._rewrite_touched(new_features, run_id)
         # The run record is the commit point of everything written above.
         self.runs.write(self.spark.createDataFrame([(run_id, mark)], RUN_SCHEMA), run_id)
         return self.mart()
 
-    def profiles(self) -> DataFrame:
-        last_id, _ = self._last_run()
-        return customers.finalize_profiles(self._partials_after(last_id))
+    def _rewrite_touched(self, new_features: DataFrame, run_id: int) -> None:
+        sender = F.col("sender_id")
+        touched = self.table.buckets_with(new_features.where(sender.isNotNull()), "sender_id")
+        columns = ["txn_id", *mart.MART_FEATURE_COLUMNS]
+        rows = (self.table.read(run_id, touched).select(columns)
+                .unionByName(new_features.select(columns)))
+        bucket = (F.when(sender.isNull(), F.lit(-1 - run_id))
+                  .otherwise(self.table.bucket_of("sender_id")))
+        self.table.write(mart.build_mart(rows, self.profiles.read(run_id + 1, touched)),
+                         bucket, run_id)
 
     def mart(self) -> DataFrame:
-        """Stored features of every committed run joined to the current profiles."""
+        """The stored mart as of the last finished run."""
         last_id, _ = self._last_run()
-        feats = self.features.read(self._feature_schema, below=last_id + 1)
-        return mart.build_mart(feats, self.profiles())
+        return self.table.read(below=last_id + 1)
 
-    def publish_mart(self) -> DataFrame:
-        """Materialise the current mart as a stored table (replacing the previous one)."""
-        return self.published.publish(self.mart(), "mart")
 
+def merge_profiles_after_cut(raw: DataFrame, cut: datetime, profiles: StoredProfiles) -> DataFrame:
+    """Stored profiles of deliveries before ``cut``, merged with the deliveries from then on.
 
-def merge_profiles_after_cut(raw: DataFrame, cut: datetime, store: TableStore) -> DataFrame:
-    """Profiles of deliveries before ``cut``, merged with the batch from ``cut`` on.
-
-    The stored side keeps mergeable sums and counts; payments already counted
-    before the cut are not counted again. The merged profiles replace the
-    stored ones for touched senders and keep the rest: the result equals a
-    full recompute.
+    The stored side is built on first use and kept. Payments delivered before the
+    cut are not counted again, so the result equals a full recompute.
     """
     before = raw.where(F.col("received_at") < F.lit(cut))
-    after = raw.where(F.col("received_at") >= F.lit(cut))
-    old_features = features.add_transaction_features(
-        payments.stage_payments(payments.dedupe_payments(before)))
-    stored = store.publish(customers.profile_partials(old_features), "profile_partials")
-    seen = before.select("txn_id").distinct()
-    new_payments = payments.dedupe_payments(after).join(seen, "txn_id", "left_anti")
-    delta = customers.profile_partials(
-        features.add_transaction_features(payments.stage_payments(new_payments)))
-    touched = delta.select("sender_id")
-    merged = customers.merge_partials(
-        stored.join(touched, stored["sender_id"].eqNullSafe(touched["sender_id"]), "left_semi"),
-        delta)
-    untouched = stored.join(touched, stored["sender_id"].eqNullSafe(touched["sender_id"]),
-                            "left_anti")
-    all_partials = untouched.unionByName(merged)
-    store.publish(all_partials, "profile_partials")
-    return store.publish(customers.finalize_profiles(all_partials), "customer_profiles")
+    if not profiles.holds(0):
+        profiles.add(_features_of(payments.dedupe_payments(before)), 0)
+    after = payments.dedupe_payments(raw.where(F.col("received_at") >= F.lit(cut)))
+    profiles.add(_features_of(payments.drop_seen(after, before)), 1)
+    return profiles.read()
+
+
+def _features_of(deduplicated: DataFrame) -> DataFrame:
+    return features.add_transaction_features(payments.stage_payments(deduplicated))

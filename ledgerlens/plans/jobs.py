@@ -24,9 +24,9 @@ from ledgerlens.ml import encoding, explain, split
 from ledgerlens.plans import backtest, next_model
 from ledgerlens.plans.incremental import IncrementalMart, merge_profiles_after_cut
 from ledgerlens.plans.model_run import FraudModelRun
+from ledgerlens.plans.stored_profiles import StoredProfiles
 from ledgerlens.plans.warehouse import STAGING_COLUMNS, PaymentWarehouse
 from ledgerlens.sources import csv_files, csv_lines, tables
-from ledgerlens.sources.store import TableStore
 
 
 def dedupe_raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -616,24 +616,23 @@ def refresh_mart_incremental(spark: SparkSession, data_dir: str,
                              cuts=WEEKLY_CUTS) -> DataFrame:
     """Keep the stored mart current run by run from newly received deliveries.
 
-    Each run picks up deliveries after the stored high-water mark. Replaying
-    the table as weekly runs (or resuming after a stop) ends with the same
-    mart as a full rebuild.
+    Each run picks up deliveries after the stored high-water mark and rewrites
+    the sender buckets they touch. Replaying the table as weekly runs (or
+    resuming after a stop) ends with the same mart as a full rebuild.
     """
     wh = PaymentWarehouse(spark, data_dir)
-    state = IncrementalMart(spark, wh.raw, f"{wh.store.root}/incremental_mart")
+    state = IncrementalMart(spark, wh.raw, f"{wh.store.root}/mart_by_sender")
     for cut in cuts:
         state.refresh(until=cut)
-    state.refresh()
-    return state.publish_mart()
+    return state.refresh()
 
 
 def merge_customer_aggregates(spark: SparkSession, data_dir: str,
                               cut: datetime = PROFILE_MERGE_CUT) -> DataFrame:
     """Profiles stored before the cut merged with the deliveries from the cut on."""
     wh = PaymentWarehouse(spark, data_dir)
-    store = TableStore(spark, f"{wh.store.root}/profile_merge")
-    return merge_profiles_after_cut(wh.raw, cut, store)
+    root = f"{wh.store.root}/profiles_by_sender/{cut:%Y%m%dT%H%M%S}"
+    return merge_profiles_after_cut(wh.raw, cut, StoredProfiles(spark, root, wh.raw.schema))
 
 
 # ---------------------------------------------------------------- dashboard

@@ -156,7 +156,7 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _listing(self, path: str) -> list[str]:
+    def subfolders(self, path: str) -> list[str]:
         fs, jpath = _fs_and_path(self.spark, path)
         if not fs.exists(jpath):
             return []
@@ -164,20 +164,21 @@ class BatchLog:
 
     def committed(self) -> dict[int, str]:
         out = {}
-        for name in self._listing(self.root):
+        for name in self.subfolders(self.root):
             if not name.startswith("batch_id="):
                 continue
             batch = int(name.split("=", 1)[1])
             folder = f"{self.root}/{name}"
-            done = [a for a in self._listing(folder)
+            done = [a for a in self.subfolders(folder)
                     if path_exists(self.spark, f"{folder}/{a}/_SUCCESS")]
             if done:
                 out[batch] = f"{folder}/{done[-1]}"
         return out
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
         attempt = f"attempt={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/batch_id={batch_id:012d}/{attempt}")
+        (df.write.mode("errorifexists").partitionBy(*partition_by)
+         .parquet(f"{self.root}/batch_id={batch_id:012d}/{attempt}"))
 
     def read(self, schema, below: int | None = None) -> DataFrame:
         paths = [p for b, p in sorted(self.committed().items()) if below is None or b < below]
