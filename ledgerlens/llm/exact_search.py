@@ -22,6 +22,8 @@ SCALE = 1024
 BINS = 1024
 CANDIDATES_IN_BLOCK = 2048
 QUERIES_IN_BLOCK = 512
+# Scores stay below this, so that the distance between two fits 64 bits.
+HIGHEST_SCORE = 2 ** 62
 
 
 def whole_numbers(vector: Column) -> Column:
@@ -52,11 +54,15 @@ def _scored(batches: Iterator[pa.RecordBatch], exact_floats: bool):
             queries = batch.column("query_block_rows").slice(i, 1).flatten()
             query_ids, q = _matrix(queries)
             ids, c = _matrix(batch.column("block_rows").slice(i, 1).flatten())
-            if exact_floats:
-                scores = (q @ c.T).astype(np.int64)
-            else:
+            own = query_ids[:, None] == ids[None, :]
+            scores = q @ c.T
+            scores[own] = 0
+            if not exact_floats:
+                # Rounded scores tell whether the whole-number ones are in range.
+                if np.abs(scores).max() >= HIGHEST_SCORE * (1 - 1e-6):
+                    raise ValueError("these vectors have inner products beyond 62 bits")
                 scores = q.astype(np.int64) @ c.astype(np.int64).T
-            yield queries, query_ids, ids, scores, query_ids[:, None] == ids[None, :]
+            yield queries, query_ids, ids, scores.astype(np.int64), own
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "vec_id",
@@ -67,9 +73,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "v
     the query's own id are candidates. Components count as floor(1024 * x).
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller id. A query with fewer than ``k`` candidates gets them all.
+    Query rows that repeat an id are one query, with the smallest of their
+    vectors; candidate rows that repeat an id are candidates of their own.
     Rows with a null id, or with a vector that is null, empty or holds a null
     or non-finite component, take no part. Vectors of different lengths are
-    not compared. Scores beyond 64 bits are refused.
+    not compared. Scores beyond 62 bits are refused.
     """
     usable = stored(vectors.where(is_query.isNotNull() & F.col(id_column).isNotNull())
                     .select(F.col(id_column).cast("long").alias("vec_id"),
@@ -81,9 +89,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "v
     size = usable.agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries"),
                       F.max(norm).alias("norm")).first()
     # No inner product exceeds the largest squared norm.
-    bound = (size["norm"] or 0.0) * (1 + 1e-9) + 1
-    if bound >= 2 ** 62:
-        raise ValueError("these vectors have inner products beyond 64 bits")
+    bound = min((size["norm"] or 0.0) * (1 + 1e-9) + 1, HIGHEST_SCORE - 2)
     exact_floats = bound < 2 ** 52
     blocks = stored(_blocks(usable, CANDIDATES_IN_BLOCK, size["rows"], "block"),
                     "candidate-blocks")
@@ -97,8 +103,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "v
     width, passes = 1, 0
     while width < 2 * int(bound) + 3:
         width, passes = width * BINS, passes + 1
-    queries = usable.where("is_query").select(
-        "vec_id", "vector", "dims", F.lit(low).cast("long").alias("low"),
+    queries = usable.where("is_query").groupBy("vec_id").agg(
+        F.min(F.struct("vector", "dims")).alias("query")).select(
+        "vec_id", "query.vector", "query.dims", F.lit(low).cast("long").alias("low"),
         F.lit(k).cast("long").alias("missing"))
 
     for _ in range(passes):

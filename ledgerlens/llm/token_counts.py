@@ -7,7 +7,6 @@ and each round applies every pre-token's own lowest-ranked pair at once.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
 from itertools import chain
 
@@ -23,9 +22,8 @@ from ledgerlens.llm.vocabulary import (
     read_spec,
     special_tokens,
 )
+from ledgerlens.llm.word_bpe import WordSplitter
 
-WORD_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}"
-              r"|[^\p{White_Space}\p{L}\p{N}]+")
 NEVER = np.iinfo(np.int64).max
 
 
@@ -91,11 +89,6 @@ def _without_overlaps(chosen: np.ndarray) -> np.ndarray:
     return chosen & ((at - run_start) % 2 == 0)
 
 
-def _lower_case(text: str) -> str:
-    # One letter at a time: a final capital sigma has no form of its own.
-    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-
-
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Bytes and tokens of every text, and whether it has more than ``limit`` tokens.
@@ -106,19 +99,19 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 2048,
     the vocabulary count as one token each where they stand in a text.
     """
     spec = read_spec(tokenizer_path)
-    shared = docs.sparkSession.sparkContext.broadcast((MergeTable(spec), special_tokens(spec)))
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (MergeTable(spec), special_tokens(spec), WordSplitter(tokenizer_path)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, special = shared.value
+        table, special, splitter = shared.value
         memo = Memo(table.surviving_symbols)
-        words_of = regex.compile(WORD_SPLIT).findall
         specials = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
         for batch in batches:
             n_bytes: list[int] = []
             n_tokens: list[int] = []
             for texts in portions(texts_of(batch.column(1))):
                 parts = [specials.split(t) for t in texts]
-                words = [list(chain.from_iterable(words_of(_lower_case(p)) for p in own))
+                words = [list(chain.from_iterable(splitter.words(p) for p in own))
                          for own in parts]
                 memo.learn(chain.from_iterable(words))
                 n_bytes += [len(t.encode("utf-8")) for t in texts]

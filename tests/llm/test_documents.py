@@ -79,6 +79,18 @@ def test_search_equals_brute_force(spark):
     assert sorted(found) == expected
 
 
+def test_search_with_large_components_and_repeated_ids(spark):
+    rows = [(0, [1.0, 0.0]), (0, [2.0, 0.0]), (1, [3e6, 1.0]), (2, [5.0, 1e7]), (2, [5.0, 1e7]),
+            (3, [-3e6, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = [tuple(r) for r in top_k(table, F.col("vec_id") == 0, k=4).collect()]
+    unit = 1024 * 1024
+    assert sorted(found) == [(0, 1, 1, 3_000_000 * unit), (0, 2, 2, 5 * unit), (0, 3, 2, 5 * unit),
+                             (0, 4, 3, -3_000_000 * unit)]
+    none = top_k(table.where("vec_id < 0"), F.col("vec_id") == 0)
+    assert none.count() == 0
+
+
 def test_replies_follow_their_quotes(spark):
     # Messages made up for this test.
     rows = [(1, 0, "user", "Where is the\nfile?"), (1, 1, "assistant", "On the shelf."),

@@ -44,6 +44,13 @@ def test_counts_equal_the_library(docs, texts):
         assert row.over_limit == (expected > 20)
 
 
+def test_counts_of_letters_newer_than_pythons_tables(spark):
+    path = tokenizer_file("word_bpe_49k.json")
+    text = "a\ua7cbb \ua7dc\ua7dc x\ua7daY"
+    found = count_tokens(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).first()
+    assert found.n_tokens == len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+
+
 def test_ids_equal_the_library_and_decode_to_the_text(docs, texts):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=read_ranks(path),
