@@ -19,12 +19,11 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -191,10 +190,11 @@ def _with_posteriors(table: DataFrame) -> DataFrame:
     return table.withColumns(posteriors)
 
 
-def train(judged: DataFrame, training_rows: int = TRAINING_ROWS) -> PipelineModel | None:
+def train(judged: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float] | None:
     """Fit the scorer on ``posterior``, with about ``training_rows`` of either class.
 
-    Returns None if the posteriors know one class only.
+    Returns the weight of every feature and the intercept, or None if the
+    posteriors know one class only.
     """
     unfit = F.col("posterior") >= .5
     sizes = dict(judged.groupBy(unfit.alias("unfit")).count().collect())
@@ -205,13 +205,34 @@ def train(judged: DataFrame, training_rows: int = TRAINING_ROWS) -> PipelineMode
     sides = F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), F.col("posterior").alias("weight")),
         F.struct(F.lit(0.0).alias("label"), (1 - F.col("posterior")).alias("weight"))))
-    rows = (judged.where(drawn).select("features", sides.alias("side"))
-            .select("features", "side.*").where("weight > 0.01"))
-    scorer = Pipeline(stages=[
-        HashingTF(inputCol="features", outputCol="hashed", numFeatures=FEATURES, binary=True),
-        LogisticRegression(featuresCol="hashed", weightCol="weight", regParam=1e-3, maxIter=30,
-                           standardization=False)])
-    return scorer.fit(stored(rows, "training-rows"))
+    rows = stored(judged.where(drawn).select("features", sides.alias("side"))
+                  .select("features", "side.*").where("weight > 0.01"), "training-rows")
+    # A feature that no training row has would keep the weight 0, so it is left out of the fit.
+    held = np.sort(rows.select(F.explode("features")).distinct().toArrow().column(0).to_numpy())
+    if not len(held):
+        return None
+
+    @F.udf(VectorUDT())
+    def vector(features):
+        return SparseVector(len(held), np.searchsorted(held, features), np.ones(len(features)))
+
+    model = LogisticRegression(featuresCol="vector", weightCol="weight", regParam=1e-3, maxIter=30,
+                               standardization=False).fit(rows.withColumn("vector", vector("features")))
+    weights = np.zeros(FEATURES)
+    weights[held] = model.coefficients.toArray()
+    return weights, model.intercept
+
+
+def unfit_probability(weights: np.ndarray, intercept: float) -> Column:
+    """The scorer's probability that a document with these ``features`` is unfit."""
+    @F.pandas_udf("double")
+    def score(features: pd.Series) -> pd.Series:
+        owner = np.repeat(np.arange(len(features)), features.map(len))
+        found = np.concatenate([np.empty(0, np.int32), *features])
+        return pd.Series(1 / (1 + np.exp(-intercept - np.bincount(
+            owner, weights[found], minlength=len(features)))))
+
+    return score("features")
 
 
 def classify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -229,8 +250,7 @@ def classify(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     judged = stored(measured(docs, stems), "votes")
     judged = _with_posteriors(judged).withColumn("posterior", F.greatest(*FAULTS))
     model = train(judged, training_rows)
-    unfit = F.col("posterior") if model is None else vector_to_array("probability")[1]
-    scored = judged if model is None else model.transform(judged)
-    scored = scored.withColumn("unfit", F.when(F.size("features") == 0, 1.0).otherwise(unfit))
+    unfit = F.col("posterior") if model is None else unfit_probability(*model)
+    scored = judged.withColumn("unfit", F.when(F.size("features") == 0, 1.0).otherwise(unfit))
     return scored.select(F.col("id").alias(id_column), *FAULTS, "unfit",
                          (F.col("unfit") < .5).alias("kept"))
