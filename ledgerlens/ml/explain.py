@@ -24,11 +24,10 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from ledgerlens import config
 
@@ -156,15 +155,11 @@ def forest_stage_path(pipeline_path: str, spark: SparkSession) -> str:
     return f"{pipeline_path}/stages/{names[-1]}"
 
 
-SHAP_SCHEMA = StructType([StructField("txn_id", LongType()),
-                          StructField("shap", ArrayType(DoubleType())),
-                          StructField("base_value", DoubleType())])
-
-
 def shap_wide(spark: SparkSession, trees: list[list[tuple]], rows: DataFrame) -> DataFrame:
-    """txn_id, the array of 13 contributions (model feature order) and the base value.
+    """txn_id, the 13 feature values and contributions (model feature order) and the base value.
 
-    ``rows`` holds txn_id and the 13 features as the model reads them.
+    ``rows`` holds txn_id, the 13 features as the model reads them and
+    ``feature_values``, an array of the values to report with them.
     """
     # Ship this module's functions by value: executors need not have it installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -174,26 +169,27 @@ def shap_wide(spark: SparkSession, trees: list[list[tuple]], rows: DataFrame) ->
 
     def explain(batches):
         forest = shared.value
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
-            phi = forest_contributions(forest, pdf[features].to_numpy(dtype=np.float64))
-            yield pd.DataFrame({"txn_id": pdf["txn_id"].astype("int64"),
-                                "shap": list(phi), "base_value": base})
+            x = np.column_stack([batch.column(f).to_numpy(zero_copy_only=False) for f in features])
+            phi = pa.array(list(forest_contributions(forest, x)), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("txn_id"), batch.column("feature_values"), phi,
+                 pa.array(np.full(batch.num_rows, base))],
+                names=["txn_id", "feature_values", "shap", "base_value"])
 
-    return rows.select("txn_id", *features).mapInPandas(explain, SHAP_SCHEMA)
+    return rows.select("txn_id", "feature_values", *features).mapInArrow(
+        explain, "txn_id bigint, feature_values array<double>, shap array<double>, base_value double")
 
 
-def shap_long(wide: DataFrame, feature_values: DataFrame) -> DataFrame:
+def shap_long(wide: DataFrame) -> DataFrame:
     """One row per row and feature: value, contribution and base value."""
     names = F.array(*[F.lit(f) for f in config.FEATURE_COLUMNS])
-    exploded = wide.select("txn_id", "base_value", F.posexplode("shap").alias("i", "shap_value"))
-    exploded = exploded.withColumn("feature", names[F.col("i")])
-    values = feature_values.select(
-        "txn_id", F.posexplode(F.array(*[F.col(f) for f in config.FEATURE_COLUMNS]))
-        .alias("i", "feature_value"))
-    return exploded.join(values, ["txn_id", "i"], "left").select(
-        "txn_id", "feature", "feature_value", "shap_value", "base_value")
+    cells = F.posexplode(F.arrays_zip("feature_values", "shap")).alias("i", "cell")
+    return wide.select("txn_id", "base_value", cells).select(
+        "txn_id", names[F.col("i")].alias("feature"), F.col("cell.feature_values").alias("feature_value"),
+        F.col("cell.shap").alias("shap_value"), "base_value")
 
 
 def importance(shap: DataFrame) -> DataFrame:
@@ -208,4 +204,3 @@ def top_reasons(shap: DataFrame, k: int = 3) -> DataFrame:
     w = Window.partitionBy("txn_id").orderBy(F.col("shap_value").desc(), F.col("feature").asc())
     return (shap.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k))
-

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.signals import in_span
+from ledgerlens.functions.signals import customer_segment, in_span
 from ledgerlens.operators.reports import MONEY_SUM
 
 
@@ -82,3 +82,23 @@ def cash_outs_after_transfers(staged: DataFrame, hours: int = 24) -> DataFrame:
             .select("txn_id", "transaction_hour", "sender_id", "receiver_id", "amount", "is_fraud",
                     "n_cash_outs", "cashed_out_amount", "n_fraud_cash_outs",
                     "first_cash_out_hour"))
+
+
+def segment_history(staged: DataFrame) -> DataFrame:
+    """When each sender entered each value segment; the current one has no end.
+
+    Spend only grows, so a sender passes each segment once at most, and the first
+    hour and smallest running spend of a segment are those of its start.
+    """
+    by_hour = Window.partitionBy("sender_id").orderBy("transaction_hour")
+    running = (staged.where(in_span(F.col("transaction_hour")) & F.col("sender_id").isNotNull())
+               .groupBy("sender_id", "transaction_hour").agg(F.sum("amount").alias("spend"))
+               .select("sender_id", "transaction_hour",
+                       F.sum("spend").over(by_hour).cast(MONEY_SUM).alias("spend")))
+    entered = (running.groupBy("sender_id", customer_segment(F.col("spend")).alias("customer_segment"))
+               .agg(F.min("transaction_hour").alias("valid_from_hour"),
+                    F.min("spend").alias("spend_at_start")))
+    following = F.lead("valid_from_hour").over(
+        Window.partitionBy("sender_id").orderBy("valid_from_hour"))
+    return entered.select("sender_id", "valid_from_hour", (following - 1).alias("valid_to_hour"),
+                          "customer_segment", "spend_at_start")

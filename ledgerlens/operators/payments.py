@@ -89,23 +89,38 @@ def first_n_payments(payments: DataFrame, n: int = 100000) -> DataFrame:
     """The ``n`` payments with the smallest ``txn_id``.
 
     A plain ordered limit would send up to ``n`` rows from every partition to
-    one task. Instead an approximate quantile of the ids proposes cutoffs,
-    an exact count of the payments at or below each (a filter on the id,
-    which Spark pushes below the deduplication into the scan) confirms the
-    first that reaches ``n``, and only the rows under it are sorted.
+    one task. So one pass over the ids finds a bound that surely has ``n``
+    payments at or below it; Spark pushes it below the deduplication into the
+    scan, and only the rows under it are sorted.
     """
-    if n <= 0:
-        return payments.limit(0)
-    ids = F.col("txn_id")
-    # One pass: the row count and id quantiles at 1, 1/2, 1/4, ... of the rows.
-    ladder = [2.0 ** -k for k in range(40, -1, -1)]
-    total, cutoffs = payments.agg(F.count(F.lit(1)),
-                                  F.percentile_approx(ids, ladder, 10000)).first()
-    if total <= n:
-        return payments
-    share = n / total
-    candidates = sorted({c for f, c in zip(ladder, cutoffs) if f >= share / 2})
-    for cut in candidates:
-        if payments.where(ids <= cut).count() >= n:
-            return payments.where(ids <= cut).orderBy(ids.asc()).limit(n)
-    return payments.orderBy(ids.asc()).limit(n)
+    shares = [2.0 ** -k for k in range(11, 0, -1)]
+    total, highest, bounds = payments.agg(
+        F.count("*"), F.max("txn_id"), F.percentile_approx("txn_id", shares, 10000)).first()
+    # An approximate quantile is off by one row in 10,000 at most, and by the rounding of a double.
+    bound = next((b + (abs(b) >> 50) for share, b in zip(shares, bounds or ())
+                  if (share - 3e-4) * total >= n), highest)
+    return payments.where(F.col("txn_id") <= F.lit(bound)).orderBy("txn_id").limit(max(n, 0))
+
+
+def unify_sources(feed: DataFrame, exports: DataFrame) -> DataFrame:
+    """One row for each payment of the delivery feed or the export files.
+
+    ``feed`` is keyed by ``txn_id``, ``exports`` by ``file_name`` and ``line_no``.
+    Export lines that agree in all raw columns are one payment; if a payment of the
+    feed agrees with them too, they are that payment. Payments of the feed stay
+    apart. NaN and null count as the same missing value and become null.
+    """
+    def without_nan(df: DataFrame) -> DataFrame:
+        return df.withColumns({c: F.nanvl(c, F.lit(None)) for c in config.RAW_MONEY_COLUMNS})
+
+    columns = list(config.RAW_COLUMNS)
+    lines = (without_nan(exports).groupBy(*columns)
+             .agg(F.count("*").alias("n_export_lines"),
+                  F.min(F.struct("file_name", "line_no")).alias("first")))
+    f, e = without_nan(feed).select("txn_id", *columns).alias("f"), lines.alias("e")
+    same = [F.col(f"f.{c}").eqNullSafe(F.col(f"e.{c}")) for c in columns]
+    line = F.concat("e.first.file_name", F.lit("#"), F.col("e.first.line_no").cast("string"))
+    return f.join(e, same, "full").select(
+        F.coalesce(F.col("f.txn_id").cast("string"), line).alias("payment_ref"),
+        F.coalesce("e.n_export_lines", F.lit(0)).cast("bigint").alias("n_export_lines"),
+        *[F.coalesce(f"f.{c}", f"e.{c}").alias(c) for c in columns])

@@ -637,3 +637,91 @@ from s t join s c on c.sender_id = t.receiver_id
 where t.transaction_type = 'TRANSFER' and c.transaction_type = 'CASH_OUT' and t.receiver_id <> ''
 group by all
 """
+
+CUSTOMER_SEGMENT_HISTORY = f"""
+with spend as (
+  select sender_id, transaction_hour as hour, sum(sum(amount)) over (
+      partition by sender_id order by transaction_hour) as spend
+  from ({STAGED_PAYMENTS}) s where sender_id is not null and transaction_hour between 1 and 744
+  group by sender_id, transaction_hour),
+segments as (
+  select *, case when spend >= 500000 then 'High Value' when spend >= 100000 then 'Medium Value'
+    when spend >= 10000 then 'Low Value' else 'Dormant' end as segment from spend),
+changes as (
+  select *, lag(segment) over (partition by sender_id order by hour) as before from segments)
+select sender_id, hour as valid_from_hour,
+  lead(hour) over (partition by sender_id order by hour) - 1 as valid_to_hour,
+  segment as customer_segment, spend::decimal(28,2) as spend_at_start
+from changes where before is distinct from segment
+"""
+
+FRAUD_LABEL_MATURITY = f"""
+with grid as (
+  select w.week::int as week, a.age::int as age_days,
+    1772323200 + 86400 * (least(7 * w.week, 31) + a.age) as cutoff
+  from range(1, 6) w(week), range(0, 57, 7) a(age)),
+payments as (
+  select s.txn_id, s.amount, s.is_fraud, epoch(p.received_at) as seen,
+    (s.transaction_hour - 1) // 168 + 1 as week
+  from ({STAGED_PAYMENTS}) s join ({DEDUPED_PAYMENTS}) p using (txn_id)
+  where s.transaction_hour between 1 and 744),
+labels as (
+  select g.week, g.age_days, p.txn_id, any_value(p.amount) as amount,
+    any_value(p.seen) < any_value(g.cutoff) as known,
+    coalesce(max({{'at': u.reported_at, 'id': u.update_id, 'label': u.isfraud}})
+      filter (where epoch(u.reported_at) < g.cutoff).label, any_value(p.is_fraud)) = 1 as then_fraud,
+    coalesce(coalesce(max({{'at': u.reported_at, 'id': u.update_id, 'label': u.isfraud}})
+      filter (where u.txn_id is not null).label, any_value(p.is_fraud)) = 1, false) as final
+  from grid g join payments p using (week)
+    left join (select * from fraud_label_updates where isfraud is not null) u on u.txn_id = p.txn_id
+  group by g.week, g.age_days, p.txn_id),
+counts as (
+  select g.week, g.age_days, count(*) filter (where final) as n_final_fraud,
+    count(*) filter (where final and known and then_fraud) as n_found,
+    count(*) filter (where not final and known and then_fraud) as n_withdrawn,
+    coalesce(sum(amount) filter (where final and (known and then_fraud) is not true), 0) as missing
+  from grid g left join labels l on l.week = g.week and l.age_days = g.age_days
+  group by g.week, g.age_days)
+select week, age_days, n_final_fraud, n_found, n_withdrawn,
+  {_percent('n_found', 'n_final_fraud', 'decimal(5,2)')} as found_percent,
+  missing::decimal(28,2) as missing_amount
+from counts
+"""
+
+_RULE_COLUMNS = ("transaction_type", "amount_category", "time_of_day", "sender_balance_zero",
+                 "receiver_is_merchant", "balance_mismatch")
+
+FIND_FRAUD_RULES = f"""
+with rules as (
+  select concat_ws(' and ', {", ".join(
+      f"case when grouping({c}) = 0 then '{c}=' || {c} end" for c in _RULE_COLUMNS)}) as rule,
+    6 - ({" + ".join(f"grouping({c})" for c in _RULE_COLUMNS)}) as n_conditions,
+    count(*) as n_flagged, sum(is_fraud) as n_fraud
+  from ({FEATURES}) f where is_fraud in (0, 1) group by cube ({", ".join(_RULE_COLUMNS)})
+  having {" and ".join(f"(grouping({c}) = 1 or {c} is not null)" for c in _RULE_COLUMNS)}),
+useful as (
+  select *, n_flagged - n_fraud as alarms from rules where n_conditions > 0 and n_fraud > 0)
+select rule, n_conditions::int as n_conditions, n_flagged, n_fraud::bigint as n_fraud,
+  n_fraud / n_flagged as precision_fraud,
+  n_fraud / (select n_fraud from rules where n_conditions = 0) as recall_fraud
+from useful b where not exists (
+  select 1 from useful a where a.n_fraud >= b.n_fraud and a.alarms <= b.alarms
+    and (a.n_fraud > b.n_fraud or a.alarms < b.alarms or a.n_conditions < b.n_conditions))
+"""
+
+_WITHOUT_NAN = ", ".join(
+    f"case when isnan({c}) then null else {c} end as {c}"
+    for c in ("amount", "oldbalanceorg", "newbalanceorig", "oldbalancedest", "newbalancedest"))
+
+UNIFY_PAYMENT_SOURCES = f"""
+with feed as (select * replace ({_WITHOUT_NAN}) from ({DEDUPED_PAYMENTS}) p),
+lines as (
+  select {", ".join(_CSV_FIELDS)}, count(*) as n, min({{'f': file_name, 'l': line_no}}) as first
+  from (select * replace ({_WITHOUT_NAN}) from ({INGEST_PAYMENT_CSV}) c) c group by all)
+select f.txn_id::varchar as payment_ref, coalesce(l.n, 0) as n_export_lines,
+  {", ".join(f"f.{c}" for c in _CSV_FIELDS)}
+from feed f left join lines l on {" and ".join(f"f.{c} is not distinct from l.{c}" for c in _CSV_FIELDS)}
+union all
+select l.first.f || '#' || l.first.l, l.n, {", ".join(f"l.{c}" for c in _CSV_FIELDS)}
+from lines l anti join feed f on {" and ".join(f"f.{c} is not distinct from l.{c}" for c in _CSV_FIELDS)}
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens import config
 from ledgerlens.functions import risk
 from ledgerlens.operators import (dashboard, drift, evaluation, history, labels, profiling, quality,
-                                  reports, rings, sketches)
+                                  reports, rings, rules, sketches)
 from ledgerlens.operators import customers as customers_ops
 from ledgerlens.operators import features as features_ops
 from ledgerlens.operators import mart as mart_ops
@@ -207,6 +207,12 @@ def top_senders_by_spend(spark: SparkSession, data_dir: str, k: int = 100) -> Da
     return reports.top_senders_by_spend(PaymentWarehouse(spark, data_dir).profiles, k)
 
 
+def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sender entered each value segment, stored as a table."""
+    wh = PaymentWarehouse(spark, data_dir)
+    return wh.store.publish(history.segment_history(wh.staged), "customer_segment_history")
+
+
 def top_fraud_receivers(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The k receivers of the most fraudulent payments."""
     return reports.top_fraud_receivers(PaymentWarehouse(spark, data_dir).staged, k)
@@ -320,6 +326,13 @@ def mart_with_updated_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "mart_with_updated_labels", run_tests=False)
 
 
+def fraud_label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each week's fraud was known after how many days."""
+    payments = PaymentWarehouse(spark, data_dir).payments
+    return labels.label_maturity(payment_ops.stage_payments(payments, ("txn_id", "received_at")),
+                                 tables.label_updates(spark, data_dir))
+
+
 # ---------------------------------------------------------------- CSV exports
 
 
@@ -405,6 +418,23 @@ def csv_to_mart_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def unify_payment_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery feed and export files as one payments table, each transaction once.
+
+    Stores the payments and rebuilds features, profiles and mart from them, each
+    as a table of its own beside those of the feed.
+    """
+    wh = PaymentWarehouse(spark, data_dir)
+    loaded, _ = ingest_csv_exports(spark, data_dir)
+    unified = wh.store.publish(payment_ops.unify_sources(wh.payments, loaded), "unified_payments")
+    keys = ("payment_ref",)
+    feats = wh.store.publish(features_ops.add_transaction_features(
+        payment_ops.stage_payments(unified, keys)), "unified_features")
+    profiles = wh.store.publish(customers_ops.customer_aggregates(feats), "unified_profiles")
+    wh.store.publish(mart_ops.build_mart(feats, profiles, keys), "unified_mart")
+    return unified
+
+
 # ---------------------------------------------------------------- model
 
 
@@ -474,6 +504,16 @@ def precision_recall_by_threshold(spark: SparkSession, data_dir: str) -> DataFra
     return evaluation.threshold_report(FraudModelRun(spark, data_dir).forest_test_scores())
 
 
+def calibrate_fraud_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's test scores turned into probabilities that match observed fraud rates."""
+    return FraudModelRun(spark, data_dir).calibrated_test_scores()
+
+
+def find_fraud_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of signals that catch the most fraud with the fewest false alarms."""
+    return rules.fraud_rules(PaymentWarehouse(spark, data_dir).features)
+
+
 def holdout_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual versus predicted counts of the forest on the test rows."""
     return evaluation.confusion_matrix(FraudModelRun(spark, data_dir).forest_test_scores())

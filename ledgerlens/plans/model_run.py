@@ -17,7 +17,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.ml import encoding, explain, models, split
+from ledgerlens import config
+from ledgerlens.ml import calibration, encoding, explain, models, split
 from ledgerlens.operators import evaluation
 from ledgerlens.plans.warehouse import PaymentWarehouse
 from ledgerlens.sources.store import TableStore, is_committed, mark_committed
@@ -70,6 +71,10 @@ class FraudModelRun:
         existing = self.store.read_or_none(name)
         return existing if existing is not None else self.store.publish(build(), name)
 
+    def _stored_for(self, model_path: str, name: str, build) -> DataFrame:
+        """A table that belongs to one fitted model; another fit has its own."""
+        return self._stored(f"{name}-{model_path.rsplit('/', 1)[-1]}", build)
+
     # ------------------------------------------------------------- models
 
     def _model_path(self, name: str) -> str | None:
@@ -183,10 +188,14 @@ class FraudModelRun:
                              "fraud_probability", "predicted_fraud")
 
     def forest_test_scores(self) -> DataFrame:
-        return self._stored("forest_test_scores", lambda: self._test_scores(self.forest()))
+        path = self.forest_path()
+        return self._stored_for(path, "forest_test_scores",
+                                lambda: self._test_scores(PipelineModel.load(path)))
 
     def logistic_test_scores(self) -> DataFrame:
-        return self._stored("logistic_test_scores", lambda: self._test_scores(self.logistic()))
+        path = self.logistic_path()
+        return self._stored_for(path, "logistic_test_scores",
+                                lambda: self._test_scores(PipelineModel.load(path)))
 
     def compare(self) -> DataFrame:
         """Ten rows: class-1 precision, recall and F1, accuracy and ROC-AUC per model."""
@@ -215,14 +224,21 @@ class FraudModelRun:
         return out
 
     def shap_values(self) -> DataFrame:
-        """Contributions for every test row and feature, stored once per run."""
+        """Contributions for every test row and feature, stored once per forest."""
+        path = self.forest_path()
+
         def build():
-            trees = explain.forest_trees(
-                self.spark, explain.forest_stage_path(self.forest_path(), self.spark))
-            test = self._test_rows()
-            wide = explain.shap_wide(self.spark, trees, encoding.model_inputs(test))
-            return explain.shap_long(wide, test)
-        return self._stored("shap_values", build)
+            trees = explain.forest_trees(self.spark, explain.forest_stage_path(path, self.spark))
+            test = self._test_rows().withColumn("feature_values", F.array(*config.FEATURE_COLUMNS))
+            return explain.shap_long(explain.shap_wide(self.spark, trees, encoding.model_inputs(test)))
+        return self._stored_for(path, "shap_values", build)
+
+    def calibrated_test_scores(self) -> DataFrame:
+        """Labelled test rows with calibrated probabilities; saves a curve of all of them for new payments."""
+        scores = self.forest_test_scores().where(F.col("actual_fraud").isin(0, 1))
+        if scores.head(1):
+            self.fit_and_save("calibration", calibration.curve(), calibration.observed_rates(scores))
+        return calibration.cross_calibrated(scores)
 
     def predictions(self) -> DataFrame:
         """Every mart row scored by the forest: the predictions table."""

@@ -38,3 +38,13 @@ def test_sender_history(spark):
 def test_cash_outs_after_transfers(spark):
     rows = history.cash_outs_after_transfers(spark.createDataFrame(PAYMENTS, COLUMNS)).collect()
     assert [tuple(r) for r in rows] == [(1, 5, "A", "B", 10, 1, 2, 9, 1, 5)]
+
+
+def test_segment_history(spark):
+    rows = [(1, 3, "A", "6000.00"), (2, 9, "A", "5000.00"), (3, 12, "A", "1.00"),
+            (4, 2, "", "600000.00"), (5, 745, "A", "900000.00"), (6, 1, None, "5.00")]
+    staged = spark.createDataFrame([(i, hour, who, Decimal(amount)) for i, hour, who, amount in rows],
+                                   "txn_id long, transaction_hour long, sender_id string, amount decimal(18,2)")
+    assert sorted(tuple(r) for r in history.segment_history(staged).collect()) == [
+        ("", 2, None, "High Value", 600000), ("A", 3, 8, "Dormant", 6000),
+        ("A", 9, None, "Low Value", 11000)]

@@ -1,7 +1,11 @@
 """Fraud decisions applied to payments, against their SQL statements."""
 
+from datetime import datetime, timedelta, timezone
+from decimal import Decimal
+
 import pytest
 
+from ledgerlens.operators import labels
 from ledgerlens.plans import equivalent_sql as sql
 from ledgerlens.plans import jobs
 from tests.helpers import assert_same_rows, duckdb_frame
@@ -26,3 +30,21 @@ def test_reapplying_is_stable(spark, sf001):
     first = jobs.apply_fraud_label_updates(spark, sf001)
     second = jobs.apply_fraud_label_updates(spark, sf001)
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_fraud_found_late_and_withdrawn(spark):
+    day = datetime(2026, 3, 1, tzinfo=timezone.utc)
+    staged = spark.createDataFrame(
+        [(1, day, 5, Decimal("10.00"), 0), (2, day, 5, Decimal("4.00"), 1),
+         (3, day + timedelta(days=9), 5, Decimal("2.00"), 1)],
+        "txn_id long, received_at timestamp, transaction_hour long, amount decimal(18,2), is_fraud long")
+    updates = spark.createDataFrame(
+        [(1, 1, 1, day + timedelta(days=14)), (2, 2, 0, day + timedelta(days=13, hours=23))],
+        "update_id long, txn_id long, isfraud long, reported_at timestamp")
+    got = {(r.week, r.age_days): tuple(r)[2:] for r in labels.label_maturity(staged, updates).collect()}
+    assert len(got) == 45
+    # A decision at the very end of the period comes too late for it.
+    assert got[1, 0] == (2, 0, 1, 0, 12)
+    assert got[1, 7] == (2, 1, 0, 50, 10)
+    assert got[1, 14] == (2, 2, 0, 100, 0)
+    assert got[5, 0] == (0, 0, 0, None, 0)

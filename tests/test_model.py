@@ -7,6 +7,7 @@ from ledgerlens.ml.split import class_quotas
 from ledgerlens.operators import evaluation
 from ledgerlens.plans import equivalent_sql as sql
 from ledgerlens.plans import jobs
+from ledgerlens.plans.model_run import FraudModelRun
 from tests.helpers import assert_same_rows, duckdb_frame
 
 
@@ -88,6 +89,9 @@ def test_forest_quality_and_laws(spark, sf001):
 
 def test_shap_adds_up(spark, sf001):
     shap = jobs.shap_values(spark, sf001)
+    reported = shap.where("feature = 'sender_balance_after'").select("txn_id", "feature_value")
+    matrix = jobs.encoded_feature_matrix(spark, sf001).select("txn_id", "sender_balance_after")
+    assert reported.count() and reported.exceptAll(matrix).isEmpty()
     sums = shap.groupBy("txn_id").agg(
         (F.first("base_value") + F.sum("shap_value")).alias("total"), F.count("*").alias("n"))
     test = jobs.train_random_forest(spark, sf001)
@@ -126,3 +130,14 @@ def test_relabelled_evaluation_counts(spark, sf001):
     assert got["n_label_changed"] == int((joined.isfraud != joined.actual_fraud).sum())
     assert set(got) == {"n_rows", "n_label_changed", "precision_fraud", "recall_fraud",
                         "f1_fraud", "roc_auc"}
+
+
+def test_calibrated_scores_add_up_to_the_frauds(spark, sf001):
+    run = FraudModelRun(spark, sf001)
+    rows = jobs.calibrate_fraud_probability(spark, sf001).toPandas()
+    assert len(rows) == run.forest_test_scores().where("actual_fraud IN (0, 1)").count()
+    assert rows.calibrated_probability.between(0, 1).all()
+    assert rows.calibrated_probability.sum() == pytest.approx(rows.actual_fraud.sum(), rel=0.25)
+    for _, half in rows.groupby(rows.txn_id % 2):
+        assert half.sort_values("fraud_probability").calibrated_probability.is_monotonic_increasing
+    assert run.store.table_path("calibration") in run._model_path("calibration")

@@ -31,6 +31,10 @@ CASES = [
     ("account_drain_report", sql.ACCOUNT_DRAIN_REPORT),
     ("sender_history_features", sql.SENDER_HISTORY),
     ("transfer_cash_out_trace", sql.CASH_OUTS_AFTER_TRANSFERS),
+    ("customer_segment_history", sql.CUSTOMER_SEGMENT_HISTORY),
+    ("fraud_label_maturity", sql.FRAUD_LABEL_MATURITY),
+    ("find_fraud_rules", sql.FIND_FRAUD_RULES),
+    ("unify_payment_sources", sql.UNIFY_PAYMENT_SOURCES),
     ("confusion_matrix_fixed_score", sql.CONFUSION_MATRIX_FIXED_SCORE),
     ("classification_report_fixed_score", sql.CLASSIFICATION_REPORT_FIXED_SCORE),
     ("roc_auc_fixed_score", sql.ROC_AUC_FIXED_SCORE),
