@@ -5,7 +5,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
+from ledgerlens import config
+from ledgerlens.ml import explain, models
 from ledgerlens.ml.explain import expected_value, leaves_of_tree, tree_contributions
 
 # One tree: split on feature 0 at 0.5, then feature 1 at 0.5 in both branches.
@@ -80,3 +85,25 @@ def test_matches_subset_enumeration():
                         total += w * (_cond_expectation(nodes, x[r], set(s) | {i})
                                       - _cond_expectation(nodes, x[r], set(s)))
                 assert phi[r, i] == pytest.approx(total, abs=1e-12)
+
+
+def test_forest_is_explained_without_collecting_its_nodes(spark, tmp_path, monkeypatch):
+    features = [F.pmod(F.xxhash64("txn_id", F.lit(i)), F.lit(9)).cast("double").alias(f)
+                for i, f in enumerate(config.FEATURE_COLUMNS)]
+    rows = spark.range(600).withColumnRenamed("id", "txn_id").select("txn_id", *features).withColumn(
+        "is_fraud", F.when(F.col("amount") * F.col("balance_mismatch") + F.col("sender_balance_after") > 30, 1)
+        .otherwise(0)).localCheckpoint()
+    path = str(tmp_path / "forest")
+    models.forest_pipeline(numTrees=5, maxDepth=9).fit(models.weighted_rows(rows)).write().save(path)
+
+    def refuse(self):
+        raise AssertionError("the node table passed through one process")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(DataFrame, "collect", refuse)
+        trees = explain.forest_trees(spark, explain.forest_stage_path(path, spark))
+        wide = explain.shap_wide(spark, trees, rows.withColumn("feature_values", F.array(*config.FEATURE_COLUMNS)))
+    total = F.aggregate("shap", F.col("base_value"), lambda a, b: a + b)
+    scored = models.score(PipelineModel.load(path), rows).join(wide.select("txn_id", total.alias("total")), "txn_id")
+    off = scored.agg(F.count("*"), F.max(F.abs(F.col("total") - F.col("fraud_probability")))).first()
+    assert off[0] == 600 and off[1] < 1e-9
