@@ -29,7 +29,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import bounded
@@ -42,12 +42,16 @@ PERCENT = 80
 # Shingles that occur in many documents go last when the rarest are chosen. They
 # are found by counting one hash in SAMPLED exactly; those around a frequent one
 # are taken as frequent too, as they mostly stem from the same passage. Which
-# shingles count as frequent changes the work, not the result, so at most
-# FREQUENT_SHINGLES go to the executors.
+# shingles count as frequent changes the work, not the result. So they are only
+# marked in a map of MARKS bits by their hash, which has the same size for any
+# input; with about FREQUENT_SHINGLES and their surroundings, few others are marked.
 SAMPLED = 16
 FREQUENT = 8
 AROUND = 24
 FREQUENT_SHINGLES = 2_000_000
+MARKS = 1 << 26
+# Bits in each part of the map, as Spark's bitmap functions build them.
+MARKS_TOGETHER = 1 << 15
 
 REMEMBERED_SETS = 100_000
 SMALL_REGION = 64
@@ -105,7 +109,7 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def _frequent(docs: DataFrame, sets: DataFrame) -> np.ndarray:
-    """Frequent shingles and those around them, sorted; their number has a fixed bound."""
+    """A map with the bits of frequent shingles and of those around them set."""
     counted = stored(
         sets.select("id", F.explode("sampled").alias("shingle"))
         .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
@@ -131,9 +135,20 @@ def _frequent(docs: DataFrame, sets: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.unique(np.concatenate(near)).view(np.int64))], names=["shingle"])
 
-    around = (docs.join(chosen, "id").select("text", "found")
-              .mapInArrow(look_around, "shingle bigint").distinct().toPandas())
-    return np.sort(around["shingle"].to_numpy(np.int64).view(np.uint64))
+    bit = F.col("shingle").bitwiseAND(MARKS - 1)
+    parts = (docs.join(chosen, "id").select("text", "found").mapInArrow(look_around, "shingle bigint")
+             .groupBy(F.floor(bit / MARKS_TOGETHER).alias("part"))
+             .agg(F.bitmap_construct_agg(bit % MARKS_TOGETHER).alias("bits")))
+    marks = np.zeros((MARKS // MARKS_TOGETHER, MARKS_TOGETHER // 8), np.uint8)
+    for row in parts.toLocalIterator():
+        marks[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return marks.ravel()
+
+
+def marked(marks: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Which of the shingles have their bit set."""
+    bits = shingles & np.uint64(MARKS - 1)
+    return (marks[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _region_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -141,7 +156,7 @@ def _region_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value
+        marks = shared.value
         seen: set[bytes] = set()
         for batch in bounded(batches):
             found, owners = [], []
@@ -152,10 +167,8 @@ def _region_entries(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 if len(seen) >= REMEMBERED_SETS:
                     seen.clear()  # copies that come twice are only more work
                 seen.add(digest)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, own), len(common) - 1)
-                    often = common[at] == own
-                    own = np.concatenate([own[~often], own[often]])
+                often = marked(marks, own)
+                own = np.concatenate([own[~often], own[often]])
                 found.append(own[:len(own) + 1 - -(-PERCENT * len(own) // 100)])
                 owners.append(np.full(len(found[-1]), i))
             if found:
@@ -255,15 +268,18 @@ def join_near_duplicates(docs: DataFrame, id_column: str = "doc_id",
     first = stored(sets.select("id", "n_shingles", "digest").join(same, "digest", "left")
                    .select("id", "n_shingles", "first"), "first-ids")
     known = docs.where("id IS NOT NULL")
-    entries = _region_entries(known, _frequent(known, sets.where("id IS NOT NULL")))
-    shared = (entries.groupBy("shingle").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .where("low != high").select("shingle"))
+    region = Window.partitionBy("shingle")
+    # Most regions hold one document; they end here, in the one pass that gathers regions.
+    entries = (_region_entries(known, _frequent(known, sets.where("id IS NOT NULL")))
+               .select("shingle", "id", F.min("id").over(region).alias("low"),
+                       F.max("id").over(region).alias("high"))
+               .where("low != high").select("shingle", "id"))
     aliases = stored(first.where("first != id").select("id", "first").distinct(), "aliases")
     chosen = stored(sets.where("id IS NOT NULL").dropDuplicates(["id"])
                     .select("id", "n_shingles", "sketch"), "chosen-sets")
     sizes = chosen.select("id", "n_shingles")
     size_class = F.floor(F.log("n_shingles") / np.log(100 / PERCENT) - 1e-9)
-    members = stored(entries.join(shared, "shingle").join(aliases, "id", "left")
+    members = stored(entries.join(aliases, "id", "left")
                      .select("shingle", F.coalesce("first", "id").alias("id")).distinct()
                      .join(sizes, "id")
                      .select("shingle", "id",

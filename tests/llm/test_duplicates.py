@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.exact_dedup import mark_copies
-from ledgerlens.llm.near_duplicates import join_near_duplicates
+from ledgerlens.llm.near_duplicates import MARKS, _frequent, _sets, join_near_duplicates, marked
 from ledgerlens.llm.repeated_passages import remove_repeats
-from ledgerlens.llm.shingles import shingle_sequences
+from ledgerlens.llm.shingles import shingle_sequences, shingle_sets
 
 SCHEMA = "doc_id long, text string, digest string, label string"
 
@@ -79,6 +79,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert found == expected_components(rows)
 
 
+def test_frequent_shingles_are_marked_in_a_map_of_fixed_size(spark):
+    draw = random.Random(23)
+    common = " ".join(words(draw, 200))
+    rows = [(i, f"{' '.join(words(draw, 100))} {common}") for i in range(12)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    marks = _frequent(docs, _sets(docs))
+    assert marks.nbytes == MARKS // 8
+    shared, own = shingle_sets(pa.array([common, " ".join(words(draw, 500))]))
+    assert marked(marks, shared).mean() > 0.9
+    assert marked(marks, own).mean() < 0.1
+
+
 def test_repeated_passage_stays_in_the_first_document_only(spark):
     draw = random.Random(13)
     passage = " ".join(words(draw, 55))
