@@ -1,6 +1,7 @@
 """Fraud rings, feature drift, the weekly backtest and the next model on rows built here."""
 
 import random
+import threading
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -135,3 +136,17 @@ def test_backtest_counts_weeks_once(spark, sf0001):
     assert sorted(found) == [2, 3, 4, 5]
     assert all(found[w].n_train < found[w + 1].n_train for w in (2, 3, 4))
     assert datetime(2026, 3, 1, tzinfo=timezone.utc) == backtest.SPAN_START
+
+
+def test_backtest_fits_its_weeks_side_by_side(spark, sf0001, monkeypatch):
+    both, fit, whole = threading.Barrier(2), backtest._fit, models.forest_pipeline
+
+    def fit_with_another(train, codes):
+        both.wait(60)  # passes only while another week is being fitted
+        return fit(train, codes)
+
+    monkeypatch.setattr(backtest, "_fit", fit_with_another)
+    monkeypatch.setattr(models, "forest_pipeline", lambda: whole(numTrees=2, maxDepth=3))
+    found = jobs.backtest_forest_by_week(spark, sf0001).collect()
+    assert [r.week for r in found] == [2, 3, 4, 5]
+    assert all(r.roc_auc is not None for r in found)
