@@ -166,7 +166,10 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "
             "low < high").select(key)
 
     segments = stored(_segments(docs, min_words), "segments")
-    shared = stored(segments.join(in_several(segments, "anchor", "id"), "anchor"), "shared-segments")
+    # Most anchors are in one document; those end here, in the one pass that gathers anchors.
+    anchored = Window.partitionBy("anchor")
+    shared = stored(segments.withColumns({"low": F.min("id").over(anchored), "high": F.max("id").over(anchored)})
+                    .where("low < high").drop("low", "high"), "shared-segments")
     first = stored(shared.groupBy("digest").agg(
         F.min(F.struct("id", "at", "n", "anchor")).alias("first")).select("digest", "first.*"),
         "first-holders")
