@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from ledgerlens import config
 from ledgerlens.ml import models
 from ledgerlens.ml.oversampling import synthetic_fraud
+from ledgerlens.ml.split import class_weights
 from ledgerlens.operators.drift import feature_drift
 from ledgerlens.operators.rings import fraud_rings
 from ledgerlens.plans import backtest, jobs
+from ledgerlens.plans.model_run import FraudModelRun
 from ledgerlens.plans.warehouse import PaymentWarehouse
 from ledgerlens.sources import tables
 
@@ -122,6 +124,19 @@ def test_rare_fraud_keeps_its_rows_and_classes_stay_balanced(spark):
     assert drawn.w[1] == pytest.approx(10_000) and drawn.w[0] == pytest.approx(10_000, rel=0.1)
 
 
+def test_models_are_fitted_on_all_training_rows(spark):
+    zeros = [F.lit(0.0).alias(f) for f in config.FEATURE_COLUMNS]
+    rows = spark.range(310_000).select(F.col("id").alias("txn_id"), *zeros,
+                                       (F.col("id") % 100 == 0).cast("long").alias("is_fraud"))
+    assert models.weighted_rows(rows).count() == 310_000
+    run = FraudModelRun(spark, "/unused")
+    run.matrix = lambda: rows
+    run.split = lambda: rows.select("txn_id", "is_fraud", F.lit(False).alias("in_test"))
+    run.weights = lambda: class_weights(run.split())
+    fitted = run._training_rows(8).agg(F.count("*").alias("n"), F.sum("weight").alias("w")).first()
+    assert fitted.n == 310_000 and fitted.w == pytest.approx(310_000)
+
+
 def test_candidates_share_their_test_rows_and_one_is_chosen(spark, sf001):
     found = jobs.next_model_iteration(spark, sf001).collect()
     assert {r.model for r in found} == {"forest", "forest_smote", "boosted_trees"}
