@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -31,6 +31,9 @@ from ledgerlens.sources.intermediate import stored
 MIN_WORDS = 50
 CHANCE_WORDS = 3
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+# Ids are looked up in a map of 8 MB, kept in parts of the size that Spark's bitmaps have.
+MAP_PARTS = 2048
+PART_BITS = 32_768
 
 
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -97,6 +100,25 @@ def _segments(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(cut, "id bigint, at int, n int, words int, anchor bigint, digest bigint")
 
 
+def _with_listed(docs: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+    """Add ``_listed``: false only for rows whose id is not among ``ids`` (column ``id``).
+
+    A bit is set for the hash of each id, so a few other rows are listed, too. Texts
+    that a join would leave as they are can so stay where they lie.
+    """
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(MAP_PARTS * PART_BITS))
+
+    bits = (ids.select(F.floor(place("id") / PART_BITS).alias("_part"), (place("id") % PART_BITS).alias("bit"))
+            .repartition("_part").groupBy("_part").agg(F.bitmap_construct_agg("bit").alias("_bits")))
+    bit = place(id_column) % PART_BITS
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10)
+    return (docs.withColumn("_part", F.floor(place(id_column) / PART_BITS))
+            .join(F.broadcast(bits), "_part", "left")
+            .withColumn("_listed", F.coalesce(F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1, F.lit(False)))
+            .drop("_part", "_bits"))
+
+
 def _runs_of(docs: DataFrame, segments: DataFrame, min_words: int) -> DataFrame:
     """Hash of every single run of some segments (id, at, n, digest), by place in the segment."""
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +137,7 @@ def _runs_of(docs: DataFrame, segments: DataFrame, min_words: int) -> DataFrame:
 
     wanted = stored(segments.groupBy("id").agg(
         F.collect_list(F.struct("at", "n", "digest")).alias("own")), "places")
-    return docs.join(wanted, "id").select("id", "text", "own").mapInArrow(
+    return _with_listed(docs, wanted, "id").where("_listed").join(wanted, "id").select("id", "text", "own").mapInArrow(
         look, "id bigint, digest bigint, place int, hash bigint")
 
 
@@ -241,6 +263,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, id_column: str =
     repeats = stored(find_repeats(docs, min_words, id_column, text_column)
                      .select(F.col(id_column).alias("_repeats_id"),
                              F.col("repeats").alias("_repeats")), "repeats")
-    marked = docs.join(repeats, F.col(id_column) == F.col("_repeats_id"), "left")
-    return marked.withColumn(text_column, without_words(text_column, "_repeats")).drop(
-        "_repeats_id", "_repeats")
+    listed = _with_listed(docs, repeats.select(F.col("_repeats_id").alias("id")), id_column)
+    cut = (listed.where("_listed").join(repeats, F.col(id_column) == F.col("_repeats_id"), "left")
+           .withColumn(text_column, without_words(text_column, "_repeats")))
+    return listed.where("NOT _listed").select(docs.columns).union(cut.select(docs.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.exact_dedup import mark_copies
 from ledgerlens.llm.near_duplicates import MARKS, _frequent, _sets, join_near_duplicates, marked
-from ledgerlens.llm.repeated_passages import remove_repeats
+from ledgerlens.llm.repeated_passages import _with_listed, remove_repeats
 from ledgerlens.llm.shingles import shingle_sequences, shingle_sets
 
 SCHEMA = "doc_id long, text string, digest string, label string"
@@ -131,3 +131,12 @@ def test_neighbouring_short_repeats_of_different_documents_stay(spark):
     rows.append((50, "\n".join(lines)))
     docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
     assert {r.doc_id: r.text for r in remove_repeats(docs).collect()} == dict(rows)
+
+
+def test_only_texts_with_listed_ids_are_joined(spark):
+    docs = spark.range(-500, 50_000).withColumnRenamed("id", "doc_id").union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    ids = spark.range(-500, 50_000, 7)
+    found = {r.doc_id: r._listed for r in _with_listed(docs, ids, "doc_id").collect()}
+    assert len(found) == 50_501 and not found[None]
+    assert all(found[i] for i in range(-500, 50_000, 7))
+    assert sum(found.values()) < 7_300
