@@ -1,16 +1,21 @@
 """The main text of web pages.
 
-Pages that mark their article give it directly, less the menus, adverts, forms
-and comments inside. For pages without such marks, templates are found by
-differencing: each page is compared with the page of the nearest URL path on its
-host that is not a copy of it, their text lines are aligned by longest common subsequence, and the lines
-that both share are deleted as part of the template.
+Templates are found by differencing: each page is compared with the pages before and
+after it by URL path on its host that are not copies of it, and their text lines are
+aligned by longest common subsequence. Menus, adverts, forms and comments are left
+out before.
+
+A page without marked articles loses the lines that it shares with the nearer of the
+two. Marked articles stay whole, as stories share lines, too. Only an article that both
+pages repeat in full is a teaser or notice of the site and goes, unless it is the
+longest of its page.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -72,17 +77,18 @@ class PageReader(HTMLParser):
     def __init__(self, form_is_page: bool = False) -> None:
         super().__init__(convert_charrefs=True)
         self.form_is_page = form_is_page
-        self.open: list[tuple[str, int, int]] = []  # tag, aside, in an article
+        self.open: list[tuple[str, int, int, int]] = []  # tag, aside, in an article, which one
+        self.articles = 0
         self.pieces: list[str] = []
-        self.blocks: list[tuple[int, str]] = []
+        self.blocks: list[tuple[int, int, str]] = []
 
-    def _state(self) -> tuple[int, int]:
-        return self.open[-1][1:] if self.open else (SHOWN, NO_ARTICLE)
+    def _state(self) -> tuple[int, int, int]:
+        return self.open[-1][1:] if self.open else (SHOWN, NO_ARTICLE, 0)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append((self._state()[1], text))
+            self.blocks.append((*self._state()[1:], text))
         self.pieces = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,7 +100,7 @@ class PageReader(HTMLParser):
             return
         if self.open and self.open[-1][0] in CLOSED_BY_NEXT.get(tag, ()):
             self.open.pop()
-        aside, article = self._state()
+        aside, article, number = outer = self._state()
         names = {n for key, value in attrs if key in ("class", "id", "role", "itemprop")
                  for n in (value or "").lower().split()}
         hidden = any(key == "hidden" or key == "aria-hidden" and value == "true"
@@ -103,7 +109,7 @@ class PageReader(HTMLParser):
             aside = ASIDE
         elif tag in ("article", "main"):
             # Comments inside an article can be articles, too; they stay aside.
-            if aside == ASIDE_BY_NAME and all(name != "article" for name, _, _ in self.open):
+            if aside == ASIDE_BY_NAME and all(name != "article" for name, *_ in self.open):
                 aside, article = SHOWN, ARTICLE if tag == "main" else UNSURE_ARTICLE
             article = article or ARTICLE
         else:
@@ -112,12 +118,15 @@ class PageReader(HTMLParser):
                 aside = max(aside, ASIDE_BY_NAME)
             if not ARTICLE_NAMES.isdisjoint(names):
                 article = article or ARTICLE
-        self.open.append((tag, aside, article))
+        if article != outer[1]:
+            self.articles += 1
+            number = self.articles
+        self.open.append((tag, aside, article, number))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS or tag in ASIDE_TAGS or tag == "form":
             self.end_block()
-        if any(tag == name for name, _, _ in self.open):
+        if any(tag == name for name, *_ in self.open):
             while self.open.pop()[0] != tag:
                 pass
 
@@ -134,8 +143,11 @@ def _read(html: str, form_is_page: bool = False) -> PageReader:
     return reader
 
 
-def read_page(html: str | None) -> tuple[list[str], bool]:
-    """Text lines of a page, and whether they are those of a marked article.
+def read_page(html: str | None) -> tuple[list[str], list[int]]:
+    """Text lines of a page, and for each the number of its marked article.
+
+    Only lines in articles if there are any, the longest being number 1; else all
+    lines, with number 0.
 
     Articles in a part named like a sidebar are teasers if the page has more
     article text elsewhere. A form is no text, unless the page has no other.
@@ -143,16 +155,22 @@ def read_page(html: str | None) -> tuple[list[str], bool]:
     reader = _read(html or "")
     if not reader.blocks and "<form" in (html or "").lower():
         reader = _read(html, form_is_page=True)
-    size = [sum(len(text) for inside, text in reader.blocks if inside == kind)
+    size = [sum(len(text) for inside, _, text in reader.blocks if inside == kind)
             for kind in (UNSURE_ARTICLE, ARTICLE)]
     least = UNSURE_ARTICLE if size[0] > size[1] else ARTICLE
-    article = [text for inside, text in reader.blocks if inside >= least]
-    return (article, True) if article else ([text for _, text in reader.blocks], False)
+    article = [block for block in reader.blocks if block[0] >= least]
+    if article:
+        length: Counter[int] = Counter()
+        for _, number, text in article:
+            length[number] += len(text)
+        rank = {number: i for i, (number, _) in enumerate(length.most_common(), 1)}
+        return [text for *_, text in article], [rank[number] for _, number, _ in article]
+    return [text for *_, text in reader.blocks], [0] * len(reader.blocks)
 
 
-def shared_lines(own: list[str], other: list[str]) -> set[int]:
+def shared_lines(own: list, other: list) -> set[int]:
     """Positions in ``own`` of a longest common subsequence of two lists of lines."""
-    places: dict[str, list[int]] = {}
+    places: dict = {}
     for j, line in enumerate(other):
         places.setdefault(line, []).append(j)
     ends: list[int] = []  # smallest end in ``other`` of a common subsequence, by length
@@ -169,6 +187,24 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
+def _common_start(a: str, b: str) -> int:
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def main_lines(page: dict) -> list[int]:
+    """Positions of a page's lines that are main text, told by the pages before and after."""
+    articles = page["articles"]
+    sides = [side for side in (page["previous"], page["next"]) if side]
+    if not any(articles):
+        nearest = max(sides, default=None, key=lambda side: _common_start(side["path"], page["path"]))
+        shared = shared_lines(page["lines"], nearest["lines"]) if nearest else set()
+        return [i for i in range(len(articles)) if i not in shared]
+    shared = [shared_lines(page["lines"], side["lines"]) for side in sides]
+    repeated = set.intersection(*shared) if len(shared) == 2 else set()
+    told = {1} | {number for i, number in enumerate(articles) if i not in repeated}
+    return [i for i, number in enumerate(articles) if number in told]
+
+
 def _with_neighbours(pages: DataFrame) -> DataFrame:
     """Add path and lines of the pages before and after each, by path within the host.
 
@@ -191,10 +227,6 @@ def _with_neighbours(pages: DataFrame) -> DataFrame:
     return numbered
 
 
-def _common_start(a: str, b: str) -> int:
-    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-
-
 def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
                  html_column: str = "html") -> DataFrame:
     """The main text of every page: its blocks, one to a line.
@@ -206,39 +238,44 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             if batch.num_rows:
-                lines, marked = zip(*map(read_page, texts_of(batch.column(2))))
+                lines, articles = zip(*map(read_page, texts_of(batch.column(2))))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), pa.array(lines, pa.list_(pa.string())),
-                     pa.array(marked, pa.bool_())], names=["id", "url", "lines", "marked"])
+                     pa.array(articles, pa.list_(pa.int32()))], names=["id", "url", "lines", "articles"])
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             kept = []
-            for row in batch.select(["path", "lines", "previous", "next"]).to_pylist():
-                sides = [s for s in (row["previous"], row["next"]) if s]
-                nearest = max(sides, default=None,
-                              key=lambda s: _common_start(s["path"], row["path"]))
-                template = shared_lines(row["lines"], nearest["lines"]) if nearest else set()
-                kept.append([x for i, x in enumerate(row["lines"]) if i not in template])
+            for page in batch.select(["path", "lines", "articles", "previous", "next"]).to_pylist():
+                main = main_lines(page)
+                kept.append(main if len(main) < len(page["lines"]) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), batch.column("row"), pa.array(kept, pa.list_(pa.string()))],
-                names=["host", "row", "lines"])
+                [batch.column("host"), batch.column("row"), pa.array(kept, pa.list_(pa.int32()))],
+                names=["host", "row", "kept"])
 
     id_type = pages.schema[id_column].dataType.simpleString()
-    found = stored(pages.select(id_column, url_column, html_column).mapInArrow(
-        read, f"id {id_type}, url string, lines array<string>, marked boolean"), "page-lines")
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[a-zA-Z]+://", "")
-    unmarked = found.where("NOT marked AND size(lines) > 0").select(
-        "id", "url", "lines", F.lower(F.substring_index(address, "/", 1)).alias("host"),
-        F.regexp_replace(address, "^[^/]*", "").alias("path"), F.sha2(F.to_json("lines"), 256).alias("row"))
-    # Copies of a page share all their lines, so each text is compared once for all of them.
-    distinct = unmarked.groupBy("host", "row").agg(
-        F.min("path").alias("path"), F.first("lines").alias("lines"))
-    differing = unmarked.select("id", "url", "host", "row").join(
-        _with_neighbours(distinct).select("host", "row", "path", "lines", "previous", "next")
-        .mapInArrow(difference, "host string, row string, lines array<string>"),
-        ["host", "row"]).select("id", "url", "lines")
-    texts = (found.where("marked OR size(lines) = 0").select("id", "url", "lines")
-             .union(differing).withColumn("text", F.array_join("lines", "\n")))
+    # Reading the pages twice is cheaper than storing all their lines.
+    found = pages.select(id_column, url_column, html_column).mapInArrow(
+        read, f"id {id_type}, url string, lines array<string>, articles array<int>").withColumns({
+            "host": F.lower(F.substring_index(address, "/", 1)),
+            "path": F.regexp_replace(address, "^[^/]*", ""),
+            "row": F.unhex(F.md5(F.to_json(F.struct("lines", "articles"))))})
+    # Copies of a page share all their lines, so each text is compared once for all of
+    # them. Lines are compared by their hashes.
+    distinct = (found.where("size(lines) > 0")
+                .select("host", "row", "path", "articles",
+                        F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"))
+                .groupBy("host", "row").agg(F.min("path").alias("path"), F.first("lines").alias("lines"),
+                                            F.first("articles").alias("articles")))
+    # Pages that stay whole need no entry.
+    shortened = stored(
+        _with_neighbours(distinct).select("host", "row", "path", "lines", "articles", "previous", "next")
+        .mapInArrow(difference, "host string, row binary, kept array<int>").where("kept IS NOT NULL"),
+        "main-lines")
+    lines = F.when(F.col("kept").isNull(), F.col("lines")).otherwise(
+        F.transform("kept", lambda i: F.get("lines", i)))
+    texts = (found.join(shortened, ["host", "row"], "left")
+             .select("id", "url", F.array_join(lines, "\n").alias("text")))
     return texts.select(F.col("id").alias(id_column), F.col("url").alias(url_column), "text",
                         F.char_length("text").cast("long").alias("n_chars"))

@@ -29,6 +29,19 @@ def test_template_lines_go_from_unmarked_pages(spark):
     assert shared_lines(["a", "b", "c", "b"], ["b", "c", "x", "b"]) == {1, 2, 3}
 
 
+def test_articles_that_the_whole_site_repeats_are_template(spark):
+    about = "<article>About us<p>We sell tea.</p></article>"
+    story = "<article>Story {}<p>Told by our staff.</p></article>"
+    rows = [(i, f"http://a.b/news/{i:02d}", about + story.format(i)) for i in range(12)]
+    # Versions of one story share all its lines; it stays in each.
+    rows += [(20, "http://c.d/1", story.format(1)), (21, "http://c.d/1/amp", about + story.format(1)),
+             (22, "http://c.d/1/print", story.format(1) + "<article>Printed</article>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert {i: found[i] for i in range(1, 11)} == {i: f"Story {i}\nTold by our staff." for i in range(1, 11)}
+    assert all("Story 1\nTold by our staff." in found[i] for i in (20, 21, 22))
+
+
 def test_names_around_an_article_do_not_hide_it(spark):
     pages = {"<div class='content-sidebar-wrap'><article>One</article></div>": "One",
              "<div class='post no-comments'>Two</div>": "Two",
